@@ -13,38 +13,56 @@ TABLES = [
 ]
 
 
+_CACHE: dict[str, duckdb.DuckDBPyConnection] = {}
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
+    # Tables are loaded into memory: DuckDB's Parquet filter pushdown mishandles NaN.
+    if root in _CACHE:
+        return _CACHE[root]
+    con = _CACHE[root] = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+            con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        r = round(v, digits)
-        return 0.0 if r == 0 else r
+def _clean(v):
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_clean(x) for x in v)
     return v
 
 
-def rows_of_spark(df, digits=6):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=repr)
+def _sort_key(row):
+    # Exact columns first, then floats coarsely, so tiny float noise cannot reorder rows.
+    exact = tuple(repr(v) for v in row if not isinstance(v, (float, tuple)))
+    approx = tuple(repr(round(v, 3)) if isinstance(v, float) else repr(v) for v in row if isinstance(v, (float, tuple)))
+    return exact + approx
+
+
+def _close(a, b, rel):
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def rows_of_spark(df):
+    return sorted((tuple(_clean(v) for v in r) for r in df.collect()), key=_sort_key)
 
 
-def rows_of_sql(con, sql, digits=6):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall()), key=repr)
+def rows_of_sql(con, sql):
+    return sorted((tuple(_clean(v) for v in r) for r in con.execute(sql).fetchall()), key=_sort_key)
 
 
-def assert_same(df, con, sql, digits=6):
-    got = rows_of_spark(df, digits)
-    want = rows_of_sql(con, sql, digits)
+def assert_same(df, con, sql, rel=1e-7):
+    got = rows_of_spark(df)
+    want = rows_of_sql(con, sql)
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
-    diff = [(a, b) for a, b in zip(got, want) if a != b]
+    diff = [(a, b) for a, b in zip(got, want) if not _close(a, b, rel)]
     assert not diff, f"{len(diff)} differing rows, first: {diff[:2]}"

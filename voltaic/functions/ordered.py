@@ -9,7 +9,7 @@ block in parallel, and stitch blocks together through a small per-block table
 - ``ordinal``: dense 0-based row number per group.
 - ``halo_window``: any window of at most ``halo`` preceding rows (lag, trailing
   means); each block also receives the last ``halo`` rows of the block before it.
-- ``running_sums``: inclusive cumulative sums.
+- ``running_sums``: inclusive cumulative sums, minima and maxima.
 - ``forward_fill``: last non-null value up to the current row.
 
 The block size only changes how work is spread, never the result.
@@ -95,30 +95,42 @@ def running_sums(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str] | str,
-    sums: dict[str, Column],
+    sums: dict[str, Column] | None = None,
     span: int = BLOCK_ROWS,
+    mins: dict[str, Column] | None = None,
+    maxs: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Adds inclusive cumulative sums of the given expressions per group.
+    """Adds inclusive cumulative sums (and running minima and maxima) per group.
 
     Rows tied on every order column must not occur (order by a unique column
-    last), so the result is deterministic.
+    last), so the result is deterministic. A sum over no non-null values is 0;
+    a minimum or maximum over none is NULL.
     """
     order = [order] if isinstance(order, str) else list(order)
     keys = list(keys)
-    names = list(sums)
+    specs = [(n, e, "sum") for n, e in (sums or {}).items()]
+    specs += [(n, e, "min") for n, e in (mins or {}).items()]
+    specs += [(n, e, "max") for n, e in (maxs or {}).items()]
+    agg = {"sum": F.sum, "min": F.min, "max": F.max}
     d = df.withColumn(_B, _block(order[0], span))
     w = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    d = d.withColumns({f"__in_{n}": F.sum(e).over(w) for n, e in sums.items()})
-    totals = d.groupBy(*keys, _B).agg(*[F.sum(e).alias(f"__tot_{n}") for n, e in sums.items()])
+    d = d.withColumns({f"__in_{n}": agg[k](e).over(w) for n, e, k in specs})
+    totals = d.groupBy(*keys, _B).agg(*[agg[k](e).alias(f"__tot_{n}") for n, e, k in specs])
     before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *keys, _B, *[F.coalesce(F.sum(f"__tot_{n}").over(before), F.lit(0)).alias(f"__off_{n}") for n in names]
+        *keys, _B, *[agg[k](f"__tot_{n}").over(before).alias(f"__off_{n}") for n, _, k in specs]
     )
     d = d.join(offsets, [*keys, _B])
-    d = d.withColumns(
-        {n: F.coalesce(F.col(f"__in_{n}"), F.lit(0)) + F.col(f"__off_{n}") for n in names}
-    )
-    return d.drop(_B, *[f"__in_{n}" for n in names], *[f"__off_{n}" for n in names])
+
+    def combine(n: str, k: str) -> Column:
+        inner, off = F.col(f"__in_{n}"), F.col(f"__off_{n}")
+        if k == "sum":
+            return F.coalesce(inner, F.lit(0)) + F.coalesce(off, F.lit(0))
+        pick = F.least if k == "min" else F.greatest
+        return pick(inner, off)
+
+    d = d.withColumns({n: combine(n, k) for n, _, k in specs})
+    return d.drop(_B, *[f"__in_{n}" for n, _, _ in specs], *[f"__off_{n}" for n, _, _ in specs])
 
 
 def forward_fill(

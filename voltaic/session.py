@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,7 +22,11 @@ def shared_dir(spark: SparkSession) -> str:
         opt = jsc.getCheckpointDir()
         root = opt.get() if opt.isDefined() else None
     if not root:
-        raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at a folder all executors share")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at a folder all executors share")
+        # A single-machine session has no shared storage to name; use a fresh scratch folder.
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.conf.set(CHECKPOINT_KEY, root)
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

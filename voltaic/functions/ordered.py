@@ -185,3 +185,64 @@ def number_segments(
     d = d.withColumn("fall", F.coalesce(F.col(value) < F.col("__prev"), F.lit(False)))
     d = running_sums(d, keys, "__ord", {out: F.col("fall").cast("long")}, span)
     return d.drop("__ord", "__prev")
+
+
+def group_ranks(df: DataFrame, keys: Sequence[str], value: str, out: str = "rank") -> DataFrame:
+    """Adds the 0-based rank of ``value`` within each ``keys`` group and the
+    group size ``n``; rows with a NULL value are dropped.
+
+    Rows are range-partitioned on (keys, value), so a group larger than one task
+    is spread over several consecutive partitions. Each partition counts its
+    rows per group; a running sum over those counts (one row per partition and
+    group) gives every partition its offset. No group is ever gathered whole.
+    """
+    keys = list(keys)
+    s = (
+        df.select(*keys, value)
+        .filter(F.col(value).isNotNull())
+        .repartitionByRange(*keys, value)
+        .sortWithinPartitions(*keys, value)
+        .withColumn("__pid", F.spark_partition_id())
+        .withColumn("__mid", F.monotonically_increasing_id())
+    )
+    parts = s.groupBy("__pid", *keys).agg(F.count(F.lit(1)).alias("__cnt"), F.min("__mid").alias("__first"))
+    before = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        "__pid", *keys, "__first",
+        F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__off"),
+        F.sum("__cnt").over(Window.partitionBy(*keys)).alias("n"),
+    )
+    return (
+        s.join(offsets, ["__pid", *keys])
+        .withColumn(out, F.col("__off") + F.col("__mid") - F.col("__first"))
+        .drop("__pid", "__mid", "__first", "__off")
+    )
+
+
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
+    """Per group: ``n`` and each named quantile, interpolated linearly between
+    order statistics at position p x (n - 1), as numpy's default does.
+
+    Only the two order statistics next to each position survive the filter, so
+    the final aggregate sees a handful of rows per group.
+    """
+    keys = list(keys)
+    r = group_ranks(df, keys, value, "__r")
+    pos = {name: F.lit(p) * (F.col("n") - 1) for name, p in probs.items()}
+    wanted = F.lit(False)
+    for p in pos.values():
+        wanted = wanted | (F.col("__r") == F.floor(p)) | (F.col("__r") == F.ceil(p))
+    r = r.filter(wanted).withColumns({f"__pos_{k}": p for k, p in pos.items()})
+    aggs = [F.max("n").alias("n")]
+    for k in probs:
+        p = F.col(f"__pos_{k}")
+        aggs.append(F.max(F.when(F.col("__r") == F.floor(p), F.col(value))).alias(f"__lo_{k}"))
+        aggs.append(F.max(F.when(F.col("__r") == F.ceil(p), F.col(value))).alias(f"__hi_{k}"))
+        aggs.append(F.max(p - F.floor(p)).alias(f"__fr_{k}"))
+    g = r.groupBy(*keys).agg(*aggs)
+    return g.select(
+        *keys,
+        "n",
+        *[(F.col(f"__lo_{k}") + F.col(f"__fr_{k}") * (F.col(f"__hi_{k}") - F.col(f"__lo_{k}"))).alias(k)
+          for k in probs],
+    )

@@ -150,26 +150,52 @@ def message_observations(messages: DataFrame, change_lag: int = 24) -> DataFrame
         F.col("cleared_orders_price").alias("order_price"), F.col("cleared_orders_energy").alias("order_energy"),
         F.col("cleared_trade_price").alias("trade_price"), F.col("cleared_trade_energy").alias("trade_energy"),
         F.col("market_position").alias("position"), F.col("needed_mwh").alias("needed"), "shares",
-        "group_prosumption", "hour", "weekday",
+        "group_prosumption", "hour", "weekday", F.col("uncleared_asks_mwh").alias("asks_mwh"),
+        F.col("uncleared_bids_mwh").alias("bids_mwh"), F.col("avg_ask_price").alias("ask_price"),
+        F.col("avg_bid_price").alias("bid_price"),
     )
 
 
+def message_horizon_features(messages: DataFrame) -> DataFrame:
+    """The 137-value horizon vectors of observations assembled from the message
+    stream. Messages carry no bids, so the bid history is 24 zeros."""
+    obs = message_observations(messages).withColumn("history", F.array_repeat(F.lit(0.0), HORIZONS))
+    d = obs.select("*", F.explode(F.sequence(F.lit(0), F.lit(HORIZONS - 1))).alias("h"))
+    return d.select("game_id", "timeslot", F.col("h").cast("int").alias("h"), horizon_vector(F.col("h")).alias("features"))
+
+
+def _fixed(name: str, n: int) -> Column:
+    """Elements 0..n-1 of a vector; missing elements are NULL and extra ones dropped."""
+    return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.get(F.col(name), i).cast("double"))
+
+
+# Vectors of the forecasting layout after the ten per-horizon ones, with their lengths.
+FORECAST_TAIL = [("position", 24), ("shares", 20), ("group_prosumption", 20), ("hour", 24), ("weekday", 7)]
+
+
 def forecast_vector() -> Column:
     """338 values: ten vectors whole, customer count, change and total
-    prosumption, position, group shares and prosumption, hour and weekday."""
-    parts = [_whole(n) for n, _ in PER_HORIZON]
+    prosumption, position, group shares and prosumption, hour and weekday.
+
+    Every vector is read at fixed positions, so the layout is always 338 long;
+    ``forecast_lengths_ok`` tells whether the inputs had the expected lengths."""
+    parts = [_fixed(n, HORIZONS) for n, _ in PER_HORIZON]
     parts += [_one(F.col("customer_count")), _one(F.col("customer_change")), _one(F.col("total_prosumption"))]
-    parts += [_whole("position"), _whole("shares"), _whole("group_prosumption"), _whole("hour"), _whole("weekday")]
+    parts += [_fixed(n, k) for n, k in FORECAST_TAIL]
     return F.concat(*parts)
 
 
+def forecast_lengths_ok() -> Column:
+    ok = F.lit(True)
+    for n, k in [(n, HORIZONS) for n, _ in PER_HORIZON] + FORECAST_TAIL:
+        ok = ok & F.coalesce(F.size(n) == k, F.lit(False))
+    return ok
+
+
 def forecast_features(messages: DataFrame) -> DataFrame:
     """Per (game_id, timeslot) observation from the message stream: the 338-value
-    forecasting vector, its length, and ``valid`` when it has all 338 values
-    (a short forecast message gives a shorter vector)."""
+    forecasting vector, its length, and ``valid`` when every input vector had
+    its expected length (a short forecast message leaves NULL elements)."""
     obs = message_observations(messages)
-    v = forecast_vector()
-    d = obs.select("game_id", "timeslot", v.alias("features"))
-    n = F.size("features")
-    return d.select("game_id", "timeslot", "features", n.alias("n_features"),
-                    F.coalesce(n == 338, F.lit(False)).alias("valid"))
+    d = obs.select("game_id", "timeslot", forecast_vector().alias("features"), forecast_lengths_ok().alias("valid"))
+    return d.select("game_id", "timeslot", "features", F.size("features").alias("n_features"), "valid")

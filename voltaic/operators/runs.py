@@ -142,16 +142,33 @@ def final_cash(rewards_seg: DataFrame) -> DataFrame:
 
 
 def rolling_mean(df: DataFrame, keys: Sequence[str], ord_col: str, cols: dict[str, str], n: int) -> DataFrame:
-    """Trailing mean over the row and the n - 1 before it; NULL unless all n hold a value."""
+    """Trailing mean over the row and the n - 1 before it; NULL unless all n hold a value.
 
-    def build(w):
-        frame = w.rowsBetween(-(n - 1), 0)
-        return {
-            out: F.when(F.count(F.col(c)).over(frame) == n, F.avg(F.col(c)).over(frame))
-            for c, out in cols.items()
-        }
-
-    return halo_window(df, keys, ord_col, n - 1, build)
+    ``ord_col`` is a dense 0-based ordinal. The window sum is the difference of
+    two running sums (this row's and the one n rows back), so each row costs the
+    same whatever n is, instead of re-adding a frame of n rows.
+    """
+    sums = {}
+    for c in cols:
+        sums[f"__s_{c}"] = F.col(c)
+        sums[f"__c_{c}"] = F.col(c).isNotNull().cast("long")
+    d = running_sums(df, keys, ord_col, sums)
+
+    def back(w):
+        prev = {}
+        for c in cols:
+            prev[f"__ps_{c}"] = F.lag(f"__s_{c}", n).over(w)
+            prev[f"__pc_{c}"] = F.lag(f"__c_{c}", n).over(w)
+        return prev
+
+    d = halo_window(d, keys, ord_col, n, back)
+    outs = {}
+    for c, out in cols.items():
+        cnt = F.col(f"__c_{c}") - F.coalesce(F.col(f"__pc_{c}"), F.lit(0))
+        tot = F.col(f"__s_{c}") - F.coalesce(F.col(f"__ps_{c}"), F.lit(0.0))
+        outs[out] = F.when(cnt == n, tot / F.lit(float(n)))
+    drop = list(sums) + [f"__p{k[2:]}" for k in sums]
+    return d.withColumns(outs).drop(*drop)
 
 
 def reward_rolling_mean(rewards: DataFrame, n: int = 168) -> DataFrame:

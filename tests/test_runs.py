@@ -123,3 +123,35 @@ def test_replay_draws(spark, sf01):
     draws = transitions.draw_replay(cand, k=50, seed=7)
     assert draws.count() == 50 * len(total)
     assert sorted(draws.collect()) == sorted(transitions.draw_replay(cand, k=50, seed=7).collect())
+
+
+def test_reward_correlations_brute_force(spark, sf01):
+    import math
+
+    import pandas as pd
+
+    from voltaic.operators.runs import REWARD_CORR_COLUMNS
+
+    got = {(r.col_a, r.col_b): r for r in plans.reward_correlations(spark, sf01).collect()}
+    pdf = pd.read_parquet(f"{sf01}/tariff_reward_log.parquet")[REWARD_CORR_COLUMNS].astype(float)
+    want = pdf.corr(min_periods=2)
+    assert len(got) == len(REWARD_CORR_COLUMNS) * (len(REWARD_CORR_COLUMNS) - 1) // 2
+    for (a, b), r in got.items():
+        w = want.loc[a, b]
+        pair = pdf[[a, b]].dropna()
+        assert r.n == len(pair)
+        if r.corr is None:
+            assert math.isnan(w) or pair[a].nunique() < 2 or pair[b].nunique() < 2
+        else:
+            assert math.isclose(r.corr, w, rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_slice_rows_and_select_family(spark):
+    from voltaic.functions.columns import select_family
+
+    d = _log(spark, [360 + i for i in range(30)])
+    got = [r.seq for r in ordered.slice_rows(d, ["run_id"], "seq", 5, 9, ).orderBy("seq").collect()]
+    assert got == [5, 6, 7, 8]
+    tail = [r.seq for r in ordered.slice_rows(d, ["run_id"], "seq", tail=3).orderBy("seq").collect()]
+    assert tail == [27, 28, 29]
+    assert select_family(d, prefixes=("game",), contains=("slot",), exclude=("timeslot",)).columns == ["gameId"]

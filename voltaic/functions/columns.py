@@ -23,6 +23,20 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(F.isnan(c), F.lit(None)).otherwise(c)
 
 
+# A bare NaN token in JSON value position (after '[', ',' or ':'), kept with the
+# white space before it.
+_JSON_NAN = r"(?<=[\[,:])(\s*)NaN(?=\s*[,\]}])"
+
+
+def json_nan_to_null(c: str | Column) -> Column:
+    """JSON text with every bare NaN value written as null.
+
+    One regular-expression pass over the text, so parsed arrays need no
+    element-wise clean-up (array lambdas are evaluated row by row, outside the
+    generated code)."""
+    return F.regexp_replace(col(c), _JSON_NAN, "$1null")
+
+
 def array_nan_to_null(c: str | Column) -> Column:
     return F.transform(col(c), lambda x: F.when(F.isnan(x), F.lit(None)).otherwise(x))
 
@@ -94,3 +108,13 @@ def elem(arr: str | Column, i: int | Column) -> Column:
     """0-based element access that gives NULL when out of range."""
     idx = F.lit(i) if isinstance(i, int) else i
     return F.get(col(arr), idx)
+
+
+def select_family(df, prefixes=(), contains=(), exclude=()):
+    """The columns of ``df`` whose name starts with one of ``prefixes`` or holds
+    one of ``contains``, minus those named in ``exclude``; a pure projection."""
+    names = [
+        c for c in df.columns
+        if (any(c.startswith(p) for p in prefixes) or any(s in c for s in contains)) and c not in set(exclude)
+    ]
+    return df.select(*names)

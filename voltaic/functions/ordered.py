@@ -246,3 +246,27 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: dict[
         *[(F.col(f"__lo_{k}") + F.col(f"__fr_{k}") * (F.col(f"__hi_{k}") - F.col(f"__lo_{k}"))).alias(k)
           for k in probs],
     )
+
+
+def slice_rows(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    start: int | None = None,
+    stop: int | None = None,
+    tail: int | None = None,
+) -> DataFrame:
+    """Rows of each group by position in ``order``: the half-open range
+    [start, stop), or with ``tail`` the last ``tail`` rows. Positions come from
+    ``ordinal`` (blocked), so no group is sorted in one task; the result keeps
+    an ``ord`` column."""
+    d = ordinal(df, keys, order, "ord")
+    if tail is not None:
+        sizes = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+        return d.join(sizes, list(keys)).filter(F.col("ord") >= F.col("__n") - tail).drop("__n")
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col("ord") >= start)
+    if stop is not None:
+        cond = cond & (F.col("ord") < stop)
+    return d.filter(cond)

@@ -74,16 +74,23 @@ def model_input(rows: DataFrame) -> DataFrame:
 
 def forest(num_trees: int = 20, seed: int = 7, weight: str | None = None) -> RandomForestRegressor:
     rf = RandomForestRegressor(featuresCol="vec", labelCol="label", numTrees=num_trees,
-                               featureSubsetStrategy="sqrt", maxDepth=8, seed=seed)
+                               featureSubsetStrategy="sqrt", maxDepth=6, seed=seed)
     if weight:
         rf = rf.setWeightCol(weight)
     return rf
 
 
-def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Writes ``df`` to a fresh folder under the shared folder and reads it back."""
+def stage(spark: SparkSession, df: DataFrame, name: str, by_horizon: bool = False) -> DataFrame:
+    """Writes ``df`` to a fresh folder under the shared folder and reads it back.
+
+    With ``by_horizon`` the files are partitioned by ``h``, so a filter on one
+    horizon reads only that horizon's files.
+    """
     path = fresh_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if by_horizon:
+        writer = writer.partitionBy("h")
+    writer.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -91,23 +98,42 @@ def _mse(pred: DataFrame) -> float | None:
     return pred.agg(F.avg(F.pow(F.col("prediction") - F.col("label"), 2))).first()[0]
 
 
-def train_bank(spark: SparkSession, log: DataFrame, path: str, num_trees: int = 20) -> DataFrame:
-    """Fits, saves (``<path>/h=<h>``) and reloads one forest per horizon; scores
-    the held-out rows (validation and test) with the reloaded models."""
-    data = stage(spark, model_input(with_split(training_set(log))), "forecast-train")
+def prepare(spark: SparkSession, log: DataFrame) -> DataFrame:
+    """Every training row (labelled or not) with its model vector, computed once
+    and staged partitioned by horizon; fitting, refitting and prediction read it."""
+    return stage(spark, model_input(training_rows(log)), "forecast-rows", by_horizon=True)
+
+
+def split_rows(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The labelled prepared rows with their chronological part, staged by horizon."""
+    return stage(spark, with_split(rows.filter(F.col("label").isNotNull())), "forecast-split", by_horizon=True)
+
+
+def train_bank(spark: SparkSession, rows: DataFrame, path: str, num_trees: int = 20) -> DataFrame:
+    """Fits, saves (``<path>/h=<h>``) and reloads one forest per horizon on the
+    train part of the prepared rows; scores the held-out rows (validation and
+    test) with the reloaded models."""
+    data = split_rows(spark, rows)
 
     def fit(h: int) -> tuple:
         part = data.filter(F.col("h") == h)
         train = part.filter(F.col("part") == "train")
-        hold = part.filter(F.col("part") != "train")
-        n_train, n_hold = train.count(), hold.count()
+        is_train = F.col("part") == "train"
+        # One pass for the sizes and the training mean.
+        n_train, n_hold, mean = part.agg(
+            F.count(F.when(is_train, F.lit(1))), F.count(F.when(~is_train, F.lit(1))),
+            F.avg(F.when(is_train, F.col("label"))),
+        ).first()
         if n_train == 0:
             return (h, 0, n_hold, None, None)
         forest(num_trees, seed=h).fit(train).write().overwrite().save(f"{path}/h={h}")
         model = RandomForestRegressionModel.load(f"{path}/h={h}")
-        mean = train.agg(F.avg("label")).first()[0]
-        mse = _mse(model.transform(hold)) if n_hold else None
-        mse_mean = hold.agg(F.avg(F.pow(F.col("label") - F.lit(mean), 2))).first()[0] if n_hold else None
+        if not n_hold:
+            return (h, n_train, 0, None, None)
+        err = F.col("prediction") - F.col("label")
+        mse, mse_mean = model.transform(part.filter(~is_train)).agg(
+            F.avg(err * err), F.avg(F.pow(F.col("label") - F.lit(mean), 2))
+        ).first()
         return (h, n_train, n_hold, mse, mse_mean)
 
     with ThreadPoolExecutor(FIT_THREADS) as pool:
@@ -115,10 +141,9 @@ def train_bank(spark: SparkSession, log: DataFrame, path: str, num_trees: int =
     return spark.createDataFrame(rows, "h int, n_train bigint, n_holdout bigint, mse double, mse_mean double")
 
 
-def predict(spark: SparkSession, log: DataFrame, path: str) -> DataFrame:
-    """Every training row (labelled or not) scored by its horizon's saved forest
+def predict(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Every prepared row (labelled or not) scored by its horizon's saved forest
     (NULL for a horizon that had no training rows, hence no forest)."""
-    rows = model_input(training_rows(log))
     parts = []
     for h in range(HORIZONS):
         model = load_model(f"{path}/h={h}")
@@ -141,27 +166,26 @@ def load_model(path: str) -> RandomForestRegressionModel | None:
         raise
 
 
-def refresh_bank(spark: SparkSession, log: DataFrame, path: str, weight_new: float = 10.0,
+def refresh_bank(spark: SparkSession, rows: DataFrame, path: str, weight_new: float = 10.0,
                  num_trees: int = 20) -> DataFrame:
     """Refits each horizon's forest from scratch on the train (weight 1) and
-    validation (weight ``weight_new``) rows, replaces the saved bank and scores
-    the test rows."""
-    data = model_input(with_split(training_set(log))).withColumn(
+    validation (weight ``weight_new``) parts of the prepared rows, replaces the
+    saved bank and scores the test part."""
+    data = split_rows(spark, rows).withColumn(
         "w", F.when(F.col("part") == "validation", F.lit(weight_new)).otherwise(F.lit(1.0))
     )
-    data = stage(spark, data, "forecast-refresh")
 
     def fit(h: int) -> tuple:
         part = data.filter(F.col("h") == h)
-        fit_rows = part.filter(F.col("part") != "test")
-        test = part.filter(F.col("part") == "test")
-        n_old = part.filter(F.col("part") == "train").count()
-        n_new = part.filter(F.col("part") == "validation").count()
+        n_old, n_new, n_test = part.agg(
+            *[F.count(F.when(F.col("part") == p, F.lit(1))) for p in ("train", "validation", "test")]
+        ).first()
         if n_old + n_new == 0:
             return (h, n_old, n_new, float(n_old + weight_new * n_new), None)
+        fit_rows = part.filter(F.col("part") != "test")
         forest(num_trees, seed=100 + h, weight="w").fit(fit_rows).write().overwrite().save(f"{path}/h={h}")
         model = RandomForestRegressionModel.load(f"{path}/h={h}")
-        mse = _mse(model.transform(test)) if test.count() else None
+        mse = _mse(model.transform(part.filter(F.col("part") == "test"))) if n_test else None
         return (h, n_old, n_new, float(n_old + weight_new * n_new), mse)
 
     with ThreadPoolExecutor(FIT_THREADS) as pool:

@@ -242,36 +242,33 @@ REWARD_CORR_COLUMNS = [
 
 
 def pairwise_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every pair (col_a after col_b) in one pass.
+    """Pearson correlation of every pair (col_a after col_b).
 
-    Pairs use rows where both values are present; corr is NULL when either side
-    is constant there or fewer than two rows remain.
+    Each row is turned into one (pair, y, x) row per pair where both values are
+    present, and one grouped aggregate (partial on every task) gives the
+    moments of all pairs: a few small aggregation buffers per pair instead of
+    one very wide aggregate. corr is NULL when either side is constant or fewer
+    than two rows remain.
     """
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[:i]]
     d = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for b in cols[:i]:
-            k = len(pairs)
-            pairs.append((a, b))
-            ya, xb = F.col(a), F.col(b)
-            aggs += [
-                F.regr_count(ya, xb).alias(f"n{k}"),
-                F.regr_sxy(ya, xb).alias(f"sxy{k}"),
-                F.regr_sxx(ya, xb).alias(f"sxx{k}"),
-                F.regr_syy(ya, xb).alias(f"syy{k}"),
-            ]
-    g = d.agg(*aggs)
-
-    def corr(k: int) -> Column:
-        sxx, syy, sxy, n = (F.col(f"{p}{k}") for p in ("sxx", "syy", "sxy", "n"))
-        ok = (n >= 2) & (sxx > 0) & (syy > 0)
-        return F.when(ok, sxy / F.sqrt(sxx * syy))
-
-    rows = [
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"n{k}").cast("long").alias("n"), corr(k).alias("corr"))
-        for k, (a, b) in enumerate(pairs)
-    ]
-    return g.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+    cells = F.array(*[
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).alias("y"), F.col(b).alias("x"))
+        for a, b in pairs
+    ])
+    long = d.select(F.inline(cells)).filter(F.col("y").isNotNull() & F.col("x").isNotNull())
+    g = long.groupBy("col_a", "col_b").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+    )
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    corr = F.when(ok, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    # Pairs with no complete row still get a row (n = 0).
+    every = df.sparkSession.createDataFrame(pairs, "col_a string, col_b string")
+    out = every.join(g, ["col_a", "col_b"], "left")
+    return out.select("col_a", "col_b", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), corr.alias("corr"))
 
 
 def reward_correlations(rewards: DataFrame, components: bool = True) -> DataFrame:

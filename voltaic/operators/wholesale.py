@@ -133,23 +133,26 @@ def range_max(log: DataFrame, column: str = "reward", lo: int = 0, hi: int = 168
     )
 
 
-def _long_values(obs: Column) -> Column:
-    """Array of (field, pos, value) for every vector element and present scalar."""
-    def elements(name: str) -> Column:
-        return F.transform(
-            obs[name], lambda v, i: F.struct(F.lit(name).alias("field"), i.alias("pos"), v.alias("value"))
-        )
-
-    parts = [elements(name) for name in OBS_VECTORS]
+def _long_values(d: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """(keep..., field, pos, value): every element of every observation vector
+    and every present scalar (pos NULL) of the parsed rows of ``d``.
+
+    Built with generators (one row per field, then one per element) rather than
+    per-element lambdas, which Spark evaluates outside its generated code.
+    """
+    obs = F.col("obs")
+    per_field = F.array(*[F.struct(F.lit(n).alias("field"), obs[n].alias("arr")) for n in OBS_VECTORS])
+    vectors = d.select(*keep, F.inline(per_field)).select(
+        *keep, "field", F.posexplode("arr").alias("pos", "value")
+    ).withColumn("pos", F.col("pos").cast("int"))
+    present = _raw_scalars_present()
     scalars = F.array(*[
-        F.struct(F.lit(n).alias("field"), F.lit(None).cast("int").alias("pos"), obs[n].alias("value"))
-        for n in OBS_SCALARS
+        F.when(present[n], F.struct(F.lit(n).alias("field"), obs[n].alias("value"))) for n in OBS_SCALARS
     ])
-    parts.append(scalars)
-    return F.flatten(F.array(*[F.coalesce(p, F.array().cast(_LONG_TYPE)) for p in parts]))
-
-
-_LONG_TYPE = "array<struct<field:string,pos:int,value:double>>"
+    singles = d.select(*keep, F.inline(F.filter(scalars, lambda x: x.isNotNull()))).select(
+        *keep, "field", F.lit(None).cast("int").alias("pos"), "value"
+    )
+    return vectors.unionByName(singles)
 
 
 def _raw_scalars_present(col: str = "observation") -> dict[str, Column]:
@@ -162,21 +165,10 @@ def _raw_scalars_present(col: str = "observation") -> dict[str, Column]:
 def observation_values(log: DataFrame) -> DataFrame:
     """Every element of every observation vector (and each scalar) as a long row.
 
-    One generator per log row, inside the scan's stage: no shuffle.
+    Generators per log row, inside the scan's stage: no shuffle.
     """
-    present = _raw_scalars_present()
-    d = with_observation(log.select(RUN, "seq", "observation")).withColumns(
-        {f"__has_{n}": c for n, c in present.items()}
-    ).filter("parsed")
-    vals = _long_values(F.col("obs"))
-    keep = F.filter(
-        vals,
-        lambda s: s["pos"].isNotNull()
-        | ((s["field"] == "customer_count") & F.col("__has_customer_count"))
-        | ((s["field"] == "customer_change") & F.col("__has_customer_change"))
-        | ((s["field"] == "total_prosumption") & F.col("__has_total_prosumption")),
-    )
-    return d.select(RUN, "seq", F.inline(keep))
+    d = with_observation(log.select(RUN, "seq", "observation")).filter("parsed")
+    return _long_values(d, [RUN, "seq"])
 
 
 def feature_stats(values: DataFrame) -> DataFrame:
@@ -212,29 +204,18 @@ def rank_correlations(log: DataFrame, below: float | None = None) -> DataFrame:
     The ranking sorts only the final per-feature rows, one per feature.
     """
     rows = log if below is None else log.filter(F.col("reward") < F.lit(below))
-    present = _raw_scalars_present()
-    d = with_observation(rows.select(RUN, "seq", "observation", *REWARD_MEASURES)).withColumns(
-        {f"__has_{n}": c for n, c in present.items()}
-    ).filter("parsed")
-    vals = F.filter(
-        _long_values(F.col("obs")),
-        lambda s: s["pos"].isNotNull()
-        | ((s["field"] == "customer_count") & F.col("__has_customer_count"))
-        | ((s["field"] == "customer_change") & F.col("__has_customer_change"))
-        | ((s["field"] == "total_prosumption") & F.col("__has_total_prosumption")),
-    )
-    named = F.transform(
-        vals,
-        lambda s: F.struct(
-            F.when(s["pos"].isNull(), s["field"]).otherwise(F.concat(s["field"], F.lit("_"), s["pos"].cast("string")))
-            .alias("feature"),
-            s["value"].alias("value"),
-        ),
+    d = with_observation(rows.select(RUN, "seq", "observation", *REWARD_MEASURES)).filter("parsed")
+    d = d.withColumn("__y", F.col("reward"))
+    obs_long = _long_values(d, ["__y"]).select(
+        "__y",
+        F.when(F.col("pos").isNull(), F.col("field"))
+        .otherwise(F.concat(F.col("field"), F.lit("_"), F.col("pos").cast("string"))).alias("feature"),
+        "value",
     )
     measures = F.array(*[
         F.struct(F.lit(m).alias("feature"), F.col(m).alias("value")) for m in REWARD_MEASURES[1:]
     ])
-    long = d.select(F.col("reward").alias("__y"), F.inline(F.concat(named, measures)))
+    long = obs_long.unionByName(d.select("__y", F.inline(measures)))
     agg = long.groupBy("feature").agg(
         F.regr_count("__y", "value").alias("n"), pearson("__y", "value").alias("corr")
     )

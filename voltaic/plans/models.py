@@ -22,25 +22,28 @@ def forecast_training_set(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_forecasters(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    return forecast.train_bank(spark, wholesale_log(spark, root), path or fresh_dir(spark, "forecasters"))
+    rows = forecast.prepare(spark, wholesale_log(spark, root))
+    return forecast.train_bank(spark, rows, path or fresh_dir(spark, "forecasters"))
 
 
 def predict_demand(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Scores every (run, game, row, horizon) with the saved bank at ``path``;
     without a path the bank is first trained into a fresh folder."""
-    log = wholesale_log(spark, root)
+    rows = forecast.prepare(spark, wholesale_log(spark, root))
     if path is None:
         path = fresh_dir(spark, "forecasters")
-        forecast.train_bank(spark, log, path)
-    return forecast.predict(spark, log, path)
+        forecast.train_bank(spark, rows, path)
+    return forecast.predict(spark, rows, path)
 
 
 def refresh_forecasters(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    log = wholesale_log(spark, root)
+    """Refits the bank at ``path`` with the newer rows weighted; without a path a
+    bank is first trained into a fresh folder."""
+    rows = forecast.prepare(spark, wholesale_log(spark, root))
     if path is None:
         path = fresh_dir(spark, "forecasters")
-        forecast.train_bank(spark, log, path)
-    return forecast.refresh_bank(spark, log, path)
+        forecast.train_bank(spark, rows, path)
+    return forecast.refresh_bank(spark, rows, path)
 
 
 def forecast_errors(spark: SparkSession, root: str, error_log: str | None = None) -> DataFrame:

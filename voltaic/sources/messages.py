@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaic.functions.columns import json_nan_to_null
 from voltaic.functions.schemas import MESSAGE_SCHEMAS, REQUIRED_FIELDS
 from voltaic.sources.tables import read_table
 
@@ -21,8 +22,9 @@ def broker_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def of_kind(messages: DataFrame, kind: str) -> DataFrame:
-    """Messages of one kind with the payload parsed into ``p``."""
-    return messages.filter(F.col("kind") == F.lit(kind)).withColumn("p", F.from_json("payload", MESSAGE_SCHEMAS[kind]))
+    """Messages of one kind with the payload parsed into ``p`` (NaN values read as NULL)."""
+    parsed = F.from_json(json_nan_to_null("payload"), MESSAGE_SCHEMAS[kind])
+    return messages.filter(F.col("kind") == F.lit(kind)).withColumn("p", parsed)
 
 
 def is_json_object(payload: str | Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voltaic.functions.columns import array_nan_to_null, nan_to_null
+from voltaic.functions.columns import json_nan_to_null, nan_to_null
 from voltaic.functions.schemas import ORDER_BOOK_VECTORS, WHOLESALE_OBS
 from voltaic.sources.tables import doubles_nan_to_null, read_table
 
@@ -27,21 +27,18 @@ def wholesale_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_observation(c: str | Column) -> Column:
-    """The observation JSON as a struct, with NaN read as NULL everywhere.
+    """The observation JSON as a struct, with NaN read as NULL everywhere
+    (NaN tokens are rewritten as null in the text before parsing).
 
     The struct carries ``_corrupt_record``, set when the text is not JSON; a
     JSON document always yields a struct, so that field is the parse test.
     """
-    raw = F.from_json(c, _OBS_PARSE, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    raw = F.from_json(json_nan_to_null(c), _OBS_PARSE, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
     fields = []
     for f in WHOLESALE_OBS.fields:
         v = raw[f.name]
         if isinstance(f.dataType, T.DoubleType):
             v = nan_to_null(v)
-        elif isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.DoubleType):
-            v = array_nan_to_null(v)
-        elif isinstance(f.dataType, T.ArrayType):
-            v = F.transform(v, lambda row: array_nan_to_null(row))
         fields.append(v.alias(f.name))
     fields.append(raw[_CORRUPT].isNull().alias("parsed"))
     return F.struct(*fields)

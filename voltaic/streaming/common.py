@@ -33,6 +33,27 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def _fs(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    """Removes a folder this module wrote in the same micro-batch."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
+
+
+def _batch_ids(spark: SparkSession, path: str) -> list[int]:
+    p, fs = _fs(spark, path)
+    ids = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("batch="):
+            ids.append(int(name.split("=", 1)[1]))
+    return ids
+
+
 def message_stream(spark: SparkSession, table: str, max_files: int | None = None) -> DataFrame:
     """The broker message table at ``table`` (a Parquet file or folder of files) as a stream."""
     reader = spark.readStream.schema(TABLES["broker_messages"])
@@ -90,12 +111,15 @@ class BatchSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # The micro-batch is written once and reread, so the tables built from
-        # it do not run the stream's (stateful) plan again.
+        # it do not run the stream's (stateful) plan again. The staged copy is
+        # removed once every table of the batch is written.
+        spark = batch.sparkSession
         staged = f"{self.root}/_staged/batch={batch_id}"
         batch.write.mode("overwrite").parquet(staged)
-        rows = batch.sparkSession.read.parquet(staged)
+        rows = spark.read.parquet(staged)
         for name, df in self.build(rows, batch_id).items():
             df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
+        _delete(spark, staged)
 
     def read(self, spark: SparkSession, name: str, schema: T.StructType | str | None = None) -> DataFrame:
         path = f"{self.root}/{name}"
@@ -107,12 +131,15 @@ class BatchSink:
         return spark.read.option("basePath", path).parquet(path)
 
     def previous(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
-        """Output of the batches before ``batch_id``, or None if there is none."""
+        """Output of the latest batch before ``batch_id`` (for tables that hold
+        running totals), or None if there is none. Only folder names are listed."""
         path = f"{self.root}/{name}"
         if not _is_dir(spark, path):
             return None
-        d = spark.read.option("basePath", path).parquet(path)
-        return d.filter(F.col("batch") < batch_id)
+        ids = [b for b in _batch_ids(spark, path) if b < batch_id]
+        if not ids:
+            return None
+        return spark.read.parquet(f"{path}/batch={max(ids)}")
 
 
 def run_available(writer, checkpoint: str, name: str) -> None:

@@ -2,9 +2,9 @@
 
 All three read the message stream, drop redelivered copies with ``dedupe`` and
 write through a ``BatchSink``. Values that run across micro-batches (log
-sequence numbers, running reward moments) are carried in small per-batch total
-tables: batch ``b`` reads the totals of the batches before it, so a replay of
-``b`` computes the same rows.
+sequence numbers, running reward moments) are carried in small running-total
+tables written with each batch: batch ``b`` reads the totals of the latest
+batch before it, so a replay of ``b`` computes the same rows.
 """
 
 from __future__ import annotations
@@ -67,15 +67,20 @@ def tariff_log_sink(spark: SparkSession, table: str, out: str, checkpoint: str,
 
     def build(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         rows = _flat_tariff(batch)
+        # Running row counts per log as of the previous batch (one row per log).
         prev = holder["sink"].previous(spark, "counts", batch_id)
         base = (
-            prev.groupBy("log").agg(F.sum("n").alias("__base"))
+            prev.select("log", F.col("n").alias("__base"))
             if prev is not None else spark.createDataFrame([], "log string, __base bigint")
         )
         rows = ordinal(rows, ["log"], "msg_id", "__i").join(base, "log", "left")
         rows = rows.withColumn("seq", F.coalesce("__base", F.lit(0)) + F.col("__i")).drop("__i", "__base")
         rows = rows.select("log", "seq", "msg_id", "episode_id", "gameId", "timeslot", "last_action", "reward")
-        return {"log": rows, "counts": rows.groupBy("log").agg(F.count(F.lit(1)).alias("n"))}
+        now = rows.groupBy("log").agg(F.count(F.lit(1)).alias("__k"))
+        counts = base.join(now, "log", "full").select(
+            "log", (F.coalesce("__base", F.lit(0)) + F.coalesce("__k", F.lit(0))).alias("n")
+        )
+        return {"log": rows, "counts": counts}
 
     sink = BatchSink(out, build)
     holder["sink"] = sink
@@ -110,8 +115,9 @@ def stream_normalize_rewards(spark: SparkSession, table: str, out: str, checkpoi
         rows = batch.filter(~F.col("duplicate")).select(
             "msg_id", F.get_json_object("payload", "$.reward").try_cast("double").alias("reward")
         ).filter(F.col("reward").isNotNull())
+        # Running moments as of the previous batch (one row).
         prev = holder["sink"].previous(spark, "moments", batch_id)
-        base = (prev.agg(F.sum("n").alias("n0"), F.sum("s").alias("s0"), F.sum("q").alias("q0"))
+        base = (prev.select(F.col("n").alias("n0"), F.col("s").alias("s0"), F.col("q").alias("q0"))
                 if prev is not None else spark.createDataFrame([(0, 0.0, 0.0)], "n0 bigint, s0 double, q0 double"))
         rows = rows.withColumn("__k", F.lit(1))
         rows = running_sums(rows, ["__k"], "msg_id", {"__n": F.lit(1), "__s": F.col("reward"),
@@ -126,8 +132,11 @@ def stream_normalize_rewards(spark: SparkSession, table: str, out: str, checkpoi
         moments = batch.filter(~F.col("duplicate")).select(
             F.get_json_object("payload", "$.reward").try_cast("double").alias("r")
         ).filter(F.col("r").isNotNull()).agg(
-            F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("r"), F.lit(0.0)).alias("s"),
-            F.coalesce(F.sum(F.col("r") * F.col("r")), F.lit(0.0)).alias("q"),
+            F.count(F.lit(1)).alias("n1"), F.coalesce(F.sum("r"), F.lit(0.0)).alias("s1"),
+            F.coalesce(F.sum(F.col("r") * F.col("r")), F.lit(0.0)).alias("q1"),
+        ).withColumn("__k", F.lit(1)).join(base.withColumn("__k", F.lit(1)), "__k").select(
+            (F.col("n0") + F.col("n1")).alias("n"), (F.col("s0") + F.col("s1")).alias("s"),
+            (F.col("q0") + F.col("q1")).alias("q"),
         )
         return {"rewards": rows, "moments": moments}
 

@@ -37,10 +37,6 @@ def json_nan_to_null(c: str | Column) -> Column:
     return F.regexp_replace(col(c), _JSON_NAN, "$1null")
 
 
-def array_nan_to_null(c: str | Column) -> Column:
-    return F.transform(col(c), lambda x: F.when(F.isnan(x), F.lit(None)).otherwise(x))
-
-
 def parse_double(c: str | Column) -> Column:
     """Text to double after trimming white space; NULL when it is not a number."""
     return F.regexp_replace(col(c), r"^\s+|\s+$", "").try_cast("double")

@@ -37,13 +37,11 @@ def predict_demand(spark: SparkSession, root: str, path: str | None = None) -> D
 
 
 def refresh_forecasters(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Refits the bank at ``path`` with the newer rows weighted; without a path a
-    bank is first trained into a fresh folder."""
+    """Refits the bank with the newer rows weighted and saves it in place of the
+    bank at ``path``. The refit starts from scratch, so without a path the new
+    bank simply goes to a fresh folder."""
     rows = forecast.prepare(spark, wholesale_log(spark, root))
-    if path is None:
-        path = fresh_dir(spark, "forecasters")
-        forecast.train_bank(spark, rows, path)
-    return forecast.refresh_bank(spark, rows, path)
+    return forecast.refresh_bank(spark, rows, path or fresh_dir(spark, "forecasters"))
 
 
 def forecast_errors(spark: SparkSession, root: str, error_log: str | None = None) -> DataFrame:

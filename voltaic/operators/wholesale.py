@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from voltaic.functions.ordered import halo_window, number_segments, ordinal
 from voltaic.functions.schemas import OBS_SCALARS, OBS_VECTORS
+from voltaic.session import stage_table
 from voltaic.sources.wholesale import migrate_observation, with_observation
 
 RUN = "run_id"
@@ -38,9 +39,12 @@ def parsed_log(log: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
 def number_games(steps: DataFrame) -> DataFrame:
     """Adds ``game_no`` per run: a new game starts where the timeslot falls.
 
-    Rows with no timeslot (observation not parsed) are left out.
+    Rows with no timeslot (observation not parsed) are left out. The steps are
+    written once to the shared folder first: the numbering reads its input
+    along several branches, and each would otherwise re-scan and re-parse the log.
     """
-    return number_segments(steps, [RUN], "seq", "timeslot", "game_no").drop("fall")
+    staged = stage_table(steps.filter(F.col("timeslot").isNotNull()), "steps")
+    return number_segments(staged, [RUN], "seq", "timeslot", "game_no").drop("fall")
 
 
 def games_of(log: DataFrame) -> DataFrame:

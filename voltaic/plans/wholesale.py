@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from voltaic.operators import bids, wholesale
 from voltaic.functions.schemas import WHOLESALE_OBS
 from voltaic.session import fresh_dir
+from voltaic.sources.tables import doubles_nan_to_null, read_table
 from voltaic.sources.wholesale import wholesale_log
 
 OBS_FIELDS = [f.name for f in WHOLESALE_OBS.fields]
@@ -58,8 +59,18 @@ def customer_jumps(spark: SparkSession, root: str, threshold: float = 8000.0) ->
     return wholesale.customer_jumps(wholesale_log(spark, root), threshold)
 
 
+def _log_below(spark: SparkSession, root: str, below: float | None) -> DataFrame:
+    """The log, keeping rows with reward < ``below`` when given. The filter is
+    applied to the stored column, before NaN is read as NULL, so it reaches the
+    Parquet scan (a NaN reward is never below anything, so nothing changes)."""
+    raw = read_table(spark, root, "wholesale_log")
+    if below is not None:
+        raw = raw.filter(F.col("reward") < F.lit(below))
+    return doubles_nan_to_null(raw)
+
+
 def reward_outliers(spark: SparkSession, root: str, below: float = -0.3) -> DataFrame:
-    return wholesale.reward_outliers(wholesale_log(spark, root), below)
+    return wholesale.reward_outliers(_log_below(spark, root, below), below)
 
 
 def wholesale_game_means(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +94,7 @@ def feature_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rank_correlations(spark: SparkSession, root: str, below: float | None = None) -> DataFrame:
-    return wholesale.rank_correlations(wholesale_log(spark, root), below)
+    return wholesale.rank_correlations(_log_below(spark, root, below), below)
 
 
 def forecast_residuals(spark: SparkSession, root: str, h: int = 0) -> DataFrame:

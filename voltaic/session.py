@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -37,6 +37,22 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as Parquet to a fresh folder under the shared folder and
+    returns it read back.
+
+    Used before plans that read one input along several branches (blocked
+    window helpers join their own per-block tables back): the branches then
+    read the small written table instead of each re-scanning and re-parsing
+    the source. It also cuts the lineage, so a lost executor costs a re-read,
+    not a recomputation.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def tune(spark: SparkSession) -> None:
     """Settings the jobs rely on: adaptive execution (skew splitting, runtime
     broadcast of small sides, partition coalescing) and UTC time."""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from voltaic.operators import observations as obsops
 from voltaic.operators.trading import bid_history
 from voltaic.operators.wholesale import RUN, number_games
+from voltaic.session import stage_table
 from voltaic.sources.wholesale import migrate_observation, with_observation
 
 HORIZONS = 24
@@ -93,7 +94,8 @@ def horizon_vector(h: Column, full: bool = False) -> Column:
 
 def log_observations(log: DataFrame) -> DataFrame:
     """Parsed, migrated wholesale-log observations under canonical names, with
-    games numbered and short weather vectors repaired to 24 zeros."""
+    games numbered and short weather vectors repaired to 24 zeros (written once
+    to the shared folder)."""
     d = with_observation(log.select(RUN, "seq", "observation"))
     migrated, _ = migrate_observation("obs")
     d = d.withColumn("obs", migrated).filter("parsed")
@@ -106,6 +108,9 @@ def log_observations(log: DataFrame) -> DataFrame:
             c = F.when(F.coalesce(F.size(c) == HORIZONS, F.lit(False)), c).otherwise(zeros)
         cols[canon] = c
     d = d.select(RUN, "seq", F.col("obs.timeslot").alias("timeslot"), *[c.alias(n) for n, c in cols.items()])
+    # Parsed once and written to the shared folder: later steps (game numbering,
+    # scaling statistics, feature vectors) read typed columns, not the JSON text.
+    d = stage_table(d, "observations")
     games = number_games(d.select(RUN, "seq", "timeslot")).select(RUN, "seq", "game_no")
     return d.join(games, [RUN, "seq"])
 

@@ -105,18 +105,14 @@ def bid_box_stats(bids: DataFrame) -> DataFrame:
     hi_fence = F.col("q3") + F.lit(1.5) * F.col("__iqr")
     j = long.join(q.select("h", "measure", lo_fence.alias("__lf"), hi_fence.alias("__hf")), ["h", "measure"])
     v = F.col("value")
-    whiskers = j.groupBy("h", "measure").agg(
+    # Whiskers and outliers in one pass; outliers lie outside the fences, i.e. the whiskers.
+    tails = j.groupBy("h", "measure").agg(
         F.min(F.when(v >= F.col("__lf"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("__hf"), v)).alias("upper_whisker"),
+        F.count(F.when((v < F.col("__lf")) | (v > F.col("__hf")), F.lit(1))).alias("n_outliers"),
     )
-    # Outliers lie outside the whiskers, i.e. outside the fences.
-    outs = j.groupBy("h", "measure").agg(
-        F.count(F.when((v < F.col("__lf")) | (v > F.col("__hf")), F.lit(1))).alias("n_outliers")
-    )
-    return (
-        q.join(whiskers, ["h", "measure"])
-        .join(outs, ["h", "measure"])
-        .select("h", "measure", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers")
+    return q.join(tails, ["h", "measure"]).select(
+        "h", "measure", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers"
     )
 
 

@@ -37,10 +37,11 @@ def demand_by_slot(obs: DataFrame, log: DataFrame) -> DataFrame:
     return g.select(*GAME, "timeslot", F.col("r.seq").alias("seq"), F.col("r.sum_mWh").alias("y"))
 
 
-def training_rows(log: DataFrame) -> DataFrame:
+def training_rows(log: DataFrame, obs: DataFrame | None = None) -> DataFrame:
     """Every (run, game, slot row t, h) with label y(t + h + 1) (NULL when absent),
-    past_demand y(t - 25 - h) and the 338-value forecasting features of row t."""
-    obs = log_observations(log)
+    past_demand y(t - 25 - h) and the 338-value forecasting features of row t.
+    ``obs`` may pass in ``log_observations(log)`` already built."""
+    obs = obs if obs is not None else log_observations(log)
     slots = demand_by_slot(obs, log)
     feats = obs.select(RUN, "seq", forecast_vector().alias("features"))
     rows = slots.join(feats, [RUN, "seq"]).select(
@@ -197,12 +198,12 @@ def forecast_errors(spark: SparkSession, log: DataFrame, error_log: str) -> Data
     """Per horizon: count, mean and largest absolute error of the stand-in
     prediction -p_customer_prosumption[h] / 1000 of row t against the label.
     The (timeslot, h, prediction, truth) pairs are appended to ``error_log``."""
-    obs = parsed_log(log.select(RUN, "seq", "observation"), ["p_customer_prosumption"]).filter("parsed")
-    truth = training_set(log).select(*GAME, "timeslot", "h", F.col("label").alias("truth"))
-    games = number_games(obs.select(RUN, "seq", "timeslot")).select(RUN, "seq", "game_no")
-    pred = obs.join(games, [RUN, "seq"]).groupBy(*GAME, "timeslot").agg(
-        F.min_by("p_customer_prosumption", "seq").alias("f")
+    obs = log_observations(log)
+    truth = training_rows(log, obs).filter(F.col("label").isNotNull()).select(
+        *GAME, "timeslot", "h", F.col("label").alias("truth")
     )
+    # The stand-in prediction comes from the same parsed observations (prosumption forecast, kWh).
+    pred = obs.groupBy(*GAME, "timeslot").agg(F.min_by("prosumption", "seq").alias("f"))
     pred = pred.select(*GAME, "timeslot", F.posexplode("f").alias("h", "v")).select(
         *GAME, "timeslot", F.col("h").cast("int").alias("h"), (-F.col("v") / F.lit(1000.0)).alias("prediction")
     )

@@ -15,21 +15,18 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write intermediate tables, stream checkpoints and models below it, so
     every executor can reach them and lineage can be cut without local disks.
+    Only a session on a single machine may leave it unset; it gets a folder of
+    its own then. On a cluster that is an error.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        jsc = spark.sparkContext._jsc.sc()
-        opt = jsc.getCheckpointDir()
-        root = opt.get() if opt.isDefined() else None
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+    context = spark.sparkContext
+    if root:
+        return root.rstrip("/")
+    if context._jsc.sc().getCheckpointDir().isEmpty():
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at a folder all executors share")
-        # A single-machine session has no shared storage to name; use a fresh scratch folder.
-        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+    return context._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
@@ -51,12 +48,3 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
-
-
-def tune(spark: SparkSession) -> None:
-    """Settings the jobs rely on: adaptive execution (skew splitting, runtime
-    broadcast of small sides, partition coalescing) and UTC time."""
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    spark.conf.set("spark.sql.session.timeZone", "UTC")

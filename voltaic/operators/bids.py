@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.functions.columns import split_numbers
@@ -234,3 +234,28 @@ def bid_matrix(log: DataFrame, run_id: str | None = None, lo: int = 0, hi: int =
     long = d.select(RUN, F.concat(F.lit("r"), F.col("__ord").cast("string")).alias("__c"), F.inline(cells))
     cols = [f"r{k}" for k in range(lo, hi)]
     return long.groupBy(RUN, "field", "k").pivot("__c", cols).agg(F.first("v")).orderBy(RUN, "k").drop("k")
+
+
+def bid_outcomes(messages: DataFrame, clearings: DataFrame) -> DataFrame:
+    """How much of each submitted bid cleared and at what price.
+
+    The first message of a slot counts and every trade counts once. ``hour_share``
+    is the share of all energy bid for the same delivery hour that cleared.
+    """
+    slot = ["game_id", "timeslot"]
+    first = messages.groupBy(*slot).agg(F.min_by("payload", "msg_id").alias("payload"))
+    numbers = first.withColumn("bids", F.get_json_object("payload", "$.bids")).select(*slot, bid_numbers("bids").alias("__nums"))
+    bids = numbers.filter(F.col("__nums").isNotNull()).select(*slot, F.inline(bid_rows("__nums")))
+    bids = bids.select(
+        *slot, (F.col("timeslot") + F.col("h")).alias("delivery"), "h", F.col("energy").alias("bid_mwh"), F.col("price").alias("limit_price")
+    )
+    trades = clearings.dropDuplicates(["trade_id"]).groupBy(*slot, "delivery").agg(
+        F.sum("mwh").alias("mwh"), F.sum(F.col("mwh") * F.col("price")).alias("paid")
+    )
+    hour = Window.partitionBy("game_id", "delivery")  # at most 24 bids
+    cleared = F.coalesce("mwh", F.lit(0.0))
+    return bids.join(trades, [*slot, "delivery"], "left").select(
+        "game_id", "delivery", F.col("h").cast("int").alias("h"), "bid_mwh", "limit_price", cleared.alias("cleared_mwh"),
+        F.try_divide(cleared, "bid_mwh").alias("cleared_share"), F.try_divide("paid", "mwh").alias("cleared_price"),
+        F.try_divide(F.sum(F.abs(cleared)).over(hour), F.sum(F.abs("bid_mwh")).over(hour)).alias("hour_share"),
+    )

@@ -147,3 +147,16 @@ def offline_dataset(
 def write_offline_dataset(df: DataFrame, path: str) -> None:
     """Writes the table as Parquet, replacing any earlier version, keys included."""
     df.write.mode("overwrite").parquet(path)
+
+
+def season_standings(finals: DataFrame) -> DataFrame:
+    """Ranks brokers by their mean final cash over all games (``game_id``, ``broker``, ``cash``).
+
+    The best brokers of a game each win it. Equal means share a place.
+    """
+    best = F.max("cash").over(Window.partitionBy("game_id"))
+    totals = finals.withColumn("won", (F.col("cash") == best).cast("long")).groupBy("broker").agg(
+        F.count("*").alias("n_games"), F.sum("won").alias("wins"), F.sum("cash").alias("total_cash"), F.avg("cash").alias("mean_cash")
+    )
+    # One row per broker by now, so one task can rank them.
+    return totals.withColumn("place", F.rank().over(Window.orderBy(F.desc("mean_cash"))))

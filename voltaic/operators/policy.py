@@ -38,16 +38,16 @@ def _forward(x: np.ndarray, layers: Layers) -> np.ndarray:
 
 def network_udf(layers: Layers, squash: bool):
     """A pandas UDF from a feature array column to the network's output array.
-    A NULL vector gives NULL; NULL or NaN elements count as 0."""
+    A NULL vector and one of another length than the network's input give NULL;
+    NULL or NaN elements count as 0."""
     n_in = layers[0][0].shape[0]
 
     def run(col: pd.Series) -> pd.Series:
         x = np.zeros((len(col), n_in))
         present = np.zeros(len(col), dtype=bool)
         for i, v in enumerate(col):
-            if v is not None:
-                a = np.asarray([np.nan if e is None else e for e in v], dtype=float)[:n_in]
-                x[i, : len(a)] = np.nan_to_num(a)
+            if v is not None and len(v) == n_in:
+                x[i] = np.nan_to_num(np.asarray([np.nan if e is None else e for e in v], dtype=float))
                 present[i] = True
         y = _forward(x, layers)
         if squash:

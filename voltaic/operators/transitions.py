@@ -108,9 +108,9 @@ def draw_replay(candidates: DataFrame, k: int, seed: int = 0) -> DataFrame:
     h = F.xxhash64(F.lit(seed), F.col(RUN), F.col("draw"))
     u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
     pts = runs.withColumn("u", u).withColumn("__b", F.least(F.floor(F.col("u") * nb).cast("long"), nb - 1))
+    last = F.col("__age") == F.col("__nb") - 1  # its interval ends at 1 whatever the sums' rounding
     m = pts.join(c.drop("__nb"), [RUN, "__b"]).filter(
-        (F.col("u") >= F.col("__lo")) & ((F.col("u") < F.col("__hi")) | (F.col("__age") == 0))
+        (F.col("u") >= F.col("__lo")) & ((F.col("u") < F.col("__hi")) | last)
     )
-    # Guard against rounding at the top end: keep one match per draw.
     m = m.groupBy(RUN, "draw").agg(F.min_by(F.struct("episode_id", "step", "prob", "weight"), "__lo").alias("x"))
     return m.select(RUN, "draw", "x.episode_id", "x.step", "x.prob", "x.weight")

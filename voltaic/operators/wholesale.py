@@ -208,9 +208,9 @@ def rank_correlations(log: DataFrame, below: float | None = None) -> DataFrame:
     The ranking sorts only the final per-feature rows, one per feature.
     """
     rows = log if below is None else log.filter(F.col("reward") < F.lit(below))
-    d = with_observation(rows.select(RUN, "seq", "observation", *REWARD_MEASURES)).filter("parsed")
+    d = with_observation(rows.select(RUN, "seq", "observation", *REWARD_MEASURES))
     d = d.withColumn("__y", F.col("reward"))
-    obs_long = _long_values(d, ["__y"]).select(
+    obs_long = _long_values(d.filter("parsed"), ["__y"]).select(
         "__y",
         F.when(F.col("pos").isNull(), F.col("field"))
         .otherwise(F.concat(F.col("field"), F.lit("_"), F.col("pos").cast("string"))).alias("feature"),
@@ -266,7 +266,7 @@ def ingest_rows(log: DataFrame) -> DataFrame:
     """
     d = with_observation(log)
     migrated, filled = migrate_observation("obs")
-    d = d.withColumns({"obs": migrated, "migrated": filled})
+    d = d.withColumns({"obs": migrated, "migrated": F.col("parsed") & filled})
     valid = F.col("parsed") & vector_lengths_ok(F.col("obs"))
     n_bids = F.coalesce(F.size(F.filter(F.split("last_action", ";"), lambda t: F.trim(t) != "")), F.lit(0))
     d = d.withColumns({

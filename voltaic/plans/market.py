@@ -29,6 +29,10 @@ def market_shares(spark: SparkSession, root: str, broker: str = OWN_BROKER) -> D
     return market.market_shares(read_table(spark, root, "market_share_reports"), broker)
 
 
+def season_standings(spark: SparkSession, root: str) -> DataFrame:
+    return market.season_standings(game_files.final_cash(read_table(spark, root, "game_file_lines")))
+
+
 def balancing_costs(spark: SparkSession, root: str, broker: str = OWN_BROKER) -> DataFrame:
     return market.balancing_costs(read_table(spark, root, "balancing_transactions"), broker)
 

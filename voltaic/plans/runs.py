@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from voltaic.operators import runs, transitions
 from voltaic.functions.schemas import TABLES
-from voltaic.session import fresh_dir
+from voltaic.session import fresh_dir, stage_table
 from voltaic.sources.tables import tariff_action_log, tariff_logs, tariff_reward_log
 
 
@@ -125,10 +125,16 @@ def n_step_returns(spark: SparkSession, root: str, n: int = 12, gamma: float = 0
 
 
 def replay_sample(
-    spark: SparkSession, root: str, capacity: int = 100_000, alpha: float = 0.8, beta: float = 0.4, eps: float = 1e-6
+    spark: SparkSession, root: str, capacity: int = 100_000, alpha: float = 0.8, beta: float = 0.4, eps: float = 1e-6,
+    k: int = 1024, seed: int = 0, out: str | None = None,
 ) -> DataFrame:
+    """Replay candidates with their probabilities and weights. ``k`` draws per run
+    are written to ``out`` (by default a fresh folder below the shared one)."""
     tr = build_transitions(spark, root)
-    cand = transitions.replay_candidates(transitions.n_step_returns(tr), tr, capacity, alpha, beta, eps)
+    cand = stage_table(
+        transitions.replay_candidates(transitions.n_step_returns(tr), tr, capacity, alpha, beta, eps), "replay_candidates"
+    )
+    transitions.draw_replay(cand, k, seed).write.parquet(out or fresh_dir(spark, "replay_draws"))
     return cand.select("run_id", "episode_id", "step", "prob", "weight")
 
 

@@ -35,9 +35,9 @@ def is_json_object(payload: str | Column) -> Column:
 
 
 def has_key(payload: str | Column, key: str) -> Column:
-    """Whether the JSON text holds the key ``key`` (with any value)."""
+    """Whether the JSON object has the key ``key`` itself, with any value."""
     c = F.col(payload) if isinstance(payload, str) else payload
-    return F.coalesce(c.rlike(f'"{key}"\\s*:'), F.lit(False))
+    return F.coalesce(F.array_contains(F.json_object_keys(json_nan_to_null(c)), key), F.lit(False))
 
 
 def payload_valid(kind: str | Column = "kind", payload: str | Column = "payload") -> Column:

@@ -31,7 +31,7 @@ def parse_observation(c: str | Column) -> Column:
     (NaN tokens are rewritten as null in the text before parsing).
 
     The struct carries ``_corrupt_record``, set when the text is not JSON; a
-    JSON document always yields a struct, so that field is the parse test.
+    JSON document always yields a struct and a blank text none, which is the parse test.
     """
     raw = F.from_json(json_nan_to_null(c), _OBS_PARSE, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
     fields = []
@@ -40,7 +40,7 @@ def parse_observation(c: str | Column) -> Column:
         if isinstance(f.dataType, T.DoubleType):
             v = nan_to_null(v)
         fields.append(v.alias(f.name))
-    fields.append(raw[_CORRUPT].isNull().alias("parsed"))
+    fields.append((raw.isNotNull() & raw[_CORRUPT].isNull()).alias("parsed"))
     return F.struct(*fields)
 
 

@@ -5,10 +5,9 @@ closes at its first ``tariff_end``. Actions and rewards outside an open session
 are rejected to a side table. Redelivered copies are recognised by a hash of
 (kind, episode_id, payload) kept in the session's state. When a session closes,
 its counters are emitted and its state shrinks to a closed marker (with the
-copy hashes, so later copies stay ignored and later messages are rejected);
-that marker expires once the event-time watermark (arrival time minus
-``lateness``) passes the close by ``retain``. Messages later than ``lateness``
-would be dropped by the watermark, so it is set far above the observed delays.
+copy hashes, so later copies stay ignored and later messages are rejected). No
+message is too late and no marker expires, so the result is the same however the
+messages fall into micro-batches.
 """
 
 from __future__ import annotations
@@ -29,13 +28,9 @@ OUT = ("row_type string, episode_id string, game_id string, n_actions bigint, n_
 OUT_NAMES = [p.strip().split(" ")[0] for p in OUT.split(",")]
 
 
-def _sessions(retain_ms: int):
-    """The session state machine, closed markers kept ``retain_ms`` past the watermark."""
+def _sessions():
+    """The session state machine."""
     def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            yield pd.DataFrame([], columns=OUT_NAMES)
-            return
         st = json.loads(state.get[0]) if state.exists else {
             "game_id": None, "opened": False, "closed": False, "n_actions": 0, "n_rewards": 0,
             "reward_sum": 0.0, "n_rejected": 0, "seen": [], "any": False,
@@ -76,28 +71,25 @@ def _sessions(retain_ms: int):
                     "n_actions": st["n_actions"], "n_rewards": st["n_rewards"], "reward_sum": st["reward_sum"],
                     "closed": st["closed"], "n_rejected": st["n_rejected"]})
         state.update((json.dumps(st),))
-        if st["closed"]:
-            state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs(), 0) + retain_ms)
         yield pd.DataFrame(out, columns=OUT_NAMES)
 
     return step
 
 
 def stream_tariff_sessions(spark: SparkSession, table: str, out: str, checkpoint: str,
-                           retain_ms: int = 86_400_000, lateness: str = "1 day",
                            max_files: int | None = None) -> BatchSink:
     """Per session: first game, accepted action and reward counts, reward sum,
     whether it closed, and rejected messages (``sessions`` in update mode,
     ``rejected`` appended)."""
     m = message_stream(spark, table, max_files).filter(F.col("kind").isin(*KINDS))
     ep = F.coalesce(F.col("episode_id"), F.get_json_object("payload", "$.episode_id"))
-    events = m.withWatermark("received_at", lateness).select(
-        ep.alias("episode_id"), "msg_id", "kind", "game_id", "received_at",
+    events = m.select(
+        ep.alias("episode_id"), "msg_id", "kind", "game_id",
         F.get_json_object("payload", "$.reward").try_cast("double").alias("reward"),
         content_key(["kind", "episode_id", "payload"]).alias("ck"),
     ).filter(F.col("episode_id").isNotNull())
     rows = events.groupBy("episode_id").applyInPandasWithState(
-        _sessions(retain_ms), OUT, "data string", "update", GroupStateTimeout.EventTimeTimeout
+        _sessions(), OUT, "data string", "update", GroupStateTimeout.NoTimeout
     )
 
     def build(b: DataFrame, i: int) -> dict[str, DataFrame]:

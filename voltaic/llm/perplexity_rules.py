@@ -25,7 +25,7 @@ ORDER = 4
 LETTER = np.uint64(16)
 #: Control characters that stand before the first and after the last letter of a word.
 BEGIN, END = 2, 3
-BREAKS = str.maketrans(dict.fromkeys("\t\n\v\f\r", " "))
+BREAKS = "\t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Distinct words that one Python worker remembers at a time.
 WORDS_KEPT = 400_000
@@ -33,7 +33,11 @@ WORDS_KEPT = 400_000
 
 def split_words(text: str) -> list[str]:
     """The words of a text: what stands between spaces and the control characters from tab to carriage return."""
-    return [word for word in text.translate(BREAKS).split(" ") if word]
+    for char in BREAKS:
+        if char in text:
+            text = text.replace(char, " ")
+    words = text.split(" ")
+    return list(filter(None, words)) if "" in words else words
 
 
 def repeated_words(words: Sequence[str], window: int = 3) -> int:
@@ -194,8 +198,8 @@ def measure(docs: DataFrame, models: dict[str, LetterModel]) -> DataFrame:
                         logs.update(zip(new, sent.value[lang].word_logs(new).tolist()))
                 rows = []
                 for lang, text, words in zip(langs, texts, split):
-                    lines = [line for line in text.split("\n") if line.translate(BREAKS).strip(" ")]
-                    chars = sum(map(len, words))
+                    lines = [line for line in text.split("\n") if line.strip(" " + BREAKS)]
+                    chars = len("".join(words))
                     total = sum(map(known[lang].__getitem__, words))
                     rows.append((
                         len(words), chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(words),
@@ -232,6 +236,7 @@ def apply_quality_rules(docs: DataFrame, least_words: int = 50, repeat_percent:
         (F.col("q")[1] + reach * (F.col("q")[2] - F.col("q")[1]) + 0.02).alias("highest"),
     )
     inside = F.col("log_perplexity").between(F.col("lowest"), F.col("highest"))
+    bands = F.broadcast(bands)  # one row for each language, of which the models hold as many
     return judged.join(bands, "lang", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"), "log_perplexity",

@@ -45,7 +45,8 @@ def ngram_set(text: str, n: int) -> np.ndarray:
     for k in range(size):
         grams = (grams ^ codes[k : k + len(grams)]) * np.uint64(0x9E3779B97F4A7C15)
         grams ^= grams >> np.uint64(29)
-    return np.unique(grams)
+    grams.sort()
+    return grams[np.concatenate([[True], grams[1:] != grams[:-1]])]
 
 
 def minimum_hashes(grams: np.ndarray) -> np.ndarray:
@@ -160,7 +161,8 @@ def candidate_links(texts: DataFrame, similarity: float, recall: float, most_lev
     open_ = split_by_tokens(texts.withColumn("node", F.lit(0).cast("long")), list(range(runs)))
     ready = []
     for level in range(most_levels):
-        sizes = open_.groupBy("node").agg(F.count("*").alias("_size")).where("_size > 1")
+        sizes = open_.groupBy("node").agg(F.count("*").alias("_size"), F.bit_xor(F.xxhash64("doc_id")).alias("_texts")).where("_size > 1")
+        sizes = sizes.groupBy("_texts", "_size").agg(F.min("node").alias("node")).drop("_texts")  # groups of the same texts count once
         sized = stage_table(open_.select("doc_id", "node").join(sizes, "node"), "token-groups")
         ready.append(sized.where(F.col("_size") <= GROUP_ROWS).select("doc_id", "node"))
         large = sized.where(F.col("_size") > GROUP_ROWS).select("doc_id", "node")

@@ -81,9 +81,11 @@ def weigh(text: str, terms: ahocorasick.Automaton) -> float:
         if (start == 0 or not text[start - 1].isalpha()) and (
             stem or end == len(text) or not text[end].isalpha()
         ):
+            if hits and hits[-1][0] <= start and hits[-1][2] == end:
+                continue  # part of the longer term that ends here too
             while hits and hits[-1][0] >= start:  # a longer term takes the place of those in it
                 total -= hits.pop()[1]
-            hits.append((start, weight))
+            hits.append((start, weight, end))
             total += weight
     return math.log1p(max(total, 0.0)) - 0.25 * math.log1p(text.count(" ") / 1000) if total > 1e-9 else 0.0
 

@@ -155,21 +155,25 @@ def candidate_links(texts: DataFrame, similarity: float, recall: float, most_lev
 
     The first level uses as many tokens as the recall asks for. Groups that stay
     large are split by three further tokens each, at most ``most_levels`` times.
+    A group that keeps more than half of its texts when split is one of near
+    copies, which further splitting would only multiply; it is compared as it is.
     """
     runs = min(HASHES // 2, math.ceil(math.log(1 - recall) / math.log(1 - similarity)))
     least = similarity - 3 * math.sqrt(similarity * (1 - similarity) / HASHES)
-    open_ = split_by_tokens(texts.withColumn("node", F.lit(0).cast("long")), list(range(runs)))
+    whole = texts.withColumn("node", F.lit(0).cast("long")).withColumn("_from", F.lit(None).cast("long"))
+    open_ = split_by_tokens(whole, list(range(runs)))
     ready = []
     for level in range(most_levels):
         sizes = open_.groupBy("node").agg(F.count("*").alias("_size"), F.bit_xor(F.xxhash64("doc_id")).alias("_texts")).where("_size > 1")
         sizes = sizes.groupBy("_texts", "_size").agg(F.min("node").alias("node")).drop("_texts")  # groups of the same texts count once
-        sized = stage_table(open_.select("doc_id", "node").join(sizes, "node"), "token-groups")
-        ready.append(sized.where(F.col("_size") <= GROUP_ROWS).select("doc_id", "node"))
-        large = sized.where(F.col("_size") > GROUP_ROWS).select("doc_id", "node")
+        sized = stage_table(open_.select("doc_id", "node", "_from").join(sizes, "node"), "token-groups")
+        done = (F.col("_size") <= GROUP_ROWS) | F.coalesce(2 * F.col("_size") > F.col("_from"), F.lit(False))
+        ready.append(sized.where(done).select("doc_id", "node"))
+        large = sized.where(~done).select("doc_id", "node", F.col("_size").alias("_from"))
         if large.isEmpty():
             break
         if level == most_levels - 1:
-            ready.append(large)
+            ready.append(large.select("doc_id", "node"))
             break
         first = runs + 3 * level
         open_ = split_by_tokens(large.join(texts, "doc_id"), [k % HASHES for k in range(first, first + 3)])

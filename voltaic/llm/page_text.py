@@ -58,10 +58,14 @@ class Element:
 
 
 class PageParser(HTMLParser):
-    """Cuts a page into text blocks, each with the innermost element that holds it."""
+    """Cuts a page into text blocks, each with the innermost element that holds it.
 
-    def __init__(self) -> None:
+    ``keyed`` says whether subtrees get their keys, which only templates need.
+    """
+
+    def __init__(self, keyed: bool = True) -> None:
         super().__init__(convert_charrefs=True)
+        self.keyed = keyed
         self.root = self.at = Element("", None, False)
         self.closed: list[Element] = []
         self.blocks: list[tuple[Element, str]] = []
@@ -101,9 +105,11 @@ class PageParser(HTMLParser):
 
     def close_element(self) -> None:
         element = self.at
+        self.at = element.up
+        if not self.keyed:
+            return
         element.key = int.from_bytes(element.digest.digest(), "little", signed=True)
         self.closed.append(element)
-        self.at = element.up
         self.at.digest.update(element.digest.digest())
 
     def handle_endtag(self, tag: str) -> None:
@@ -121,11 +127,12 @@ class PageParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.line.append(data)
-        self.at.digest.update(" ".join(data.split()).encode("utf-8", "replace"))
+        if self.keyed and not self.at.dropped:
+            self.at.digest.update(data.strip().encode("utf-8", "replace"))
 
     @classmethod
-    def read(cls, html: str) -> PageParser:
-        parser = cls()
+    def read(cls, html: str, keyed: bool = True) -> PageParser:
+        parser = cls(keyed)
         parser.feed(html)
         parser.close()
         parser.end_block()
@@ -204,7 +211,7 @@ def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [
-                main_text(PageParser.read(html.as_py() or ""), frozenset(template.as_py() or ()))
+                main_text(PageParser.read(html.as_py() or "", template.is_valid), frozenset(template.as_py() or ()))
                 for html, template in zip(batch.column(2), batch.column(3))
             ]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])

@@ -155,3 +155,12 @@ def test_slice_rows_and_select_family(spark):
     tail = [r.seq for r in ordered.slice_rows(d, ["run_id"], "seq", tail=3).orderBy("seq").collect()]
     assert tail == [27, 28, 29]
     assert select_family(d, prefixes=("game",), contains=("slot",), exclude=("timeslot",)).columns == ["gameId"]
+
+
+@pytest.mark.parametrize("name, most", [
+    ("segment_games", 4), ("normalize_rewards", 3), ("learning_curve", 4), ("game_boundaries", 6), ("reward_trend", 2), ("replay_sample", 9),
+])
+def test_plans_read_their_input_a_few_times(spark, tiny, name, most):
+    """Helpers that read their input twice must not be stacked until plans multiply."""
+    plan = getattr(plans, name)(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("Relation [") <= most

@@ -174,17 +174,32 @@ def number_segments(
 ) -> DataFrame:
     """Numbers segments from 0; a new one starts where ``value`` strictly falls.
 
-    Rows are ordered by ``order`` (unique within a group). Rows whose ``value``
-    is NULL are left out. Adds ``out`` and ``fall`` (true where the row starts a
-    new segment after the first).
+    Rows are ordered by ``order`` (numeric, unique within a group). Rows whose
+    ``value`` is NULL are left out. Adds ``out``, ``fall`` (true where the row
+    starts a new segment after the first) and ``falls`` (their number in the group).
+
+    Falls are counted inside blocks of ``order``. One summary row per block, with
+    its first and last value, gives the falls before it and the one at its edge.
     """
     keys = list(keys)
-    valued = df.filter(F.col(value).isNotNull())
-    d = ordinal(valued, keys, order, "__ord", span)
-    d = halo_window(d, keys, "__ord", 1, lambda w: {"__prev": F.lag(value, 1).over(w)}, span)
-    d = d.withColumn("fall", F.coalesce(F.col(value) < F.col("__prev"), F.lit(False)))
-    d = running_sums(d, keys, "__ord", {out: F.col("fall").cast("long")}, span)
-    return d.drop("__ord", "__prev")
+    d = df.filter(F.col(value).isNotNull()).withColumn(_B, _block(order, span))
+    w = Window.partitionBy(*keys, _B).orderBy(order)
+    d = d.withColumn("__prev", F.lag(value).over(w))
+    inner = F.coalesce(F.col(value) < F.col("__prev"), F.lit(False))
+    d = d.withColumn("__in", F.sum(inner.cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    blocks = d.groupBy(*keys, _B).agg(
+        F.max("__in").alias("__n"), F.min_by(value, order).alias("__first"), F.max_by(value, order).alias("__last")
+    )
+    over = Window.partitionBy(*keys).orderBy(_B)
+    blocks = blocks.withColumn("__edge", F.coalesce(F.col("__first") < F.lag("__last").over(over), F.lit(False)))
+    total = F.col("__n") + F.col("__edge").cast("long")
+    blocks = blocks.select(
+        *keys, _B, "__edge", (F.sum(total).over(over.rowsBetween(Window.unboundedPreceding, 0)) - F.col("__n")).alias("__off"),
+        F.sum(total).over(Window.partitionBy(*keys)).alias("falls"),
+    )
+    d = d.join(blocks, [*keys, _B])
+    d = d.withColumns({out: F.col("__off") + F.col("__in"), "fall": inner | (F.col("__prev").isNull() & F.col("__edge"))})
+    return d.drop(_B, "__prev", "__in", "__edge", "__off")
 
 
 def group_ranks(df: DataFrame, keys: Sequence[str], value: str, out: str = "rank") -> DataFrame:

@@ -43,10 +43,8 @@ def segment_games(log: DataFrame, keys: Sequence[str] = (RUN,)) -> DataFrame:
     """
     keys = list(keys)
     seg = number_segments(log, keys, "seq", "timeslot", "game_no")
-    falls = seg.groupBy(*keys).agg(F.max(F.col("fall").cast("int")).alias("__any_fall"))
-    seg = seg.join(falls, keys)
-    key = F.when(F.col("__any_fall") == 1, F.concat(F.lit("game"), F.col("game_no").cast("string")))
-    return seg.withColumn("game_key", key.otherwise(F.col("gameId"))).drop("__any_fall", "fall")
+    key = F.when(F.col("falls") > 0, F.concat(F.lit("game"), F.col("game_no").cast("string")))
+    return seg.withColumn("game_key", key.otherwise(F.col("gameId"))).drop("fall", "falls")
 
 
 def action_counts(actions: DataFrame) -> DataFrame:
@@ -98,6 +96,12 @@ def episode_summary(rewards_seg: DataFrame) -> DataFrame:
     )
 
 
+def episode_means(rewards: DataFrame) -> DataFrame:
+    """Per (run, episode): its ordinal and mean reward, without numbering games."""
+    ep = rewards.groupBy(RUN, "episode_id").agg(F.avg("reward").alias("mean_reward"), F.min("seq").alias("first_seq"))
+    return ordinal(ep, [RUN], "first_seq", "episode_no")
+
+
 def run_totals(actions: DataFrame, rewards: DataFrame) -> DataFrame:
     """Per run: distinct episodes, decisions, and reward rows per decision in the first episode."""
     r_ep = rewards.groupBy(RUN, "episode_id").agg(F.count(F.lit(1)).alias("r_n"))
@@ -219,15 +223,15 @@ def least_squares(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFra
     )
 
 
-def reward_trend(rewards_seg: DataFrame, episodes: DataFrame, by: str = "row") -> DataFrame:
+def reward_trend(rewards: DataFrame, by: str = "row") -> DataFrame:
     """Least-squares trend of reward per run, against row, episode or game ordinal."""
     if by == "row":
-        d = ordinal(rewards_seg.select(RUN, "seq", "reward"), [RUN], "seq", "x")
+        d = ordinal(rewards.select(RUN, "seq", "reward"), [RUN], "seq", "x")
         return least_squares(d, [RUN], "x", "reward")
     if by == "episode":
-        return least_squares(episodes, [RUN], "episode_no", "mean_reward")
+        return least_squares(episode_means(rewards), [RUN], "episode_no", "mean_reward")
     if by == "game":
-        g = rewards_seg.groupBy(RUN, "game_no").agg(F.avg("reward").alias("mean_reward"))
+        g = segment_games(rewards).groupBy(RUN, "game_no").agg(F.avg("reward").alias("mean_reward"))
         return least_squares(g, [RUN], "game_no", "mean_reward")
     raise ValueError("by must be 'row', 'episode' or 'game'")
 
@@ -304,20 +308,22 @@ PRIOR_COUNT, PRIOR_MEAN, PRIOR_VAR = 1e-4, 0.0, 1.0
 VAR_EPS = 1e-8
 
 
-def normalize_rewards(rewards: DataFrame, episodes: DataFrame) -> DataFrame:
+def normalize_rewards(rewards: DataFrame) -> DataFrame:
     """reward / sqrt(var + 1e-8), var of the prior merged with all rewards of the
     run's episodes up to and including this one (not centred)."""
     batch = rewards.groupBy(RUN, "episode_id").agg(
-        F.count("reward").alias("bn"), F.sum("reward").alias("bs"), F.sum(F.col("reward") * F.col("reward")).alias("bss")
+        F.count("reward").alias("bn"), F.sum("reward").alias("bs"), F.sum(F.col("reward") * F.col("reward")).alias("bss"),
+        F.min("seq").alias("first_seq"),
     )
-    batch = batch.join(episodes.select(RUN, "episode_id", "episode_no"), [RUN, "episode_id"])
-    cum = running_sums(batch, [RUN], "episode_no", {"cn": F.col("bn"), "cs": F.col("bs"), "css": F.col("bss")})
+    cum = running_sums(batch, [RUN], "first_seq", {
+        "episodes": F.lit(1).cast("long"), "cn": F.col("bn"), "cs": F.col("bs"), "css": F.col("bss"),
+    })
     c = F.lit(PRIOR_COUNT)
     n_tot = c + F.col("cn")
     mean = (c * PRIOR_MEAN + F.col("cs")) / n_tot
     dev = F.col("css") - 2 * mean * F.col("cs") + F.col("cn") * mean * mean
     prior = c * (PRIOR_VAR + (PRIOR_MEAN - mean) * (PRIOR_MEAN - mean))
-    cum = cum.select(RUN, "episode_id", "episode_no", ((prior + dev) / n_tot).alias("var"))
+    cum = cum.select(RUN, "episode_id", (F.col("episodes") - 1).alias("episode_no"), ((prior + dev) / n_tot).alias("var"))
     out = rewards.select(RUN, "seq", "episode_id", "reward").join(cum, [RUN, "episode_id"])
     return out.select(
         RUN, "seq", "episode_no", "reward", "var", (F.col("reward") / F.sqrt(F.col("var") + VAR_EPS)).alias("normalized")

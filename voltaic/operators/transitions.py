@@ -8,11 +8,12 @@ no step ever pairs every decision with every reward.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.functions.ordered import forward_fill, halo_window, ordinal, running_sums
 from voltaic.operators.runs import RUN, tariff_features
+from voltaic.session import stage_table
 
 EP = [RUN, "episode_id"]
 
@@ -78,14 +79,18 @@ def replay_candidates(
 ) -> DataFrame:
     """Sampling probability and importance weight of each run's newest ``capacity``
     transitions, with the n-step return as priority."""
-    d = returns.join(transitions.select(*EP, "step", "seq"), [*EP, "step"])
+    d = returns.select(*EP, "step", "ret").join(transitions.select(*EP, "step", "seq"), [*EP, "step"])
+    d = stage_table(d, "returns")  # narrow rows, read along several branches below
     d = ordinal(d.withColumn("__neg", -F.col("seq")), [RUN], ["__neg"], "__age").filter(F.col("__age") < capacity)
     d = d.withColumn("__q", F.pow(F.abs(F.col("ret")) + F.lit(eps), F.lit(alpha)))
-    tot = d.groupBy(RUN).agg(F.sum("__q").alias("__sq"), F.count(F.lit(1)).alias("__n"))
+    tot = d.groupBy(RUN).agg(F.sum("__q").alias("__sq"), F.count(F.lit(1)).alias("__n"), F.min("__q").alias("__least"))
     d = d.join(tot, RUN).withColumn("prob", F.col("__q") / F.col("__sq"))
-    d = d.withColumn("__w", F.pow(F.col("__n") * F.col("prob"), F.lit(-beta)))
-    wmax = d.groupBy(RUN).agg(F.max("__w").alias("__wmax"))
-    d = d.join(wmax, RUN).withColumn("weight", F.col("__w") / F.col("__wmax"))
+
+    def importance(prob: Column) -> Column:
+        return F.pow(F.col("__n") * prob, F.lit(-beta))
+
+    # The least likely candidate has the largest weight.
+    d = d.withColumn("weight", importance(F.col("prob")) / importance(F.col("__least") / F.col("__sq")))
     return d.select(*EP, "step", "seq", "prob", "weight", "__age")
 
 

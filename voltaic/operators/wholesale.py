@@ -44,7 +44,7 @@ def number_games(steps: DataFrame) -> DataFrame:
     along several branches, and each would otherwise re-scan and re-parse the log.
     """
     staged = stage_table(steps.filter(F.col("timeslot").isNotNull()), "steps")
-    return number_segments(staged, [RUN], "seq", "timeslot", "game_no").drop("fall")
+    return number_segments(staged, [RUN], "seq", "timeslot", "game_no").drop("fall", "falls")
 
 
 def games_of(log: DataFrame) -> DataFrame:

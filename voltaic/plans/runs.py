@@ -61,17 +61,16 @@ def reward_rolling_mean(spark: SparkSession, root: str, n: int = 168) -> DataFra
 
 
 def learning_curve(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return runs.learning_curve(episode_summary(spark, root), n)
+    return runs.learning_curve(runs.episode_means(tariff_reward_log(spark, root)), n)
 
 
 def game_boundaries(spark: SparkSession, root: str, offset: int = 0) -> DataFrame:
-    seg = _rewards_seg(spark, root)
-    return runs.game_boundaries(seg, runs.episode_summary(seg), offset)
+    episodes = runs.episode_means(tariff_reward_log(spark, root))
+    return runs.game_boundaries(_rewards_seg(spark, root), episodes, offset)
 
 
 def reward_trend(spark: SparkSession, root: str, by: str = "row") -> DataFrame:
-    seg = _rewards_seg(spark, root)
-    return runs.reward_trend(seg, runs.episode_summary(seg), by)
+    return runs.reward_trend(tariff_reward_log(spark, root), by)
 
 
 def reward_correlations(spark: SparkSession, root: str, components: bool = True) -> DataFrame:
@@ -87,8 +86,7 @@ def tariff_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_rewards(spark: SparkSession, root: str) -> DataFrame:
-    seg = _rewards_seg(spark, root)
-    return runs.normalize_rewards(seg, runs.episode_summary(seg))
+    return runs.normalize_rewards(tariff_reward_log(spark, root))
 
 
 def running_standardize(spark: SparkSession, root: str) -> DataFrame:
@@ -130,7 +128,7 @@ def replay_sample(
 ) -> DataFrame:
     """Replay candidates with their probabilities and weights. ``k`` draws per run
     are written to ``out`` (by default a fresh folder below the shared one)."""
-    tr = build_transitions(spark, root)
+    tr = stage_table(build_transitions(spark, root), "transitions")
     cand = stage_table(
         transitions.replay_candidates(transitions.n_step_returns(tr), tr, capacity, alpha, beta, eps), "replay_candidates"
     )

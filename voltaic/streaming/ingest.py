@@ -11,14 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from voltaic.functions.ordered import ordinal, running_sums
-from voltaic.functions.schemas import MESSAGE_SCHEMAS
+from voltaic.functions.schemas import MESSAGE_SCHEMAS, TARIFF_OBS, TARIFF_OBS_FIELDS, TARIFF_REWARD_FIELDS
 from voltaic.sources.messages import KINDS, payload_valid
 from voltaic.streaming.common import BatchSink, dedupe, message_stream, run_available
 
 MESSAGE_KEY = ["kind", "game_id", "timeslot", "episode_id", "payload"]
 TARIFF_COPY_KEY = ["kind", "episode_id", "payload"]
+TARIFF_PAYLOAD = T.StructType([
+    T.StructField("observation", TARIFF_OBS), T.StructField("reward", T.DoubleType()),
+    T.StructField("reward_info", T.MapType(T.StringType(), T.DoubleType())), T.StructField("last_action", T.DoubleType()),
+])
 
 
 def _ingest_tables(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
@@ -49,20 +54,23 @@ def message_ingest(spark: SparkSession, table: str, out: str, checkpoint: str, m
 def _flat_tariff(batch: DataFrame) -> DataFrame:
     kinds = {"tariff_action": "action", "tariff_reward": "reward"}
     rows = batch.filter(F.col("kind").isin(*kinds) & ~F.col("duplicate"))
-    p = F.from_json("payload", "observation struct<gameId:string,timeslot:bigint>, reward double, last_action double")
+    p = F.from_json("payload", TARIFF_PAYLOAD)
     rows = rows.withColumn("p", p).withColumn("log", F.when(F.col("kind") == "tariff_action", "action").otherwise("reward"))
     is_reward = F.col("log") == "reward"
+    parts = [F.when(is_reward, F.try_element_at("p.reward_info", F.lit(name))).alias(name) for name in TARIFF_REWARD_FIELDS[1:]]
     return rows.select(
-        "log", "msg_id", "episode_id", F.col("p.observation.gameId").alias("gameId"),
-        F.col("p.observation.timeslot").alias("timeslot"),
+        "log", "msg_id", "episode_id", *[F.col(f"p.observation.{name}").alias(name) for name, _ in TARIFF_OBS_FIELDS],
         F.when(is_reward, F.col("p.last_action").cast("int")).alias("last_action"),
-        F.when(is_reward, F.col("p.reward")).alias("reward"),
+        F.when(is_reward, F.col("p.reward")).alias("reward"), *parts,
     )
 
 
 def tariff_log_sink(spark: SparkSession, table: str, out: str, checkpoint: str, max_files: int | None = None) -> BatchSink:
     """Appends tariff decisions and rewards to the action and reward logs with a
-    per-log ``seq`` counted from 0 in msg_id order across micro-batches."""
+    per-log ``seq`` counted from 0 in msg_id order across micro-batches.
+
+    Rows hold every observation and reward column of the logs. Reward columns
+    are null in the action log, and a component is null where the message lacks it."""
     holder: dict = {}
 
     def build(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
@@ -75,7 +83,6 @@ def tariff_log_sink(spark: SparkSession, table: str, out: str, checkpoint: str,
         )
         rows = ordinal(rows, ["log"], "msg_id", "__i").join(base, "log", "left")
         rows = rows.withColumn("seq", F.coalesce("__base", F.lit(0)) + F.col("__i")).drop("__i", "__base")
-        rows = rows.select("log", "seq", "msg_id", "episode_id", "gameId", "timeslot", "last_action", "reward")
         now = rows.groupBy("log").agg(F.count(F.lit(1)).alias("__k"))
         counts = base.join(now, "log", "full").select(
             "log", (F.coalesce("__base", F.lit(0)) + F.coalesce("__k", F.lit(0))).alias("n")

@@ -39,14 +39,14 @@ STAND_IN = re.compile(r"[0134578](?=[^\W\d_])|(?<=[^\W\d_])[0134578]|(?<![^\s])[
 WORD = re.compile(r"[^\W\d_]+")
 
 
-#: Letters of a stem; a term that ends in * stands for all words that begin so.
-STEM = 5
+#: Letters of the stems; a term that ends in * stands for all words that begin so.
+STEMS = (5, 7)
 
 
 def terms_of(text: str) -> set[str]:
     """The words of a folded text, and the stems of the longer ones."""
     words = set(WORD.findall(text))
-    return words | {word[:STEM] + "*" for word in words if len(word) > STEM}
+    return words.union(*({word[:size] + "*" for word in words if len(word) > size} for size in STEMS))
 
 
 def fold(text: str) -> str:
@@ -58,11 +58,12 @@ def fold(text: str) -> str:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Weighted terms, exception phrases, and the slope and offset of the score."""
+    """Weighted terms, exception phrases, and how the score follows from their weight and the text's length."""
 
     weights: dict[str, float]
     exceptions: tuple[str, ...] = EXCEPTIONS
     slope: float = 2.0
+    length_slope: float = -0.5
     offset: float = -1.0
 
     def automaton(self) -> ahocorasick.Automaton:
@@ -73,8 +74,8 @@ class Lexicon:
         return found
 
 
-def weigh(text: str, terms: ahocorasick.Automaton) -> float:
-    """The weights of a folded text's terms, normalised by the text's length."""
+def weigh(text: str, terms: ahocorasick.Automaton) -> tuple[float, float]:
+    """Logarithms of the weight of a folded text's terms and of its length; both 0 without terms."""
     total, hits = 0.0, []
     for last, (length, weight, stem) in terms.iter(text) if len(terms) else ():
         start, end = last - length + 1, last + 1
@@ -87,7 +88,7 @@ def weigh(text: str, terms: ahocorasick.Automaton) -> float:
                 total -= hits.pop()[1]
             hits.append((start, weight, end))
             total += weight
-    return math.log1p(max(total, 0.0)) - 0.25 * math.log1p(text.count(" ") / 1000) if total > 1e-9 else 0.0
+    return (math.log1p(total), math.log1p(text.count(" ") / 100)) if total > 1e-9 else (0.0, 0.0)
 
 
 def term_counts(labelled: DataFrame) -> DataFrame:
@@ -132,28 +133,29 @@ def learn_weights(labelled: DataFrame, toxic: int, clean: int, most_terms: int =
     return found
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Slope and offset of a lightly penalised logistic curve, by Newton's method."""
-    rows, b = np.column_stack([x, np.ones(len(x))]), np.zeros(2)
+def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> list[float]:
+    """Slope of each column and offset of a lightly penalised logistic curve, by Newton's method."""
+    rows = np.column_stack([x, np.ones(len(x))])
+    b = np.zeros(rows.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(rows @ b, -30, 30)))
         slope = rows.T @ (p - y) + 0.1 * b
-        bend = (rows * (p * (1 - p))[:, None]).T @ rows + 0.1 * np.eye(2)
+        bend = (rows * (p * (1 - p))[:, None]).T @ rows + 0.1 * np.eye(len(b))
         b = b - np.linalg.solve(bend, slope)
-    return float(b[0]), float(b[1])
+    return b.tolist()
 
 
 def weigh_documents(docs: DataFrame, lexicon: Lexicon, extra: str = "doc_id long") -> DataFrame:
-    """One column of each row (named and typed by ``extra``) with ``weight``, the normalised weight of its text."""
+    """One column of each row (named and typed by ``extra``) with ``weight`` and ``length`` of its text (see ``weigh``)."""
     name = extra.split()[0]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = lexicon.automaton()
         for batch in batches:
-            weights = [weigh(fold(text.as_py() or ""), terms) for text in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(weights, pa.float64())], names=[name, "weight"])
+            found = np.array([weigh(fold(text.as_py() or ""), terms) for text in batch.column(1)], float).reshape(-1, 2)
+            yield pa.record_batch([batch.column(0), pa.array(found[:, 0]), pa.array(found[:, 1])], names=[name, "weight", "length"])
 
-    return docs.select(name, "text").mapInArrow(measure, f"{extra}, weight double")
+    return docs.select(name, "text").mapInArrow(measure, f"{extra}, weight double, length double")
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, fit_rows: int = 40_000) -> Lexicon:
@@ -170,9 +172,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, fit_rows: int = 40_000) ->
     if len(counts) < 2:
         return Lexicon(plain)
     weights = plain | learn_weights(labelled, counts[1], counts[0])
-    fitted = weigh_documents(labelled, Lexicon(weights), "label int").toPandas()  # two numbers a row
+    fitted = weigh_documents(labelled, Lexicon(weights), "label int").toPandas()  # three numbers a row
     labelled.unpersist()
-    return Lexicon(weights, EXCEPTIONS, *fit_logistic(fitted["weight"].to_numpy(), fitted["label"].to_numpy()))
+    return Lexicon(weights, EXCEPTIONS, *fit_logistic(fitted[["weight", "length"]].to_numpy(), fitted["label"].to_numpy()))
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -181,5 +183,5 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     Returns ``doc_id`` and ``score``, one row per input row. Null and empty
     texts get the score of a text without any term.
     """
-    odds = F.col("weight") * lexicon.slope + lexicon.offset
+    odds = F.col("weight") * lexicon.slope + F.col("length") * lexicon.length_slope + lexicon.offset
     return weigh_documents(docs, lexicon).select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"))

@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from voltaic.operators import policy
+from voltaic.operators.forecast import bank_drift, current_version, forest, model_input, next_version
 from voltaic.plans import models
+from voltaic.session import fresh_dir
 
 
 @pytest.fixture(scope="module")
 def bank(spark, sf01):
-    from voltaic.session import fresh_dir
-
     path = fresh_dir(spark, "test-forecasters")
     metrics = models.train_forecasters(spark, sf01, path).collect()
     return path, metrics
@@ -59,8 +59,9 @@ def test_predict_with_saved_bank(spark, sf01, bank):
 
 def test_refresh_replaces_bank(spark, sf01, bank):
     path, metrics = bank
+    before = current_version(spark, path)
     out = models.refresh_forecasters(spark, sf01, path).collect()
-    assert len(out) == 24
+    assert len(out) == 24 and current_version(spark, path) != before
     assert all(r.total_weight == r.n_old + 10 * r.n_new for r in out)
 
 
@@ -98,3 +99,23 @@ def test_score_policy_forward_pass(spark, sf01):
         assert np.allclose(r.outputs, x) and r.best_action == int(np.argmax(x))
     whole = models.score_policy(spark, sf01).filter("policy = 'wholesale'").collect()
     assert whole and all(-1 <= v <= 1 for r in whole for v in r.outputs)
+
+
+def test_drift_of_a_saved_bank(spark):
+    """The second half of the games follows another demand, which the forest of the first game cannot know."""
+    rows = [("r", game, t, 0, float(t % 5) + 3.0 * (game == 2), float(t % 5), [1.0], "train" if game == 0 and t < 60 else "test")
+            for game in range(3) for t in range(80)]
+    data = model_input(spark.createDataFrame(
+        rows, "run_id string, game_no long, timeslot long, h int, label double, past_demand double, features array<double>, part string"))
+    bank = fresh_dir(spark, "test-drift")
+    version = next_version(spark, bank)
+    model = forest(5).fit(data.filter("part = 'train'"))
+    for h in range(24):
+        model.write().save(f"{version}/h={h}")
+    with pytest.raises(FileNotFoundError):
+        current_version(spark, bank)
+    spark.range(1).write.parquet(f"{version}/scores")
+    found = {r.game_no: r for r in bank_drift(spark, data, bank).collect()}
+    assert set(found) == {1, 2} and {r.n for r in found.values()} == {80} and found[2].mse > found[1].mse + 5
+    errors = [(r.prediction - r.label) ** 2 for r in model.transform(data.filter("game_no = 0 and part = 'test'")).collect()]
+    assert found[1].holdout_mse == pytest.approx(np.mean(errors))

@@ -213,3 +213,17 @@ def test_bid_matrix_shape(spark, sf01):
     m = plans.bid_matrix(spark, sf01, lo=2, hi=5)
     assert m.columns == ["run_id", "field", "r2", "r3", "r4"]
     assert m.count() == 49 * m.select("run_id").distinct().count()
+
+
+def test_logged_series_of_a_made_up_log(spark):
+    rows = [("a", i, text, float(i), 0.5) for i, text in enumerate(['{"needed_mWh": [1.0, NaN]}', "no json", '{"needed_mWh": [3.0]}', None])]
+    log = spark.createDataFrame(rows, "run_id string, seq long, observation string, reward double, sum_mWh double")
+    log = log.selectExpr("*", "0D balancing_reward", "0D wholesale_reward", "0D tariff_reward", "0D shaped_return")
+
+    def series(**stretch):
+        return {(r.ordinal, r.series): r.value for r in wholesale.logged_series(log, ("needed", "reward"), **stretch).collect()}
+
+    rewards = {(i, "reward"): float(i) for i in range(4)}
+    assert series() == {**rewards, (0, "needed_mWh_0"): 1.0, (0, "needed_mWh_1"): None, (2, "needed_mWh_0"): 3.0}
+    assert series(tail=1) == {(3, "reward"): 3.0}
+    assert series(start=1, stop=3) == {(1, "reward"): 1.0, (2, "reward"): 2.0, (2, "needed_mWh_0"): 3.0}

@@ -53,10 +53,6 @@ def is_blank(c: str | Column) -> Column:
     return col(c).rlike(r"^\s*$")
 
 
-def safe_div(a: str | Column, b: str | Column) -> Column:
-    return F.try_divide(col(a), col(b))
-
-
 def label_map(c: str | Column, labels: dict[int, str] = ACTION_LABELS) -> Column:
     """Maps an integer code to its label; NULL for codes not in the map."""
     m = F.create_map(*[x for k, v in sorted(labels.items()) for x in (F.lit(k), F.lit(v))])
@@ -72,11 +68,6 @@ def split_numbers(c: str | Column, sep: str = ";") -> Column:
     return F.transform(toks, lambda t: parse_double(t))
 
 
-def all_parsed(arr: str | Column) -> Column:
-    """True when no element of the array is NULL."""
-    return F.forall(col(arr), lambda x: x.isNotNull())
-
-
 def file_name(path: str | Column) -> Column:
     return F.substring_index(col(path), "/", -1)
 
@@ -93,13 +84,6 @@ def kind_of_file(path: str | Column) -> Column:
     return F.when(dot > 0, F.substr(name, dot + 1)).otherwise(F.lit(""))
 
 
-def array_mean(arr: str | Column) -> Column:
-    """Mean of the non-null elements; NULL when there are none."""
-    vals = F.filter(col(arr), lambda x: x.isNotNull())
-    total = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x)
-    return F.try_divide(total, F.size(vals))
-
-
 def elem(arr: str | Column, i: int | Column) -> Column:
     """0-based element access that gives NULL when out of range."""
     idx = F.lit(i) if isinstance(i, int) else i

@@ -115,21 +115,32 @@ def log_observations(log: DataFrame) -> DataFrame:
     return d.join(games, [RUN, "seq"])
 
 
-def horizon_features(log: DataFrame) -> DataFrame:
-    """Per wholesale-log observation and horizon: ``features`` (137 values),
-    ``features_full`` (505 values) and ``valid`` (both have those lengths, i.e.
-    no vector of the observation had a wrong length). The bid history is rebuilt
-    from the logged bids (see ``bid_history``); a missing history is 24 zeros."""
-    obs = log_observations(log)
-    hist = bid_history(log)
-    d = obs.select("*", F.explode(F.sequence(F.lit(0), F.lit(HORIZONS - 1))).alias("h"))
-    d = d.join(hist, [RUN, "game_no", "timeslot", "h"], "left")
-    d = d.withColumn("history", F.coalesce("history", F.array_repeat(F.lit(0.0), HORIZONS)))
+def spread_horizons(obs: DataFrame, history: DataFrame) -> DataFrame:
+    """One row per observation and horizon ``h`` with its bid ``history`` (24 zeros where there is none).
+
+    The histories of a slot are gathered first, so each wide observation goes
+    through the join once and is copied per horizon only afterwards."""
+    keys = [RUN, "game_no", "timeslot"]
+    by_slot = history.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("h", "history"))).alias("__past"))
+    d = obs.join(by_slot, keys, "left").withColumn("h", F.explode(F.sequence(F.lit(0), F.lit(HORIZONS - 1))))
+    past = F.coalesce(F.try_element_at("__past", F.col("h")), F.array_repeat(F.lit(0.0), HORIZONS))
+    return d.withColumn("history", past).drop("__past")
+
+
+def horizon_features(log: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per observation and horizon: ``features`` (137 values), ``features_full``
+    (505 values) and ``valid`` (both have those lengths, i.e. no vector of the
+    observation had a wrong length).
+
+    Rows come from the wholesale log (with ``run_id``, ``seq`` and ``game_no``)
+    and from the message stream (with ``game_id``). The log's bid history is
+    rebuilt from its bids (see ``bid_history``); messages have 24 zeros."""
     h = F.col("h")
-    d = d.select(
-        RUN, "seq", "game_no", "timeslot", h.cast("int").alias("h"),
-        horizon_vector(h).alias("features"), horizon_vector(h, full=True).alias("features_full"),
-    )
+    vectors = [horizon_vector(h).alias("features"), horizon_vector(h, full=True).alias("features_full")]
+    logged = spread_horizons(log_observations(log), bid_history(log)).select(
+        RUN, "seq", "game_no", F.lit(None).cast("string").alias("game_id"), "timeslot", "h", *vectors)
+    received = message_horizons(messages).select("game_id", "timeslot", "h", *vectors)
+    d = logged.unionByName(received, allowMissingColumns=True)
     # A vector of the wrong length anywhere in the observation shows in the full form.
     valid = (F.size("features") == 137) & (F.size("features_full") == 505)
     return d.withColumn("valid", F.coalesce(valid, F.lit(False)))
@@ -161,12 +172,16 @@ def message_observations(messages: DataFrame, change_lag: int = 24) -> DataFrame
     )
 
 
-def message_horizon_features(messages: DataFrame) -> DataFrame:
-    """The 137-value horizon vectors of observations assembled from the message
+def message_horizons(messages: DataFrame) -> DataFrame:
+    """One row per horizon of every observation assembled from the message
     stream. Messages carry no bids, so the bid history is 24 zeros."""
     obs = message_observations(messages).withColumn("history", F.array_repeat(F.lit(0.0), HORIZONS))
-    d = obs.select("*", F.explode(F.sequence(F.lit(0), F.lit(HORIZONS - 1))).alias("h"))
-    return d.select("game_id", "timeslot", F.col("h").cast("int").alias("h"), horizon_vector(F.col("h")).alias("features"))
+    return obs.withColumn("h", F.explode(F.sequence(F.lit(0), F.lit(HORIZONS - 1))))
+
+
+def message_horizon_features(messages: DataFrame) -> DataFrame:
+    """The 137-value horizon vectors of the message stream's observations."""
+    return message_horizons(messages).select("game_id", "timeslot", "h", horizon_vector(F.col("h")).alias("features"))
 
 
 def _fixed(name: str, n: int) -> Column:

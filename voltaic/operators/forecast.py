@@ -24,7 +24,7 @@ from voltaic.functions.schemas import OBS_SCALARS, OBS_VECTORS
 from voltaic.operators.features import HORIZONS, forecast_vector, log_observations
 from voltaic.operators.runs import chronological_split
 from voltaic.operators.wholesale import RUN, number_games, parsed_log
-from voltaic.session import fresh_dir
+from voltaic.session import fresh_dir, numbered_folders
 
 GAME = [RUN, "game_no"]
 FIT_THREADS = 8
@@ -43,16 +43,18 @@ def training_rows(log: DataFrame, obs: DataFrame | None = None) -> DataFrame:
     ``obs`` may pass in ``log_observations(log)`` already built."""
     obs = obs if obs is not None else log_observations(log)
     slots = demand_by_slot(obs, log)
-    feats = obs.select(RUN, "seq", forecast_vector().alias("features"))
-    rows = slots.join(feats, [RUN, "seq"]).select(
-        *GAME, "timeslot", "features", F.explode(F.sequence(F.lit(0), F.lit(HORIZONS - 1))).alias("h")
-    )
+    rows = slots.select(*GAME, "timeslot", "seq", F.explode(F.sequence(F.lit(0), F.lit(HORIZONS - 1))).alias("h"))
     y = slots.select(*GAME, F.col("timeslot").alias("__ts"), "y")
     lab = y.withColumnRenamed("__ts", "__lt").withColumnRenamed("y", "label")
     past = y.withColumnRenamed("__ts", "__pt").withColumnRenamed("y", "past_demand")
     rows = rows.withColumns({"__lt": F.col("timeslot") + F.col("h") + 1, "__pt": F.col("timeslot") - 25 - F.col("h")})
     rows = rows.join(lab, [*GAME, "__lt"], "left").join(past, [*GAME, "__pt"], "left")
-    return rows.select(*GAME, "timeslot", F.col("h").cast("int").alias("h"), "label", "past_demand", "features")
+    # Only these narrow rows are joined per horizon; the features join once per slot and are spread last.
+    steps = rows.groupBy(*GAME, "timeslot", "seq").agg(F.collect_list(F.struct("h", "label", "past_demand")).alias("__steps"))
+    feats = obs.select(RUN, "seq", forecast_vector().alias("features"))
+    return steps.join(feats, [RUN, "seq"]).select(*GAME, "timeslot", "features", F.inline("__steps")).select(
+        *GAME, "timeslot", "h", "label", "past_demand", "features"
+    )
 
 
 def training_set(log: DataFrame) -> DataFrame:
@@ -110,11 +112,24 @@ def split_rows(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return stage(spark, with_split(rows.filter(F.col("label").isNotNull())), "forecast-split", by_horizon=True)
 
 
-def train_bank(spark: SparkSession, rows: DataFrame, path: str, num_trees: int = 20) -> DataFrame:
-    """Fits, saves (``<path>/h=<h>``) and reloads one forest per horizon on the
-    train part of the prepared rows; scores the held-out rows (validation and
-    test) with the reloaded models."""
-    data = split_rows(spark, rows)
+def next_version(spark: SparkSession, bank: str) -> str:
+    """Folder for a new version of the bank. It takes the old one's place once its scores are written."""
+    return f"{bank}/version={max(numbered_folders(spark, bank, 'version='), default=-1) + 1}"
+
+
+def current_version(spark: SparkSession, bank: str) -> str:
+    """Folder of the bank's newest complete version."""
+    complete = numbered_folders(spark, bank, "version=", "scores/_SUCCESS")
+    if not complete:
+        raise FileNotFoundError(f"no forecasters at {bank}")
+    return f"{bank}/version={complete[-1]}"
+
+
+def train_bank(spark: SparkSession, data: DataFrame, bank: str, num_trees: int = 20) -> DataFrame:
+    """Fits, saves and reloads one forest per horizon on the train part of the
+    split rows; scores the held-out rows (validation and test) with the reloaded
+    models. The forests become the bank's current version."""
+    path = next_version(spark, bank)
 
     def fit(h: int) -> tuple:
         part = data.filter(F.col("h") == h)
@@ -139,12 +154,16 @@ def train_bank(spark: SparkSession, rows: DataFrame, path: str, num_trees: int =
 
     with ThreadPoolExecutor(FIT_THREADS) as pool:
         rows = list(pool.map(fit, range(HORIZONS)))
-    return spark.createDataFrame(rows, "h int, n_train bigint, n_holdout bigint, mse double, mse_mean double")
+    scores = spark.createDataFrame(rows, "h int, n_train bigint, n_holdout bigint, mse double, mse_mean double")
+    scores.write.parquet(f"{path}/scores")
+    return scores
 
 
-def predict(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Every prepared row (labelled or not) scored by its horizon's saved forest
-    (NULL for a horizon that had no training rows, hence no forest)."""
+def predict(spark: SparkSession, rows: DataFrame, bank: str, *keep: str) -> DataFrame:
+    """Every prepared row (labelled or not) scored by its horizon's forest in the
+    bank's current version (NULL for a horizon that had no training rows, hence
+    no forest); ``keep`` names further columns to return."""
+    path = current_version(spark, bank)
     parts = []
     for h in range(HORIZONS):
         model = load_model(f"{path}/h={h}")
@@ -154,7 +173,26 @@ def predict(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(*GAME, "timeslot", "h", "prediction")
+    return out.select(*GAME, "timeslot", "h", "prediction", *keep)
+
+
+def bank_drift(spark: SparkSession, data: DataFrame, bank: str) -> DataFrame:
+    """Each forest's mean squared error on every later game, compared with its
+    holdout error: a ratio well above 1 says that the bank needs a refresh.
+
+    ``data`` are the split rows that the bank was trained on. A game is later when
+    it follows, in its run, the last game with training rows; the holdout error
+    is that over the held-out rows of games which also have training rows.
+    """
+    trained = data.filter("part = 'train'").groupBy(*GAME).agg(F.lit(True).alias("__trained"))
+    last = trained.groupBy(RUN).agg(F.max("game_no").alias("__last"))
+    held = predict(spark, data.filter("part != 'train'"), bank, "label").join(last, RUN).join(trained, GAME, "left")
+    error = F.avg(F.pow(F.col("prediction") - F.col("label"), 2))
+    usual = held.filter("__trained").groupBy("h").agg(error.alias("holdout_mse"))
+    later = held.filter("game_no > __last").groupBy("h", *GAME).agg(F.count(F.lit(1)).alias("n"), error.alias("mse"))
+    return later.join(usual, "h", "left").select(
+        "h", *GAME, "n", "mse", "holdout_mse", F.try_divide("mse", "holdout_mse").alias("ratio")
+    )
 
 
 def load_model(path: str) -> RandomForestRegressionModel | None:
@@ -167,11 +205,12 @@ def load_model(path: str) -> RandomForestRegressionModel | None:
         raise
 
 
-def refresh_bank(spark: SparkSession, rows: DataFrame, path: str, weight_new: float = 10.0,
+def refresh_bank(spark: SparkSession, rows: DataFrame, bank: str, weight_new: float = 10.0,
                  num_trees: int = 20) -> DataFrame:
     """Refits each horizon's forest from scratch on the train (weight 1) and
-    validation (weight ``weight_new``) parts of the prepared rows, replaces the
-    saved bank and scores the test part."""
+    validation (weight ``weight_new``) parts of the prepared rows and scores the
+    test part. The refitted forests take the place of the bank's old ones."""
+    path = next_version(spark, bank)
     data = split_rows(spark, rows).withColumn(
         "w", F.when(F.col("part") == "validation", F.lit(weight_new)).otherwise(F.lit(1.0))
     )
@@ -191,7 +230,9 @@ def refresh_bank(spark: SparkSession, rows: DataFrame, path: str, weight_new: fl
 
     with ThreadPoolExecutor(FIT_THREADS) as pool:
         rows = list(pool.map(fit, range(HORIZONS)))
-    return spark.createDataFrame(rows, "h int, n_old bigint, n_new bigint, total_weight double, mse double")
+    scores = spark.createDataFrame(rows, "h int, n_old bigint, n_new bigint, total_weight double, mse double")
+    scores.write.parquet(f"{path}/scores")
+    return scores
 
 
 def forecast_errors(spark: SparkSession, log: DataFrame, error_log: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltaic.functions.ordered import halo_window, number_segments, ordinal
+from voltaic.functions.ordered import halo_window, number_segments, ordinal, slice_rows
 from voltaic.functions.schemas import OBS_SCALARS, OBS_VECTORS
 from voltaic.session import stage_table
 from voltaic.sources.wholesale import migrate_observation, with_observation
@@ -175,6 +175,27 @@ def observation_values(log: DataFrame) -> DataFrame:
     return _long_values(d, [RUN, "seq"])
 
 
+def logged_series(log: DataFrame, families: Sequence[str] = ("market_position", "p_customer_prosumption"),
+                  tail: int = 50, start: int | None = None, stop: int | None = None) -> DataFrame:
+    """Column families over a stretch of each run's log, as long rows to chart.
+
+    A family is every observation feature (field, or field_position) and reward
+    measure whose name starts with its prefix. The stretch is the last ``tail``
+    rows, or the half-open range from ``start`` to ``stop`` of ``ordinal``,
+    which numbers all rows of a run from 0.
+    """
+    ranged = start is not None or stop is not None
+    part = slice_rows(log.select(RUN, "seq", "observation", *REWARD_MEASURES), [RUN], "seq", start, stop, None if ranged else tail)
+    part = with_observation(part.withColumnRenamed("ord", "ordinal"))
+    place = F.when(F.col("pos").isNull(), F.col("field")).otherwise(F.concat_ws("_", "field", F.col("pos").cast("string")))
+    observed = _long_values(part.filter("parsed"), [RUN, "ordinal"]).select(RUN, "ordinal", place.alias("series"), "value")
+    measures = F.array(*[F.struct(F.lit(m).alias("series"), F.col(m).alias("value")) for m in REWARD_MEASURES])
+    wanted = F.lit(False)
+    for prefix in families:
+        wanted = wanted | F.startswith(F.col("series"), F.lit(prefix))
+    return observed.unionByName(part.select(RUN, "ordinal", F.inline(measures))).filter(wanted)
+
+
 def feature_stats(values: DataFrame) -> DataFrame:
     """Count, mean and sample std per (field, pos) and pooled per field (pos NULL).
 

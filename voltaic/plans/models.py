@@ -2,7 +2,8 @@
 forecast errors and evaluation, and policy scoring.
 
 Each query takes ``(spark, tables_dir)``. Models and error logs are written
-below the shared folder (``spark.checkpoint.dir``) unless a path is given.
+below the shared folder (``spark.checkpoint.dir``) unless a path is given. The
+bank of forecasters has one place there; training and refreshing replace it.
 """
 
 from __future__ import annotations
@@ -11,37 +12,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.operators import features, forecast, policy, runs
-from voltaic.session import fresh_dir
+from voltaic.session import fresh_dir, shared_dir
 from voltaic.sources.messages import broker_messages
 from voltaic.sources.tables import tariff_action_log
 from voltaic.sources.wholesale import wholesale_log
 
 
+def bank_path(spark: SparkSession) -> str:
+    return f"{shared_dir(spark)}/forecasters"
+
+
 def forecast_training_set(spark: SparkSession, root: str) -> DataFrame:
     return forecast.training_set(wholesale_log(spark, root))
 
 
 def train_forecasters(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     rows = forecast.prepare(spark, wholesale_log(spark, root))
-    return forecast.train_bank(spark, rows, path or fresh_dir(spark, "forecasters"))
+    return forecast.train_bank(spark, forecast.split_rows(spark, rows), path or bank_path(spark))
 
 
 def predict_demand(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Scores every (run, game, row, horizon) with the saved bank at ``path``;
-    without a path the bank is first trained into a fresh folder."""
+    without a path the bank is first trained on these tables."""
     rows = forecast.prepare(spark, wholesale_log(spark, root))
     if path is None:
-        path = fresh_dir(spark, "forecasters")
-        forecast.train_bank(spark, rows, path)
+        path = bank_path(spark)
+        forecast.train_bank(spark, forecast.split_rows(spark, rows), path)
     return forecast.predict(spark, rows, path)
 
 
+def forecast_bank_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Trains the bank and compares its error on each later game with its holdout error."""
+    data = forecast.split_rows(spark, forecast.prepare(spark, wholesale_log(spark, root)))
+    forecast.train_bank(spark, data, bank_path(spark))
+    return forecast.bank_drift(spark, data, bank_path(spark))
+
+
 def refresh_forecasters(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Refits the bank with the newer rows weighted and saves it in place of the
-    bank at ``path``. The refit starts from scratch, so without a path the new
-    bank simply goes to a fresh folder."""
+    bank at ``path``, or of that in the shared folder."""
     rows = forecast.prepare(spark, wholesale_log(spark, root))
-    return forecast.refresh_bank(spark, rows, path or fresh_dir(spark, "forecasters"))
+    return forecast.refresh_bank(spark, rows, path or bank_path(spark))
 
 
 def forecast_errors(spark: SparkSession, root: str, error_log: str | None = None) -> DataFrame:

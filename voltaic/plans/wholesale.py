@@ -19,6 +19,10 @@ from voltaic.sources.wholesale import wholesale_log
 OBS_FIELDS = [f.name for f in WHOLESALE_OBS.fields]
 
 
+def logged_series(spark: SparkSession, root: str, **stretch) -> DataFrame:
+    return wholesale.logged_series(wholesale_log(spark, root), **stretch)
+
+
 def explode_bids(spark: SparkSession, root: str, col: str = "last_action") -> DataFrame:
     return bids.explode_bids(wholesale_log(spark, root), col)
 

@@ -34,6 +34,18 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def numbered_folders(spark: SparkSession, path: str, prefix: str, holding: str = "") -> list[int]:
+    """Numbers n of the folders ``<prefix>n`` below ``path`` that hold ``holding``, in order; none if there is no ``path``."""
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folder = path_of(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    found = [entry.getPath() for entry in files.listStatus(folder) if entry.isDirectory()]
+    found = [p for p in found if p.getName().startswith(prefix) and (not holding or files.exists(path_of(p, holding)))]
+    return sorted(int(p.getName().removeprefix(prefix)) for p in found)
+
+
 def stage_table(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as Parquet to a fresh folder under the shared folder and
     returns it read back.

@@ -15,7 +15,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from voltaic.functions.schemas import TABLES
+from voltaic.session import numbered_folders
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -39,21 +40,11 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _delete(spark: SparkSession, path: str) -> None:
-    """Removes a folder this module wrote in the same micro-batch."""
+    """Removes a folder that this module wrote in the same run."""
     p, fs = _fs(spark, path)
     fs.delete(p, True)
 
 
-def _batch_ids(spark: SparkSession, path: str) -> list[int]:
-    p, fs = _fs(spark, path)
-    ids = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch="):
-            ids.append(int(name.split("=", 1)[1]))
-    return ids
-
-
 def message_stream(spark: SparkSession, table: str, max_files: int | None = None) -> DataFrame:
     """The broker message table at ``table`` (a Parquet file or folder of files) as a stream."""
     reader = spark.readStream.schema(TABLES["broker_messages"])
@@ -102,12 +93,22 @@ class BatchSink:
     ``build`` maps a micro-batch DataFrame to a dict of table name to
     DataFrame. A replayed batch overwrites its own folders, so nothing is
     written twice; ``read`` returns a table across batches with a ``batch``
-    column. The raw micro-batch is kept under ``_staged``.
+    column. The raw micro-batch is kept under ``_staged`` until its tables are written.
+
+    ``running`` names tables that every micro-batch writes anew as a whole,
+    such as totals, with the folder each lives in. Only the version of the
+    latest micro-batch counts; the one before it stays for a replay.
     """
 
-    def __init__(self, root: str, build: Callable[[DataFrame, int], dict[str, DataFrame]]):
+    def __init__(self, root: str, build: Callable[[DataFrame, int], dict[str, DataFrame]],
+                 running: Mapping[str, str] | None = None):
         self.root = root.rstrip("/")
         self.build = build
+        self.running = dict(running or {})
+        self.written: list[int] = []
+
+    def path(self, name: str) -> str:
+        return f"{self.running.get(name, self.root).rstrip('/')}/{name}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # The micro-batch is written once and reread, so the tables built from
@@ -118,11 +119,16 @@ class BatchSink:
         batch.write.mode("overwrite").parquet(staged)
         rows = spark.read.parquet(staged)
         for name, df in self.build(rows, batch_id).items():
-            df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
+            df.write.mode("overwrite").parquet(f"{self.path(name)}/batch={batch_id}")
         _delete(spark, staged)
+        self.written.append(batch_id)
+        if len(self.written) > 2:  # versions of this run that no replay needs any more
+            old = self.written.pop(0)
+            for name in self.running:
+                _delete(spark, f"{self.path(name)}/batch={old}")
 
     def read(self, spark: SparkSession, name: str, schema: T.StructType | str | None = None) -> DataFrame:
-        path = f"{self.root}/{name}"
+        path = self.path(name)
         if not _is_dir(spark, path):
             if schema is None:
                 raise FileNotFoundError(path)
@@ -130,13 +136,11 @@ class BatchSink:
             return empty.withColumn("batch", F.lit(None).cast("int"))
         return spark.read.option("basePath", path).parquet(path)
 
-    def previous(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
-        """Output of the latest batch before ``batch_id`` (for tables that hold
-        running totals), or None if there is none. Only folder names are listed."""
-        path = f"{self.root}/{name}"
-        if not _is_dir(spark, path):
-            return None
-        ids = [b for b in _batch_ids(spark, path) if b < batch_id]
+    def previous(self, spark: SparkSession, name: str, batch_id: int | None = None) -> DataFrame | None:
+        """A running table as the latest batch before ``batch_id`` (or of all)
+        left it, or None if there is none. Only folder names are listed."""
+        path = self.path(name)
+        ids = [b for b in numbered_folders(spark, path, "batch=") if batch_id is None or b < batch_id]
         if not ids:
             return None
         return spark.read.parquet(f"{path}/batch={max(ids)}")

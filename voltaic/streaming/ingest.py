@@ -3,8 +3,9 @@
 All three read the message stream, drop redelivered copies with ``dedupe`` and
 write through a ``BatchSink``. Values that run across micro-batches (log
 sequence numbers, running reward moments) are carried in small running-total
-tables written with each batch: batch ``b`` reads the totals of the latest
-batch before it, so a replay of ``b`` computes the same rows.
+tables in the checkpoint folder: batch ``b`` reads the totals of the latest
+batch before it, so a replay of ``b`` computes the same rows, and a stream that
+resumes with another output folder goes on from the same totals.
 """
 
 from __future__ import annotations
@@ -89,7 +90,7 @@ def tariff_log_sink(spark: SparkSession, table: str, out: str, checkpoint: str,
         )
         return {"log": rows, "counts": counts}
 
-    sink = BatchSink(out, build)
+    sink = BatchSink(out, build, {"counts": checkpoint})
     holder["sink"] = sink
     stream = dedupe(message_stream(spark, table, max_files).filter(F.col("kind").isin("tariff_action", "tariff_reward")),
                     TARIFF_COPY_KEY)
@@ -115,7 +116,7 @@ def stream_normalize_rewards(spark: SparkSession, table: str, out: str, checkpoi
                              max_files: int | None = None) -> BatchSink:
     """Normalizes each accepted tariff reward by the running variance of all
     rewards up to it, in msg_id order. The moments (count, sum, sum of squares)
-    at the end of every micro-batch are stored with its output."""
+    at the end of every micro-batch are stored in the checkpoint folder."""
     holder: dict = {}
 
     def build(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
@@ -129,7 +130,7 @@ def stream_normalize_rewards(spark: SparkSession, table: str, out: str, checkpoi
         rows = rows.withColumn("__k", F.lit(1))
         rows = running_sums(rows, ["__k"], "msg_id", {"__n": F.lit(1), "__s": F.col("reward"),
                                                        "__q": F.col("reward") * F.col("reward")})
-        rows = rows.join(base.withColumn("__k", F.lit(1)), "__k")
+        rows = rows.join(F.broadcast(base.withColumn("__k", F.lit(1))), "__k")  # one row
         n = F.col("__n") + F.coalesce("n0", F.lit(0))
         s = F.col("__s") + F.coalesce("s0", F.lit(0.0))
         q = F.col("__q") + F.coalesce("q0", F.lit(0.0))
@@ -141,13 +142,13 @@ def stream_normalize_rewards(spark: SparkSession, table: str, out: str, checkpoi
         ).filter(F.col("r").isNotNull()).agg(
             F.count(F.lit(1)).alias("n1"), F.coalesce(F.sum("r"), F.lit(0.0)).alias("s1"),
             F.coalesce(F.sum(F.col("r") * F.col("r")), F.lit(0.0)).alias("q1"),
-        ).withColumn("__k", F.lit(1)).join(base.withColumn("__k", F.lit(1)), "__k").select(
+        ).withColumn("__k", F.lit(1)).join(F.broadcast(base.withColumn("__k", F.lit(1))), "__k").select(
             (F.col("n0") + F.col("n1")).alias("n"), (F.col("s0") + F.col("s1")).alias("s"),
             (F.col("q0") + F.col("q1")).alias("q"),
         )
         return {"rewards": rows, "moments": moments}
 
-    sink = BatchSink(out, build)
+    sink = BatchSink(out, build, {"moments": checkpoint})
     holder["sink"] = sink
     stream = dedupe(message_stream(spark, table, max_files).filter(F.col("kind") == "tariff_reward"), TARIFF_COPY_KEY)
     run_available(stream.writeStream.foreachBatch(sink), checkpoint, "stream_normalize_rewards")

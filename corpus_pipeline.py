@@ -1,8 +1,9 @@
 """From raw documents to training tokens.
 
 Each stage takes the documents that the stage before it kept and returns
-documents with the same columns; the last one returns their tokens. ``doc_id``
-identifies a document. Documents without one are never dropped or changed.
+documents with the same columns and a row number; the last one returns their
+tokens. The number identifies a document, so rows without a ``doc_id`` and rows
+that share one are judged and changed each by its own text.
 """
 
 from __future__ import annotations
@@ -19,21 +20,42 @@ from voltaic.llm.source_mix import mix_sources
 from voltaic.session import stage_table
 
 
+#: A number of its own for every document, added by the first stage that runs and handed on to the next ones.
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with their numbers; new numbers are written with the documents, so that every later read finds the same."""
+    return docs if ROW in docs.columns else stage_table(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """The documents with their number as ``doc_id``, for jobs whose results are joined back."""
+    return docs.withColumn("doc_id", F.col(ROW)).drop(ROW)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drops documents that are too short, repeat themselves or read unlike their language."""
-    return docs.join(apply_quality_rules(docs).where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    docs = numbered(docs)
+    poor = apply_quality_rules(by_row(docs)).where(~F.col("kept")).select(F.col("doc_id").alias(ROW))
+    return docs.join(poor, ROW, "left_anti").select(docs.columns)
 
 
 def keep_one_of_alike(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of similar ones."""
-    copies = similar_documents(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group of similar ones: that with the smallest id, or the first of several with that id."""
+    docs = numbered(docs)
+    alike = similar_documents(by_row(docs)).where("n_links > 0").select(F.col("doc_id").alias(ROW), "class_id")
+    alike = stage_table(alike.join(docs.select(ROW, "doc_id"), ROW), "alike-documents")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    copies = alike.join(alike.groupBy("class_id").agg(first[ROW].alias(ROW)), ROW, "left_anti").select(ROW)
+    return docs.join(copies, ROW, "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Puts the kind of personal data in the place of the data itself."""
-    spans = find_personal_data(docs).where(F.size("spans") > 0).select("doc_id", F.col("spans").alias("_spans"))
-    joined = docs.join(spans.dropDuplicates(["doc_id"]), "doc_id", "left")
+    docs = numbered(docs)
+    spans = find_personal_data(by_row(docs)).where(F.size("spans") > 0).select(F.col("doc_id").alias(ROW), F.col("spans").alias("_spans"))
+    joined = docs.join(spans, ROW, "left")
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("_spans")))
     hidden = joined.withColumn("text", text)
     if "n_chars" in docs.columns:
@@ -43,8 +65,9 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Puts the documents in the order of the mixture, so that every stretch of the files has the target weights."""
-    places = mix_sources(docs).select("doc_id", F.struct("turn", "slot").alias("_place")).dropDuplicates(["doc_id"])
-    return docs.join(places, "doc_id", "left").orderBy("_place").select(docs.columns)
+    docs = numbered(docs)
+    places = mix_sources(by_row(docs)).select(F.col("doc_id").alias(ROW), F.struct("turn", "slot").alias("_place"))
+    return docs.join(places, ROW, "left").orderBy("_place").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -42,3 +42,11 @@ def test_labelers_find_what_has_no_fixed_format(documents):
     docs = documents(TEXTS)
     found = docs.join(find_personal_data(docs), "doc_id").where("doc_id = 8")
     assert found.select(redact(F.col("text"), F.col("spans"))).first()[0] == "Call <name>, card <number>"
+
+
+def test_names_without_a_title(documents):
+    docs = documents(["Yesterday Maria Lopez came by.", "Then José García Márquez, not Maria, spoke.", "Ask Mr James Smith", "The Green River rose."])
+    found = docs.join(find_personal_data(docs), "doc_id").orderBy("doc_id")
+    assert [r[0] for r in found.select(redact(F.col("text"), F.col("spans"))).collect()] == [
+        "Yesterday <name> came by.", "Then <name>, not Maria, spoke.", "Ask <name>", "The Green River rose.",
+    ]

@@ -41,7 +41,8 @@ CANDIDATES = {
     "number": r"(?<![0-9+])[0-9](?:[\x20./-]?[0-9]){7,30}+(?![0-9])",
     "account": r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}+\b",
     "key": r"\b[0-9a-f]{32,128}+\b",
-    "name": rf"\b(?:{'|'.join(TITLES)})\.?\x20\p{{Lu}}\p{{L}}{{1,30}}(?:\x20\p{{Lu}}\p{{L}}{{1,30}})?",
+    "name": rf"\b(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\.?(?:\x20\p{{Lu}}\p{{L}}{{1,30}}){{1,2}}"
+    rf"|(?:{'|'.join(map(str.capitalize, FIRST_NAMES))})(?:\x20\p{{Lu}}\p{{L}}{{1,30}}){{1,2}})",
 }
 #: What a text must hold for a format to be looked for at all.
 NEEDS = {"email": "@", "phone": "+"}
@@ -134,9 +135,9 @@ def votes() -> dict[str, Column]:
         .otherwise(1)
     )
     checksum = F.when((kind == "number") & F.length(number).between(12, 19), F.when(passes_luhn(number), 1).otherwise(-1)).otherwise(0)
-    first = F.lower(F.regexp_extract("value", r"\x20(\p{L}+)", 1))
+    named = F.arrays_overlap(F.split(F.lower("value"), r"\x20"), F.array(*map(F.lit, FIRST_NAMES)))
     listed = (
-        F.when(kind == "name", F.when(first.isin(*FIRST_NAMES), 1).otherwise(0))
+        F.when(kind == "name", F.when(named, 1).otherwise(0))
         .when((kind == "number") & (F.length(number) >= 12), F.when(number.rlike("^(?:3[47]|4|5[1-5]|6)"), 1).otherwise(-1))
         .otherwise(0)
     )

@@ -6,7 +6,8 @@ import random
 
 import numpy as np
 
-from voltaic.llm.near_duplicates import in_blocks, similar_documents
+from voltaic.llm import near_duplicates
+from voltaic.llm.near_duplicates import HASHES, candidate_links, in_blocks, similar_documents
 from voltaic.llm.top_k_search import top_k
 
 
@@ -65,3 +66,17 @@ def test_blocks_cover_every_pair_once(spark):
         own = [r for r in rows if r.cell == cell]
         pairs += [(a.member, b.member) for a in own for b in own if a.member < b.member and (a.left is None or a.left != b.left)]
     assert sorted(pairs) == [(a, b) for a in range(40) for b in range(a + 1, 40)]
+
+
+def linked(spark, rows):
+    texts = spark.createDataFrame([(i, np.array(h, np.uint32).tobytes()) for i, h in enumerate(rows)], "doc_id long, hashes binary")
+    return {frozenset((r.a, r.b)) for r in candidate_links(texts, 0.8, 0.99999).collect()}
+
+
+def test_large_groups_keep_similar_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "GROUP_ROWS", 8)
+    rows = [[k if k < 8 else 1000 * i + k for k in range(HASHES)] for i in range(40)]  # all alike in the first eight hashes
+    rows[0] = list(range(HASHES))
+    for differ in (8, 21, 42):  # the first two texts agree on all hashes but three in a row
+        rows[1] = [k if k < 8 or not differ <= k < differ + 3 else 7000 + k for k in range(HASHES)]
+        assert linked(spark, rows) == {frozenset((0, 1))}

@@ -144,39 +144,51 @@ def alike_by_hashes(group: pd.DataFrame, least: float) -> pd.DataFrame:
     return found[found["a"] != found["b"]]
 
 
-def split_by_tokens(rows: DataFrame, functions: list[int]) -> DataFrame:
-    """Sends every row to one group per hash function: the texts of its old group with the same minimum there."""
-    part = [F.struct(F.xxhash64("node", F.lit(i), F.substring("hashes", 4 * i + 1, 4)).alias("node")) for i in functions]
-    return rows.withColumn("_part", F.explode(F.array(*part))).withColumn("node", F.col("_part.node")).drop("_part")
+def split_by_tokens(rows: DataFrame, first: int, choice: int, tokens: int) -> DataFrame:
+    """Sends every row to ``tokens`` groups, each the texts of its old group (then ``parent``) with the same minimum of one hash.
+
+    A group takes its hashes from the ``choice`` ones that begin with ``first``; which they are depends on the group.
+    """
+    places = [(F.pmod(F.pmod("node", F.lit(choice)) + i, F.lit(choice)) + first).cast("int") for i in range(tokens)]
+    parts = [F.xxhash64("node", place, F.substring("hashes", 4 * place + 1, F.lit(4))) for place in places]
+    return rows.select("doc_id", F.col("node").alias("parent"), F.explode(F.array(*parts)).alias("node"))
 
 
-def candidate_links(texts: DataFrame, similarity: float, recall: float, most_levels: int = 4) -> DataFrame:
+def candidate_links(texts: DataFrame, similarity: float, recall: float, most_levels: int = 3) -> DataFrame:
     """Links ``a``, ``b`` that join all texts which are probably similar; ``texts`` has ``doc_id`` and ``hashes``.
 
-    The first level uses as many tokens as the recall asks for. Groups that stay
-    large are split by three further tokens each, at most ``most_levels`` times.
-    A group that keeps more than half of its texts when split is one of near
-    copies, which further splitting would only multiply; it is compared as it is.
+    Groups that stay large are split again, by as many fresh hashes as the first
+    time, so that all levels together part a similar pair with a probability of at
+    most 1 - ``recall``. A group whose parts would take more comparisons than the
+    group itself (near copies) is compared as it is, like those of the last level.
     """
-    runs = min(HASHES // 2, math.ceil(math.log(1 - recall) / math.log(1 - similarity)))
+
+    def tokens(levels: int) -> int:
+        return math.ceil(math.log((1 - recall) / levels) / math.log(1 - similarity))
+
+    levels = max((n for n in range(1, most_levels + 1) if n * tokens(n) <= HASHES), default=0)
+    if not levels:
+        raise ValueError(f"{HASHES} hashes are too few for this similarity and recall")
     least = similarity - 3 * math.sqrt(similarity * (1 - similarity) / HASHES)
-    whole = texts.withColumn("node", F.lit(0).cast("long")).withColumn("_from", F.lit(None).cast("long"))
-    open_ = split_by_tokens(whole, list(range(runs)))
+    choice = HASHES // levels
+    open_ = split_by_tokens(texts.withColumn("node", F.lit(0).cast("long")), 0, choice, tokens(levels))
     ready = []
-    for level in range(most_levels):
+    for level in range(1, levels + 1):
         sizes = open_.groupBy("node").agg(F.count("*").alias("_size"), F.bit_xor(F.xxhash64("doc_id")).alias("_texts")).where("_size > 1")
         sizes = sizes.groupBy("_texts", "_size").agg(F.min("node").alias("node")).drop("_texts")  # groups of the same texts count once
-        sized = stage_table(open_.select("doc_id", "node", "_from").join(sizes, "node"), "token-groups")
-        done = (F.col("_size") <= GROUP_ROWS) | F.coalesce(2 * F.col("_size") > F.col("_from"), F.lit(False))
-        ready.append(sized.where(done).select("doc_id", "node"))
-        large = sized.where(~done).select("doc_id", "node", F.col("_size").alias("_from"))
-        if large.isEmpty():
-            break
-        if level == most_levels - 1:
-            ready.append(large.select("doc_id", "node"))
+        sized = stage_table(open_.select("doc_id", "node").join(sizes, "node"), "token-groups")
+        small = F.col("_size") <= GROUP_ROWS
+        large = sized.where(~small)
+        if level == levels or large.isEmpty():
+            ready.append(sized.select("doc_id", "node"))
             break
-        first = runs + 3 * level
-        open_ = split_by_tokens(large.join(texts, "doc_id"), [k % HASHES for k in range(first, first + 3)])
+        ready.append(sized.where(small).select("doc_id", "node"))
+        parts = stage_table(split_by_tokens(large.join(texts, "doc_id"), level * choice, choice, tokens(levels)), "group-parts")
+        work = parts.groupBy("parent", "node").agg(F.count("*").cast("double").alias("_n")).groupBy("parent").agg(F.sum(F.col("_n") * F.col("_n")).alias("_work"))
+        whole = large.select("node", "_size").distinct().join(work.withColumnRenamed("parent", "node"), "node")
+        whole = stage_table(whole.where(F.col("_work") >= F.col("_size").cast("double") * F.col("_size")).select("node"), "whole-groups")
+        ready.append(large.join(whole, "node", "left_semi").select("doc_id", "node"))
+        open_ = parts.join(whole.withColumnRenamed("node", "parent"), "parent", "left_anti")
     groups = ready[0]
     for more in ready[1:]:
         groups = groups.union(more)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
 
 from voltaic.llm import near_duplicates
-from voltaic.llm.near_duplicates import HASHES, candidate_links, in_blocks, similar_documents
+from voltaic.llm.near_duplicates import HASHES, candidate_links, in_blocks, similar_documents, sure_agreement
 from voltaic.llm.top_k_search import top_k
 
 
@@ -80,3 +81,10 @@ def test_large_groups_keep_similar_pairs(spark, monkeypatch):
     for differ in (8, 21, 42):  # the first two texts agree on all hashes but three in a row
         rows[1] = [k if k < 8 or not differ <= k < differ + 3 else 7000 + k for k in range(HASHES)]
         assert linked(spark, rows) == {frozenset((0, 1))}
+
+
+def test_few_equal_hashes_still_link(spark):
+    rows = [[k if k < equal else 1000 * i + k for k in range(HASHES)] for i, equal in enumerate((HASHES, 38))]
+    assert linked(spark, rows) == {frozenset((0, 1))}
+    below = sum(math.comb(HASHES, k) * 0.8**k * 0.2 ** (HASHES - k) for k in range(38))
+    assert below < 1e-4 and sure_agreement(0.8, 1e-6) * HASHES < 38

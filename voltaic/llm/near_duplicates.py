@@ -144,6 +144,14 @@ def alike_by_hashes(group: pd.DataFrame, least: float) -> pd.DataFrame:
     return found[found["a"] != found["b"]]
 
 
+def sure_agreement(similarity: float, lost: float) -> float:
+    """The share of hashes on which two texts of this similarity agree at least, but for a probability of ``lost``."""
+    least, below = 0, 0.0
+    while (below := below + math.comb(HASHES, least) * similarity**least * (1 - similarity) ** (HASHES - least)) <= lost:
+        least += 1
+    return least / HASHES
+
+
 def split_by_tokens(rows: DataFrame, first: int, choice: int, tokens: int) -> DataFrame:
     """Sends every row to ``tokens`` groups, each the texts of its old group (then ``parent``) with the same minimum of one hash.
 
@@ -158,8 +166,8 @@ def candidate_links(texts: DataFrame, similarity: float, recall: float, most_lev
     """Links ``a``, ``b`` that join all texts which are probably similar; ``texts`` has ``doc_id`` and ``hashes``.
 
     Groups that stay large are split again, by as many fresh hashes as the first
-    time, so that all levels together part a similar pair with a probability of at
-    most 1 - ``recall``. A group whose parts would take more comparisons than the
+    time. All levels together part a similar pair, or its hashes agree too little for
+    a link, with a probability of at most 1 - ``recall``. A group whose parts would take more comparisons than the
     group itself (near copies) is compared as it is, like those of the last level.
     """
 
@@ -169,7 +177,7 @@ def candidate_links(texts: DataFrame, similarity: float, recall: float, most_lev
     levels = max((n for n in range(1, most_levels + 1) if n * tokens(n) <= HASHES), default=0)
     if not levels:
         raise ValueError(f"{HASHES} hashes are too few for this similarity and recall")
-    least = similarity - 3 * math.sqrt(similarity * (1 - similarity) / HASHES)
+    least = sure_agreement(similarity, 1 - recall - levels * (1 - similarity) ** tokens(levels))
     choice = HASHES // levels
     open_ = split_by_tokens(texts.withColumn("node", F.lit(0).cast("long")), 0, choice, tokens(levels))
     ready = []

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from voltaic.llm.perplexity_rules import ORDER, LetterModel, apply_quality_rules, letter_keys, repeated_words, split_words
+from voltaic.llm.perplexity_rules import ORDER, LetterModel, apply_quality_rules, fit_models, letter_keys, repeated_words, split_words
 from voltaic.llm.quality_score import score_quality
 from voltaic.llm.toxicity import fold, learn_lexicon, score_toxicity
 
@@ -72,3 +72,11 @@ def test_rules_reject_odd_texts_and_keep_plain_ones(documents):
     assert not rows[60].kept and rows[61].n_words == 0
     with pytest.raises(StopIteration):
         next(iter(apply_quality_rules(documents([], lang=[])).collect()))
+
+
+def test_small_language_keeps_its_model(documents):
+    letters = np.random.default_rng(6).integers(0x4E00, 0x9FFF, (84, 50_000), dtype=np.uint32)
+    letters[:, ::50] = ord(" ")
+    texts = [row.tobytes().decode("utf-32-le") for row in letters]  # over four million different letter n-grams
+    models = fit_models(documents([*texts, "few words"], lang=["aa"] * 84 + ["zz"]))
+    assert set(models) == {"aa", "zz"} and len(models["aa"].keys[-1]) > 4_000_000 and len(models["zz"].keys[-1]) == 10

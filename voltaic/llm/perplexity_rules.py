@@ -149,12 +149,12 @@ def count_words(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
-def fit_models(docs: DataFrame, most_grams: int = 4_000_000) -> dict[str, LetterModel]:
+def fit_models(docs: DataFrame) -> dict[str, LetterModel]:
     """One model per language, from the words of all documents.
 
-    At most ``most_grams`` letter n-grams, the most frequent ones, go into the
-    models (8 bytes each and 4 for its probability); rarer ones back off to
-    shorter ones like those never seen.
+    Every letter n-gram goes into its model (8 bytes each and 4 for its
+    probability), so each language with any word has one. All models together
+    must fit in the memory of the driver and of each Python worker.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +169,7 @@ def fit_models(docs: DataFrame, most_grams: int = 4_000_000) -> dict[str, Letter
                 yield pa.record_batch(columns, names=["lang", "gram", "n"])
 
     grams = count_words(docs).mapInArrow(cut, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    rows = grams.orderBy(F.desc("n"), "lang", "gram").limit(most_grams).toArrow().to_pandas()
+    rows = grams.toArrow().to_pandas()
     return {
         lang: LetterModel.fit(own["gram"].to_numpy().view(np.uint64), own["n"].to_numpy()) for lang, own in rows.groupby("lang")
     }

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.llm import near_duplicates, page_text, personal_data, piece_codec, quality_score, source_mix
+from voltaic.llm import near_duplicates, page_text, personal_data, piece_codec, quality_score, sharding, source_mix
 from voltaic.llm import perplexity_rules, token_counts, top_k_search, toxicity
 from voltaic.sources.tables import read_table
 
@@ -16,6 +16,7 @@ MODEL = "piece_bpe_32k.model"
 BAR = 0.3
 #: Tokens of a model's usual context.
 TOKEN_LIMIT = 4096
+SHARDS = 24
 
 
 def model_path(folder: str | None = None) -> str:
@@ -100,3 +101,9 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
     """Place of every document in a mixture that lifts small sources."""
     return source_mix.mix_sources(read_table(spark, tables, "documents"))
+
+
+def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Shard of every document and its place there; the key alone decides the shard."""
+    shards = sharding.assign_shards(read_table(spark, tables, "documents"), SHARDS)
+    return shards.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")

@@ -45,3 +45,10 @@ def test_any_text_like_the_library(text):
     assert np.frombuffer(packed, "<u4").tolist() == ids
     assert load_codec(model).decode(packed) == processor.decode(ids)
     assert load_counter(model).of(text) == len(ids) - 2
+
+
+@pytest.mark.parametrize("char", ["\0", "\U0001d400", "\u1200", "ab", "the"])
+def test_very_long_parts(library, char):
+    text = "a" + char * (1_000_000 if char == "ab" else 100_000) + " b"
+    codec = load_codec(read_model(model_path()))
+    assert np.frombuffer(codec.encode(text), "<u4").tolist() == library.encode(text, add_bos=True, add_eos=True)

@@ -4,13 +4,14 @@ Encoding is exact for BPE models without replaying all merges. Walking from left
 to right, the longest piece that starts at a position is tried first. It may
 follow the piece before it only if merging the two pieces' text again gives just
 these two. If it may not, the next shorter piece is tried, and when none is left
-the last piece is taken back. A bit per position marks where no encoding can go
+the last piece is taken back. A mark per position says where no encoding can go
 on, so no position is tried twice.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
 
 import ahocorasick
@@ -35,6 +36,7 @@ class PieceCodec:
         self.fits = PartCache(lambda pair: "".join(pair) not in vocab.ids and vocab.merge("".join(pair)) == [*pair])
         self.known = {p for p in reachable if len(p) == 1}
         self.packed_ids = {p: vocab.ids[p].to_bytes(4, "little") for p in reachable}
+        self.packed_bytes = {byte: i.to_bytes(4, "little") for byte, i in vocab.byte_ids.items()}
         self.packed = TextParts(vocab, self._pack, b"".join)
         shown = [p.replace(SPACE, " ") for p in vocab.pieces]
         for byte, i in vocab.byte_ids.items():
@@ -49,18 +51,18 @@ class PieceCodec:
         for last, (before, piece) in self.matches.iter(part):  # by end, so a longer match comes later
             longest[last - before] = piece
         found: list[str] = []
-        open_ends = (1 << (len(part) + 1)) - 1  # bit n: an encoding may still go through position n
+        closed = bytearray(len(part) + 1)  # 1: no encoding can go on from this position
         fits, shorter = self.fits, self.shorter
         at, piece = 0, longest[0]
         while piece:
             end = at + len(piece)
-            if open_ends >> end & 1 and (not found or fits[found[-1], piece]):
+            if not closed[end] and (not found or fits[found[-1], piece]):
                 found.append(piece)
                 at, piece = end, longest[end]
             elif shorter[piece]:
                 piece = shorter[piece]
             else:
-                open_ends &= ~(1 << at)
+                closed[at] = 1
                 piece = found.pop()  # its end is closed now, so a shorter one is tried
                 at -= len(piece)
         return found
@@ -69,9 +71,11 @@ class PieceCodec:
         """Ids of a part as little-endian 32-bit integers; characters unknown to the model become bytes."""
         if self.known.issuperset(part):
             return b"".join(map(self.packed_ids.__getitem__, self.pieces_of(part)))
-        at = next(i for i, char in enumerate(part) if char not in self.known)
-        ids = np.array([self.vocab.byte_ids[b] for b in part[at].encode()], "<u4").tobytes()
-        return self._pack(part[:at]) + ids + self._pack(part[at + 1 :])
+        ids: list[bytes] = []
+        for known, run in itertools.groupby(part, self.known.__contains__):
+            text = "".join(run)
+            ids += map(self.packed_ids.__getitem__, self.pieces_of(text)) if known else map(self.packed_bytes.__getitem__, text.encode())
+        return b"".join(ids)
 
     def encode(self, text: str) -> bytes:
         """Ids with begin and end id, as little-endian unsigned 32-bit integers."""

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from voltaic.llm.page_text import PageParser, extract_text, main_text
+from voltaic.llm.page_text import PageParser, extract_text, main_text, template_candidates
 from voltaic.llm.source_mix import mix_sources, schedule, whole_turns
 
 
@@ -16,6 +16,29 @@ def test_marked_parts_go():
     assert main_text(PageParser.read(page), ()) == "A & B one two xy three"
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "content-with-sidebar", "no-comments", "search-result", "share-price", "sidebar", "widget main"])
+def test_whatever_holds_the_article_stays(name):
+    page = f"<div class='{name}'><article><p>Kept text<div class='comment-list'>no</div></article><div id=cookie-notice>no</div></div>"
+    assert main_text(PageParser.read(page), ()) == "Kept text"
+
+
+def test_teasers_do_not_replace_an_unmarked_story():
+    page = "<div><p>A whole story</p></div><div class=related><article>Teaser</article></div>"
+    assert main_text(PageParser.read(page), ()) == "A whole story"
+
+
+def test_deep_pages_take_linear_time():
+    page = PageParser.read("<div>x</b>" * 100_000)
+    assert len(template_candidates(page)) == 100_000 and main_text(page, {1}).count("x") == 100_000
+
+
+def test_menu_of_one_section_goes_on_a_large_site(spark):
+    menu = "<ul><li>Line one<li>Line two</ul>"
+    rows = [(i, f"http://a.example/{i}", f"<body>{menu if i % 20 == 0 else ''}<div>Story {i}</div>") for i in range(400)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_text(pages).collect()} == {i: f"Story {i}" for i in range(400)}
+
+
 def test_template_of_a_site_goes(spark):
     box = "<div><p>Read our daily letter</p></div>"
     rows = [(i, f"http://a.example/{i}", f"<body>{box}<div><p>Story number {i}</p></div>") for i in range(8)]

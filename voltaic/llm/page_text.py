@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Collection, Iterator
 from html.parser import HTMLParser
 
@@ -42,18 +43,37 @@ MARKS = frozenset(
 MAIN = frozenset(("article", "main"))
 #: Start tags that end an open paragraph of the same kind.
 ENDS_OPEN = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
-TOKEN = re.compile(r"[a-z]+")
+#: Marks that also count as the first word of a longer name, such as cookie-notice or comment-list.
+LEADING = MARKS - frozenset("complementary notice notices notification related replies reply respond search share sharing signup social".split())
+#: Words before a mark that turn it into a remark on the layout, such as has-sidebar.
+REMARKS = frozenset("has hide is no non not with without".split())
+WORD = re.compile(r"[a-z0-9]+")
+
+
+def is_marked(names: str) -> bool:
+    """Whether one of an element's names says that it surrounds an article: by its last word or a clear first one."""
+    for name in names.split():
+        words = WORD.findall(name)
+        if words and (words[-1] in MARKS or words[0] in LEADING) and REMARKS.isdisjoint(words):
+            return True
+    return False
 
 
 class Element:
-    """An open or closed element: its place in the tree and what its text adds up to."""
+    """An open or closed element: its place in the tree and what its text adds up to.
+
+    ``boxed`` says that it is dropped whatever holds its article: names of
+    elements around an article do not count for it.
+    """
 
-    __slots__ = ("tag", "up", "dropped", "main", "digest", "key")
+    __slots__ = ("tag", "up", "dropped", "boxed", "main", "digest", "key", "held", "template")
 
-    def __init__(self, tag: str, up: Element | None, dropped: bool) -> None:
+    def __init__(self, tag: str, up: Element | None, dropped: bool, marked: bool) -> None:
         self.tag, self.up, self.key = tag, up, 0
-        self.dropped = dropped or up is not None and up.dropped
+        self.dropped = dropped or marked or up is not None and up.dropped
+        self.boxed = dropped or up is not None and (up.boxed or marked and up.main)
         self.main = tag in MAIN or up is not None and up.main
+        self.held = self.template = False
         self.digest = hashlib.blake2b(tag.encode(), digest_size=8)
 
 
@@ -66,8 +86,9 @@ class PageParser(HTMLParser):
     def __init__(self, keyed: bool = True) -> None:
         super().__init__(convert_charrefs=True)
         self.keyed = keyed
-        self.root = self.at = Element("", None, False)
-        self.closed: list[Element] = []
+        self.root = self.at = Element("", None, False, False)
+        self.elements: list[Element] = []  # outer ones before those inside them
+        self.open = Counter[str]()
         self.blocks: list[tuple[Element, str]] = []
         self.line: list[str] = []
 
@@ -87,13 +108,15 @@ class PageParser(HTMLParser):
             self.close_open(tag)
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
         hidden = any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
-        marked = tag not in ("html", "body", *MAIN) and not MARKS.isdisjoint(TOKEN.findall(named))
+        marked = tag not in ("html", "body", *MAIN) and is_marked(named)
         header = tag == "header" and not self.at.main
         if tag in INLINE and not (marked or hidden):
             return  # plain inline elements change neither blocks nor what is kept
         if tag in INLINE:
             self.end_block()
-        self.at = Element(tag, self.at, tag in DROPPED or marked or hidden or header)
+        self.at = Element(tag, self.at, tag in DROPPED or hidden or header, marked)
+        self.elements.append(self.at)
+        self.open[tag] += 1
         self.at.digest.update(named.encode("utf-8", "replace"))
 
     def close_open(self, tag: str) -> None:
@@ -106,20 +129,20 @@ class PageParser(HTMLParser):
     def close_element(self) -> None:
         element = self.at
         self.at = element.up
+        self.open[element.tag] -= 1
         if not self.keyed:
             return
         element.key = int.from_bytes(element.digest.digest(), "little", signed=True)
-        self.closed.append(element)
         self.at.digest.update(element.digest.digest())
 
     def handle_endtag(self, tag: str) -> None:
-        element = self.at
-        while element is not None and element.tag != tag:
-            element = element.up
-        if element is None or element is self.root:
+        if not self.open[tag]:
             if tag not in INLINE:
                 self.end_block()
             return
+        element = self.at
+        while element.tag != tag:
+            element = element.up
         self.end_block()
         while self.at is not element:
             self.close_element()
@@ -141,35 +164,38 @@ class PageParser(HTMLParser):
         return parser
 
 
-def template_candidates(page: PageParser) -> list[int]:
-    """Keys of the subtrees that a template could have brought in."""
-    held = {id(e) for element, _ in page.blocks for e in _up(element)}
-    return list({
-        e.key for e in page.closed
-        if id(e) in held and not e.dropped and e.tag not in ("html", "body", *MAIN) and not (e.main and e.tag in PROSE)
-    })
+def shareable(element: Element) -> bool:
+    """Whether a template could have brought the element in."""
+    return element.tag not in ("html", "body", *MAIN) and not (element.main and element.tag in PROSE)
 
 
-def _up(element: Element | None) -> Iterator[Element]:
-    while element is not None:
-        yield element
-        element = element.up
+def template_candidates(page: PageParser) -> list[int]:
+    """Keys of the subtrees with text that a template could have brought in."""
+    for element, _ in page.blocks:
+        while element is not None and not element.held:
+            element.held, element = True, element.up
+    return list({e.key for e in page.elements if e.held and not e.dropped and shareable(e)})
 
 
 def main_text(page: PageParser, template: Collection[int]) -> str:
-    """The page's blocks outside templates and marked elements; only those of its article, if it marks one."""
+    """The page's blocks outside templates and marked elements; only those of its article, if it marks one.
+
+    Where all articles lie in marked elements, they count as the main text if
+    they are longer than the rest.
+    """
     kept = [(e, text) for e, text in page.blocks if not e.dropped]
     if any(e.main for e, _ in kept):
         kept = [(e, text) for e, text in kept if e.main]
+    else:
+        inside = [(e, text) for e, text in page.blocks if e.main and not e.boxed]
+        kept = max(kept, inside, key=lambda blocks: sum(len(text) for _, text in blocks))
     if template:
-        kept = [
-            (e, text) for e, text in kept
-            if not any(x.key in template and x.tag not in MAIN and not (x.main and x.tag in PROSE) for x in _up(e))
-        ]
-    return " ".join(text for _, text in kept)
+        for e in page.elements:
+            e.template = e.up.template or e.key in template and shareable(e)
+    return " ".join(text for e, text in kept if not e.template)
 
 
-def site_templates(pages: DataFrame, least_pages: int, least_share: float) -> DataFrame:
+def site_templates(pages: DataFrame, least_pages: int) -> DataFrame:
     """``host`` and ``template``, the keys of the subtrees that many of its different pages share."""
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +204,7 @@ def site_templates(pages: DataFrame, least_pages: int, least_share: float) -> Da
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
                 page = PageParser.read(html.as_py() or "")
                 content = int.from_bytes(hashlib.blake2b(main_text(page, ()).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
-                found = [0, *template_candidates(page)]  # 0 counts the host's pages
+                found = template_candidates(page)
                 hosts += [host] * len(found)
                 keys += found
                 contents += [content] * len(found)
@@ -186,17 +212,16 @@ def site_templates(pages: DataFrame, least_pages: int, least_share: float) -> Da
 
     found = pages.select("host", "html").mapInArrow(candidates, "host string, key long, content long")
     counted = found.distinct().groupBy("host", "key").count()
-    sizes = counted.where("key = 0").select("host", F.col("count").alias("all"))
-    shared = counted.where((F.col("key") != 0) & (F.col("count") >= least_pages)).join(sizes, "host")
-    return shared.where(F.col("count") >= least_share * F.col("all")).groupBy("host").agg(F.collect_list("key").alias("template"))
+    return counted.where(F.col("count") >= least_pages).groupBy("host").agg(F.collect_list("key").alias("template"))
 
 
-def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.2) -> DataFrame:
+def extract_text(pages: DataFrame, least_pages: int = 5) -> DataFrame:
     """Extracts the main text of every page.
 
     A subtree belongs to a host's template when at least ``least_pages`` pages
-    of different content have it and these are ``least_share`` of the host's
-    pages. Copies of one page thus never make a template. Character references
+    of different content have it, however many pages the host has. Copies of one
+    page thus never make a template. An element's class, id or role can mark it as
+    a surrounding, but never hides the article that it holds. Character references
     are decoded, white space inside a block becomes one space, and blocks are
     joined by one space in page order.
 
@@ -206,7 +231,7 @@ def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    templates = stage_table(site_templates(pages, least_pages, least_share), "site-templates")
+    templates = stage_table(site_templates(pages, least_pages), "site-templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

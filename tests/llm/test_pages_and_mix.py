@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from voltaic.llm.page_text import PageParser, extract_text, main_text, template_candidates
-from voltaic.llm.source_mix import mix_sources, schedule, whole_turns
+from voltaic.llm.source_mix import mix_sources, place_pieces, schedule
 
 
 def test_marked_parts_go():
@@ -51,19 +51,35 @@ def test_template_of_a_site_goes(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("weights", [{"a": 1}, {"a": 5, "b": 3, "c": 1}, {"a": 1, "b": 1, "c": 1}, {"a": 997, "b": 1, "c": 2}])
-def test_schedule_stays_within_one_block(weights):
-    turns = whole_turns(weights, 100)
+@pytest.mark.parametrize("turns", [{"a": 1}, {"a": 5, "b": 3, "c": 1}, {"a": 1, "b": 1, "c": 1}, {"a": 997, "b": 1, "c": 2}])
+def test_schedule_stays_within_one_piece(turns):
     seen = Counter()
     for turn, source in enumerate(schedule(turns), 1):
         seen[source] += 1
-        assert all(abs(seen[s] - turn * n / 100) < 1 for s, n in turns.items())
+        assert all(abs(seen[s] - turn * n / sum(turns.values())) < 1 for s, n in turns.items())
     assert dict(seen) == turns
 
 
+@pytest.mark.parametrize("weights", [
+    {"hot": 0.41, **{f"s{i}": 0.59 / 20 for i in range(20)}}, {f"s{i}": 1 + i % 7 * 0.3 for i in range(2000)}, {"a": 2**0.5, "b": 3**0.5, "c": 1e-3},
+])
+def test_mixture_never_strays_from_its_targets(spark, weights):
+    total = sum(weights.values())
+    stretch = max(40, round(total / min(weights.values())) + 1)
+    pieces = {s: int(100 * stretch * w / total) + 2 for s, w in weights.items()}
+    turns = place_pieces(spark, pieces, weights, stretch).toPandas().sort_values("turn")
+    turns = turns[turns["turn"] < 100 * stretch]
+    assert list(turns["turn"]) == list(range(100 * stretch))
+    share = turns["source"].map(weights) / total
+    after = turns["piece"] + 1 - share * (turns["turn"] + 1)  # a source strays most just after a piece and just before the next
+    before = turns["piece"] - share * turns["turn"]
+    assert after.abs().max() < 2 and before.abs().max() < 2  # pieces, so less than one block
+
+
 def test_mixture_keeps_all_and_follows_weights(documents):
     sources = ["a"] * 300 + ["b"] * 100 + [None] * 5
-    rows = mix_sources(documents(["t"] * 405, source=sources), {"a": 1, "b": 1}, block_rows=2, cycle=30, slice_rows=50).orderBy("turn", "slot").collect()
+    rows = mix_sources(documents(["t"] * 405, source=sources), {"a": 1, "b": 1, "none": 9}, block_rows=2, turns=30, slice_rows=50)
+    rows = rows.orderBy("turn", "slot").collect()
     assert sorted(r.doc_id for r in rows) == list(range(405))
     first = Counter(r.source for r in rows[:15])
     assert abs(first["a"] - first["b"]) <= 4

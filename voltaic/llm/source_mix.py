@@ -1,45 +1,48 @@
 """Mixing document sources so that every stretch of the result has the target weights.
 
-Each source's documents form blocks. A source with weight w should have placed
-w * t blocks after t turns, so its n-th block may not start before turn
+Each turn places one piece of a source. A source with weight w should have
+placed w * t pieces after t turns, so its n-th piece may not start before turn
 floor((n - 1) / w) and must be placed by turn ceil(n / w). Taking the released
-block with the earliest deadline at every turn keeps each source less than one
-block away from its share. Weights are whole numbers of turns per cycle, so one
-cycle's schedule serves for all data.
+piece with the earliest deadline at every turn keeps each source less than one
+piece away from its share.
+
+Turns are cut into stretches that are scheduled apart, as rows of a Spark table.
+How many pieces a source has before a stretch follows from its exact weight and
+the stretch's number, so nothing adds up from stretch to stretch. Rounding to
+whole pieces there costs less than one piece more. A piece is half a block, so
+each source stays less than one block away from its share.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Hashable, Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-OTHERS = "\0others"
+#: Weights are whole numbers of this unit, relative to all of them.
+UNIT = 2.0**-60
 
 
-def whole_turns(weights: Mapping[str, float], cycle: int) -> dict[str, int]:
-    """Turns per cycle of each source, at least one, in proportion to the weights and ``cycle`` in all."""
-    if len(weights) > cycle or not weights or min(weights.values()) <= 0:
-        raise ValueError("weights must be positive and no more than the turns of a cycle")
-    spare = cycle - len(weights)
-    exact = {s: w / sum(weights.values()) * cycle for s, w in weights.items()}
-    above = {s: max(0.0, e - 1) for s, e in exact.items()}
-    scale = spare / (sum(above.values()) or 1)
-    turns = {s: 1 + int(a * scale) for s, a in above.items()}
-    rest = sorted(weights, key=lambda s: (above[s] * scale % 1, s), reverse=True)
-    for k in range(cycle - sum(turns.values())):
-        turns[rest[k % len(rest)]] += 1
-    return turns
+def pieces_before(weights: Sequence[int], turn: int) -> list[int]:
+    """Each source's pieces before a turn: its exact share without the fraction, one more for the largest fractions."""
+    total = sum(weights)
+    whole, fractions = zip(*(divmod(w * turn, total) for w in weights))
+    found = list(whole)
+    for i in sorted(range(len(weights)), key=lambda i: (-fractions[i], i))[: turn - sum(whole)]:
+        found[i] += 1
+    return found
 
 
-def schedule(turns: Mapping[str, int]) -> list[str]:
-    """The source of each turn of one cycle: released blocks, earliest deadline first."""
+def schedule(turns: Mapping[Hashable, int]) -> list[Hashable]:
+    """The source of each turn of a stretch with so many pieces of each: released ones, earliest deadline first."""
     cycle = sum(turns.values())
     waiting = [(0, -(-cycle // n), s, 1) for s, n in sorted(turns.items())]  # release, deadline, source, block
     heapq.heapify(waiting)
-    ready: list[tuple[int, int, str, int]] = []
+    ready: list[tuple] = []
     order = []
     for turn in range(cycle):
         while waiting and waiting[0][0] <= turn:
@@ -71,15 +74,36 @@ def numbered(rows: DataFrame, group: str, order: list[Column], name: str, slices
     )
 
 
-def natural_weights(docs: DataFrame, power: float, most_sources: int) -> dict[str, float]:
-    """Each source's share of rows to the given power; sources beyond the largest ``most_sources`` share one weight."""
-    sizes = docs.groupBy(F.coalesce("source", F.lit("")).alias("source")).count()
-    largest = sizes.orderBy(F.desc("count"), "source").limit(most_sources).collect()
-    total = docs.count()
-    weights = {r.source: (r["count"] / total) ** power for r in largest}
-    if rest := total - sum(r["count"] for r in largest):
-        weights[OTHERS] = (rest / total) ** power
-    return weights
+def place_pieces(spark: SparkSession, pieces: Mapping[str, int], weights: Mapping[str, float], turns: int) -> DataFrame:
+    """The ``turn`` of every piece: ``source``, ``piece`` (number within the source, from 0) and ``turn``.
+
+    ``pieces`` has the number of pieces of each source. Every source gets a piece in
+    each stretch, so a stretch has at least as many turns as the smallest weight
+    goes into all of them.
+    """
+    total = sum(weights.values())
+    names = sorted(weights)
+    exact = [max(1, round(weights[s] / total / UNIT)) for s in names]
+    sizes = [pieces[s] for s in names]
+    needed = max(-(-n * sum(exact) // w) + 1 for n, w in zip(sizes, exact))  # turns until the last source ends
+    turns = min(max(turns, -(-sum(exact) // min(exact))), needed)
+
+    def stretch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for number in (int(i) for batch in batches for i in batch["id"]):
+            start, end = (pieces_before(exact, turns * k) for k in (number, number + 1))
+            order = schedule({i: b - a for i, (a, b) in enumerate(zip(start, end)) if b > a})
+            source = np.array(order)
+            turn = np.argsort(source, kind="stable")  # by source, each in the order of its turns
+            source = source[turn]
+            piece = np.arange(len(source)) - np.searchsorted(source, source) + np.array(start)[source]
+            there = piece < np.array(sizes)[source]
+            yield pd.DataFrame({
+                "source": np.array(names, object)[source[there]], "piece": piece[there], "turn": turn[there] + number * turns,
+            })
+
+    stretches = -(-needed // turns)
+    numbers = spark.range(0, stretches, 1, min(stretches, 10_000))
+    return numbers.mapInPandas(stretch, "source string, piece long, turn long")
 
 
 def mix_sources(
@@ -87,44 +111,45 @@ def mix_sources(
     weights: Mapping[str, float] | None = None,
     power: float = 0.7,
     block_rows: int = 8,
-    cycle: int = 4096,
-    most_sources: int = 1000,
+    turns: int = 4096,
     slice_rows: int = 50_000,
 ) -> DataFrame:
     """Places every document in a mixture that follows the sources' target weights.
 
-    ``weights`` maps sources to target weights; sources it does not name share
-    the mean of the others. Without it, a source's weight is its share of rows
+    ``weights`` maps sources to target weights; sources it does not name get the
+    mean of the others each. Without it, a source's weight is its share of rows
     to the given ``power``, which lifts small sources. Null counts as the source
     "". All rows are kept: when a source runs out, its turns go to the others.
-    Up to there, every source is less than one block (``block_rows`` documents)
-    away from its share. Documents of a source are in the order of a hash of
-    their id, so a source's stretches are alike.
+    Up to there, every source is less than one block (``block_rows`` documents,
+    an even number) away from its share. Documents of a source are in the order
+    of a hash of their id, so a source's stretches are alike.
+
+    There is one weight for each source, so their names must fit in memory. A
+    stretch of at least ``turns`` turns is scheduled by one task; a source with a
+    weight of one in a million makes that a million turns.
 
     Returns ``doc_id``, ``source``, ``block`` (number within the source, from 0)
-    and ``turn`` (place of that block in the mixture; ``turn`` and ``slot``, the
-    place in the block, order the documents). An empty table gives no rows.
+    and ``turn`` (``turn`` and ``slot``, the place in the turn, order the
+    documents). An empty table gives no rows.
     """
+    if block_rows < 2 or block_rows % 2:
+        raise ValueError("a block has two halves")
+    if weights and min(weights.values()) <= 0:
+        raise ValueError("weights must be positive")
     rows = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"))
-    weights = dict(weights or natural_weights(rows, power, most_sources))
-    if not weights:
+    sizes = {r.source: r["count"] for r in rows.groupBy("source").count().collect()}  # one row for each source
+    if not sizes:
         return rows.selectExpr("doc_id", "source", "0L block", "0L turn", "0 slot").limit(0)
-    weights.setdefault(OTHERS, sum(weights.values()) / len(weights))
-    turns = whole_turns(weights, max(cycle, 2 * len(weights)))
-    seen: dict[str, int] = dict.fromkeys(turns, 0)
-    places = []
-    for turn, source in enumerate(schedule(turns)):
-        places.append((source, seen[source], turn))
-        seen[source] += 1
-    spark = docs.sparkSession
-    table = F.broadcast(spark.createDataFrame(places, "lane string, nth int, place int"))  # one row per turn of a cycle
-    sizes = F.broadcast(spark.createDataFrame(list(turns.items()), "lane string, turns int"))
-    slices = max(1, rows.count() // slice_rows)
-    lane = rows.join(sizes.select(F.col("lane").alias("source"), F.lit(True).alias("_named")), "source", "left")
-    lane = lane.withColumn("lane", F.when(F.col("_named"), F.col("source")).otherwise(OTHERS)).drop("_named")
-    lane = lane.withColumn("_hash", F.xxhash64("doc_id"))
-    placed = numbered(lane, "lane", [F.col("_hash"), F.col("doc_id")], "_row", slices)
-    placed = placed.withColumn("block", F.floor(F.col("_row") / block_rows)).join(sizes, "lane")
-    placed = placed.withColumn("nth", (F.col("block") % F.col("turns")).cast("int")).join(table, ["lane", "nth"])
-    turn = F.floor(F.col("block") / F.col("turns")) * sum(turns.values()) + F.col("place")
-    return placed.select("doc_id", "source", "block", turn.alias("turn"), (F.col("_row") % block_rows).cast("int").alias("slot"))
+    if weights:
+        mean = sum(weights.values()) / len(weights)
+        weights = {s: weights.get(s, mean) for s in sizes}  # sources without documents take no turns
+    else:
+        weights = {s: (n / sum(sizes.values())) ** power for s, n in sizes.items()}
+    half = block_rows // 2
+    placed = numbered(rows, "source", [F.xxhash64("doc_id"), F.col("doc_id")], "_row", max(1, sum(sizes.values()) // slice_rows))
+    placed = placed.withColumn("piece", F.floor(F.col("_row") / half))
+    pieces = {s: -(-n // half) for s, n in sizes.items()}
+    placed = placed.join(place_pieces(docs.sparkSession, pieces, weights, turns), ["source", "piece"])
+    return placed.select(
+        "doc_id", "source", F.floor(F.col("_row") / block_rows).alias("block"), "turn", (F.col("_row") % half).cast("int").alias("slot")
+    )

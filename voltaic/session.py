@@ -54,9 +54,11 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     window helpers join their own per-block tables back): the branches then
     read the small written table instead of each re-scanning and re-parsing
     the source. It also cuts the lineage, so a lost executor costs a re-read,
-    not a recomputation.
+    not a recomputation. The folder is deleted when the application ends.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)

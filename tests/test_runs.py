@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from oracle import assert_same, duck
 from pyspark.sql import functions as F
 
 from voltaic.functions import ordered
+from voltaic.functions.schemas import TARIFF_OBS_FIELDS
 from voltaic.operators import runs, transitions
 from voltaic.plans import runs as plans
 
@@ -164,3 +166,62 @@ def test_plans_read_their_input_a_few_times(spark, tiny, name, most):
     """Helpers that read their input twice must not be stacked until plans multiply."""
     plan = getattr(plans, name)(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.count("Relation [") <= most
+
+
+def test_rolling_mean_forgets_a_large_value(spark):
+    values = [1e17, *[0.1 * i for i in range(1, 40)]]
+    d = spark.createDataFrame([("r", i, v) for i, v in enumerate(values)], "run_id string, ord long, x double")
+    got = {r.ord: r.m for r in runs.rolling_mean(d, ["run_id"], "ord", {"x": "m"}, 4).collect()}
+    assert [got[i] for i in range(3)] == [None] * 3
+    assert all(got[i] == pytest.approx(sum(values[i - 3 : i + 1]) / 4, rel=1e-14) for i in range(3, 40))
+
+
+def test_from_game_and_run_totals(spark, sf01):
+    """Both against plain Python over the logs."""
+    seg = plans._rewards_seg(spark, sf01).select("run_id", "seq", "game_no", "reward", "episode_id").toPandas().sort_values(["run_id", "seq"])
+    run = seg["run_id"].iloc[0]
+    own = seg[seg["run_id"] == run]
+    own = own[own["seq"] >= own[own["game_no"] == 1]["seq"].min()]
+    got = [tuple(r) for r in plans.from_game(spark, sf01, run, 1).orderBy("seq").collect()]
+    assert got == [(run, r.seq, k, r.game_no - 1, r.reward) for k, r in enumerate(own.itertuples())] and got
+    assert plans.from_game(spark, sf01, run, 99).count() == 0
+    actions = plans._actions_seg(spark, sf01).select("run_id", "episode_id").toPandas()
+    for r in plans.run_totals(spark, sf01).collect():
+        decisions, rewards = (t[t["run_id"] == r.run_id] for t in (actions, seg))
+        first = rewards["episode_id"].min()
+        assert r.n_episodes == rewards["episode_id"].nunique() and r.n_decisions == len(decisions)
+        decided = (decisions["episode_id"] == first).sum()
+        assert r.rewards_per_decision == (pytest.approx((rewards["episode_id"] == first).sum() / decided) if decided else None)
+
+
+def test_running_standardize_by_hand(spark, sf01):
+    rows = [r for r in plans.tariff_features(spark, sf01).collect() if r.features is not None]
+    got = {(r.run_id, r.seq): r for r in plans.running_standardize(spark, sf01).collect()}
+    assert got.keys() == {(r.run_id, r.seq) for r in rows}
+    for run in {r.run_id for r in rows}:
+        own = sorted((r.seq, r.features) for r in rows if r.run_id == run)
+        for k in (0, 1, len(own) // 2, len(own) - 1):
+            seen = np.array([f for _, f in own[: k + 1]])
+            deviation = seen.std(axis=0, ddof=1) if k else np.zeros(11)
+            z = np.divide(seen[-1] - seen.mean(axis=0), deviation, out=np.zeros(11), where=deviation > 1e-12)
+            assert np.allclose(got[run, own[k][0]][-1], z, atol=1e-6)
+
+
+BOUNDS = [
+    ("timeslot", 360, 4000), ("wholesalePrice", 0, 1000), ("ownWholesalePrice", 0, 1000), ("consumptionShare", 0, 1),
+    ("productionShare", 0, 1), ("customerCount", 0, 1_000_000), ("marketPosition", 0, 3),
+]
+
+
+def test_tariff_log_ingest_by_hand(spark, sf01, tmp_path):
+    got = {(r.log, r.run_id, r.seq): (r.valid, r.reasons) for r in plans.tariff_log_ingest(spark, sf01, str(tmp_path / "out")).collect()}
+    for kind, log in (("action", plans.tariff_action_log(spark, sf01)), ("reward", plans.tariff_reward_log(spark, sf01))):
+        for r in log.collect():
+            broken = any(r[name] is None or r[name] != r[name] for name, _ in TARIFF_OBS_FIELDS)
+            choice = r.action if kind == "action" else r.last_action
+            broken |= choice is not None and not 0 <= choice <= 4
+            for name, low, high in BOUNDS:
+                broken |= r[name] is not None and not low <= r[name] <= high
+            valid, reasons = got[kind, r.run_id, r.seq]
+            assert valid == (not reasons) == (not broken)
+    assert {p.name for p in (tmp_path / "out" / "reward").glob("valid=*")} == {"valid=true", "valid=false"}

@@ -107,13 +107,14 @@ def test_rank_correlations_brute_force(spark, sf01):
     assert ranks == list(range(1, len(out) + 1))
 
 
-def test_exact_quantiles_match_numpy_with_small_partitions(spark):
+@pytest.mark.parametrize("accuracy", [100, 10_000])
+def test_exact_quantiles_match_numpy(spark, accuracy):
     rng = np.random.default_rng(7)
     # Made-up values: one large group and a few small ones, ties included.
-    rows = [("a", float(v)) for v in rng.integers(0, 50, 3000)] + [("b", 1.0), ("c", 2.0), ("c", 5.0)]
+    rows = [("a", float(v)) for v in rng.integers(0, 50, 3000)] + [("d", v) for v in rng.normal(size=2500).tolist()] + [("b", 1.0), ("c", 2.0), ("c", 5.0)]
     df = spark.createDataFrame(rows, "k string, v double").repartition(7)
-    got = {r.k: r for r in ordered.exact_quantiles(df, ["k"], "v", {"q1": 0.25, "med": 0.5, "q3": 0.75}).collect()}
-    for k in ("a", "b", "c"):
+    got = {r.k: r for r in ordered.exact_quantiles(df, ["k"], "v", {"q1": 0.25, "med": 0.5, "q3": 0.75}, accuracy).collect()}
+    for k in ("a", "b", "c", "d"):
         vals = np.array([v for kk, v in rows if kk == k])
         assert got[k].n == len(vals)
         for name, p in (("q1", 0.25), ("med", 0.5), ("q3", 0.75)):

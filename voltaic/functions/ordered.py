@@ -202,65 +202,44 @@ def number_segments(
     return d.drop(_B, "__prev", "__in", "__edge", "__off")
 
 
-def group_ranks(df: DataFrame, keys: Sequence[str], value: str, out: str = "rank") -> DataFrame:
-    """Adds the 0-based rank of ``value`` within each ``keys`` group and the
-    group size ``n``; rows with a NULL value are dropped.
-
-    Rows are range-partitioned on (keys, value), so a group larger than one task
-    is spread over several consecutive partitions. Each partition counts its
-    rows per group; a running sum over those counts (one row per partition and
-    group) gives every partition its offset. No group is ever gathered whole.
-    """
-    keys = list(keys)
-    s = (
-        df.select(*keys, value)
-        .filter(F.col(value).isNotNull())
-        .repartitionByRange(*keys, value)
-        .sortWithinPartitions(*keys, value)
-        .withColumn("__pid", F.spark_partition_id())
-        .withColumn("__mid", F.monotonically_increasing_id())
-    )
-    parts = s.groupBy("__pid", *keys).agg(F.count(F.lit(1)).alias("__cnt"), F.min("__mid").alias("__first"))
-    before = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select(
-        "__pid", *keys, "__first",
-        F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__off"),
-        F.sum("__cnt").over(Window.partitionBy(*keys)).alias("n"),
-    )
-    return (
-        s.join(offsets, ["__pid", *keys])
-        .withColumn(out, F.col("__off") + F.col("__mid") - F.col("__first"))
-        .drop("__pid", "__mid", "__first", "__off")
-    )
-
-
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
+def exact_quantiles(
+    df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float], accuracy: int = 10_000
+) -> DataFrame:
     """Per group: ``n`` and each named quantile, interpolated linearly between
     order statistics at position p x (n - 1), as numpy's default does.
 
-    Only the two order statistics next to each position survive the filter, so
-    the final aggregate sees a handful of rows per group.
+    A mergeable sketch first gives a range of values that surely holds the wanted
+    positions, since its ranks are at most n / ``accuracy`` off. Then the values
+    below the range are only counted, and those inside it are counted one by one.
+    So no group is sorted or gathered as a whole, and the result does not depend
+    on how rows are partitioned.
     """
     keys = list(keys)
-    r = group_ranks(df, keys, value, "__r")
-    pos = {name: F.lit(p) * (F.col("n") - 1) for name, p in probs.items()}
-    wanted = F.lit(False)
-    for p in pos.values():
-        wanted = wanted | (F.col("__r") == F.floor(p)) | (F.col("__r") == F.ceil(p))
-    r = r.filter(wanted).withColumns({f"__pos_{k}": p for k, p in pos.items()})
-    aggs = [F.max("n").alias("n")]
-    for k in probs:
-        p = F.col(f"__pos_{k}")
-        aggs.append(F.max(F.when(F.col("__r") == F.floor(p), F.col(value))).alias(f"__lo_{k}"))
-        aggs.append(F.max(F.when(F.col("__r") == F.ceil(p), F.col(value))).alias(f"__hi_{k}"))
-        aggs.append(F.max(p - F.floor(p)).alias(f"__fr_{k}"))
-    g = r.groupBy(*keys).agg(*aggs)
-    return g.select(
-        *keys,
-        "n",
-        *[(F.col(f"__lo_{k}") + F.col(f"__fr_{k}") * (F.col(f"__hi_{k}") - F.col(f"__lo_{k}"))).alias(k)
-          for k in probs],
+    d = df.select(*keys, F.col(value).alias("__v")).filter(F.col(value).isNotNull())
+    off = 3 / accuracy
+    edges = [e for p in probs.values() for e in (max(p - off, 0.0), min(p + off, 1.0))]
+    ranges = d.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("__v", edges, accuracy).alias("__e"), F.min("__v").alias("__min"), F.max("__v").alias("__max")
     )
+    cells = []
+    for k, p in enumerate(probs.values()):
+        few = F.col("n") <= accuracy  # the range is too narrow for them, so all are counted one by one
+        low = F.when(few | F.lit(edges[2 * k] == 0), F.col("__min")).otherwise(F.col("__e")[2 * k])
+        high = F.when(few | F.lit(edges[2 * k + 1] == 1), F.col("__max")).otherwise(F.col("__e")[2 * k + 1])
+        inside = F.when(F.col("__v") >= low, F.col("__v"))  # null for all values below the range
+        cells.append(F.when(F.col("__v") <= high, F.struct(F.lit(k).alias("__k"), (F.lit(p) * (F.col("n") - 1)).alias("__at"), inside.alias("__v"))))
+    counted = d.join(ranges, keys).select(*keys, "n", F.inline(F.array_compact(F.array(*cells))))
+    counted = counted.groupBy(*keys, "n", "__k", "__at", "__v").agg(F.count(F.lit(1)).alias("__rows"))
+    upto = F.sum("__rows").over(Window.partitionBy(*keys, "__k").orderBy("__v").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counted.withColumn("__end", upto)
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when((place < F.col("__end")) & (place >= F.col("__end") - F.col("__rows")), F.col("__v")))
+
+    at = F.col("__at")
+    found = ranked.groupBy(*keys, "n", "__k", "__at").agg(value_at(F.floor(at)).alias("__low"), value_at(F.ceil(at)).alias("__high"))
+    between = F.col("__low") + (at - F.floor(at)) * (F.col("__high") - F.col("__low"))
+    return found.groupBy(*keys, "n").agg(*[F.max(F.when(F.col("__k") == k, between)).alias(name) for k, name in enumerate(probs)])
 
 
 def slice_rows(

@@ -94,7 +94,7 @@ def long_measures(bids: DataFrame, keys: Sequence[str] = ("h",)) -> DataFrame:
 def bid_box_stats(bids: DataFrame) -> DataFrame:
     """Box-plot statistics of bid energy and price per horizon.
 
-    Quartiles are exact (distributed ranks, see ``exact_quantiles``); whiskers
+    Quartiles are exact (see ``exact_quantiles``); whiskers
     and outliers come from one more pass with the per-group quartiles joined in
     (one row per horizon and measure).
     """
@@ -128,13 +128,18 @@ def bid_quantiles_approx(bids: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return g.select("h", "measure", "n", *[F.get("__q", i).alias(k) for i, k in enumerate(QUARTILES)])
 
 
+#: Standard deviations beyond which exp(-z * z / 2) is zero in a double.
+KERNEL_REACH = 39.0
+
+
 def bid_density(bids: DataFrame, points: int = 100, scale: float = 0.3) -> DataFrame:
     """Gaussian kernel density of bid energy and price per horizon and side.
 
     Bandwidth ``scale x s x n^(-1/5)``; the grid spans each group's range in
-    ``points`` steps. Each value is expanded against the grid inside its task
-    and summed by partial aggregation, so only (group, grid point) partial sums
-    are shuffled. The per-group statistics are one row per group.
+    ``points`` steps. Each value meets only the grid points at which its kernel is
+    above zero in double precision: fewer, the more values there are. Partial
+    sums per grid point are shuffled, never values. The per-group statistics are
+    one row per group.
     """
     sided = bids.withColumn("side", side_of("price")).filter(F.col("side").isin("buy", "sell"))
     long = long_measures(sided, ["h", "side"]).filter(F.col("value").isNotNull())
@@ -146,17 +151,22 @@ def bid_density(bids: DataFrame, points: int = 100, scale: float = 0.3) -> DataF
         F.max("value").alias("hi"),
     ).filter((F.col("n") >= 2) & (F.col("s") > 0))
     stats = stats.withColumn("b", F.lit(scale) * F.col("s") * F.pow(F.col("n"), F.lit(-0.2)))
-    grid = F.sequence(F.lit(0), F.lit(points - 1))
-    step = (F.col("hi") - F.col("lo")) / F.lit(points - 1)
-    j = long.join(stats, keys).select(*keys, "value", "n", "b", "lo", F.explode(grid).alias("i"), step.alias("step"))
-    x = F.col("lo") + F.col("i") * F.col("step")
-    z = (x - F.col("value")) / F.col("b")
-    kern = F.exp(F.lit(-0.5) * z * z) / F.lit(math.sqrt(2 * math.pi))
-    dens = j.groupBy(*keys, "i").agg(
-        F.sum(kern).alias("__k"), F.first("n").alias("n"), F.first("b").alias("b"), F.first(x).alias("x")
+    stats = stats.withColumn("step", (F.col("hi") - F.col("lo")) / F.lit(points - 1))
+
+    def grid_point(value: Column) -> Column:
+        return F.greatest(F.lit(0), F.least(F.lit(points - 1), value.cast("int")))
+
+    reach = F.lit(KERNEL_REACH) * F.col("b")
+    first = grid_point(F.floor((F.col("value") - reach - F.col("lo")) / F.col("step")))
+    last = grid_point(F.ceil((F.col("value") + reach - F.col("lo")) / F.col("step")))
+    j = long.join(stats, keys).select(*keys, "value", "b", "lo", "step", F.explode(F.sequence(first, last)).alias("i"))
+    z = (F.col("lo") + F.col("i") * F.col("step") - F.col("value")) / F.col("b")
+    near = j.groupBy(*keys, "i").agg(F.sum(F.exp(F.lit(-0.5) * z * z) / F.lit(math.sqrt(2 * math.pi))).alias("__k"))
+    grid = stats.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    density = F.coalesce("__k", F.lit(0.0)) / (F.col("n") * F.col("b"))
+    return grid.join(near, [*keys, "i"], "left").select(
+        *keys, "i", (F.col("lo") + F.col("i") * F.col("step")).alias("x"), density.alias("density")
     )
-    return dens.select(*keys, F.col("i").cast("int").alias("i"), "x",
-                       (F.col("__k") / (F.col("n") * F.col("b"))).alias("density"))
 
 
 def slot_rows(log: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.functions.columns import label_map
@@ -148,31 +148,27 @@ def final_cash(rewards_seg: DataFrame) -> DataFrame:
 def rolling_mean(df: DataFrame, keys: Sequence[str], ord_col: str, cols: dict[str, str], n: int) -> DataFrame:
     """Trailing mean over the row and the n - 1 before it; NULL unless all n hold a value.
 
-    ``ord_col`` is a dense 0-based ordinal. The window sum is the difference of
-    two running sums (this row's and the one n rows back), so each row costs the
-    same whatever n is, instead of re-adding a frame of n rows.
+    ``ord_col`` is a dense 0-based ordinal. Sums start anew in every block of n
+    rows, and n rows that end anywhere are the end of one block and the start of
+    the next. So each row costs the same whatever n is, and a sum holds only
+    values of its own n rows: large ones elsewhere take no digits from it.
     """
-    sums = {}
-    for c in cols:
-        sums[f"__s_{c}"] = F.col(c)
-        sums[f"__c_{c}"] = F.col(c).isNotNull().cast("long")
-    d = running_sums(df, keys, ord_col, sums)
-
-    def back(w):
-        prev = {}
-        for c in cols:
-            prev[f"__ps_{c}"] = F.lag(f"__s_{c}", n).over(w)
-            prev[f"__pc_{c}"] = F.lag(f"__c_{c}", n).over(w)
-        return prev
-
-    d = halo_window(d, keys, ord_col, n, back)
-    outs = {}
-    for c, out in cols.items():
-        cnt = F.col(f"__c_{c}") - F.coalesce(F.col(f"__pc_{c}"), F.lit(0))
-        tot = F.col(f"__s_{c}") - F.coalesce(F.col(f"__ps_{c}"), F.lit(0.0))
-        outs[out] = F.when(cnt == n, tot / F.lit(float(n)))
-    drop = list(sums) + [f"__p{k[2:]}" for k in sums]
-    return d.withColumns(outs).drop(*drop)
+    block = F.floor(F.col(ord_col) / n)
+    start = Window.partitionBy(*keys, block).orderBy(ord_col).rowsBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy(*keys, block).orderBy(F.desc(ord_col)).rowsBetween(Window.unboundedPreceding, -1)
+    d = df.withColumns({
+        **{f"__{f.__name__}_{c}": f(c).over(start) for c in cols for f in (F.sum, F.count)},
+        **{f"__after_{f.__name__}_{c}": f(c).over(after) for c in cols for f in (F.sum, F.count)},
+    })
+    ends = [c for c in d.columns if c.startswith("__after_")]
+    before = d.select(*keys, (F.col(ord_col) + n).alias(ord_col), *ends)
+    d = d.drop(*ends).join(before, [*keys, ord_col], "left")
+
+    def both(name: str) -> Column:
+        return F.coalesce(f"__{name}", F.lit(0)) + F.coalesce(f"__after_{name}", F.lit(0))
+
+    means = {out: F.when(both(f"count_{c}") == n, both(f"sum_{c}") / n) for c, out in cols.items()}
+    return d.withColumns(means).select(*df.columns, *means)
 
 
 def reward_rolling_mean(rewards: DataFrame, n: int = 168) -> DataFrame:
@@ -292,14 +288,14 @@ def from_game(rewards_seg: DataFrame, run_id: str | None, game_no: int) -> DataF
     return d.select(RUN, "seq", "new_seq", (F.col("game_no") - game_no).alias("new_game_no"), "reward")
 
 
-def tariff_features(actions: DataFrame) -> DataFrame:
-    """The 11-value feature vector of each decision, NULL if any value is missing."""
+def tariff_features(actions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The 11-value feature vector of each decision, NULL if any value is missing, next to its key, action and ``keep``."""
     vals = [F.col(c).cast("double") for c in TARIFF_FEATURE_ORDER]
     ok = F.lit(True)
     for v in vals:
         ok = ok & v.isNotNull() & ~F.isnan(v)
     return actions.select(RUN, "seq", F.when(ok, F.array(*vals)).alias("features"), *[
-        c for c in actions.columns if c in ("episode_id", "timeslot", "action")
+        c for c in actions.columns if c in ("episode_id", "timeslot", "action", *keep)
     ])
 
 

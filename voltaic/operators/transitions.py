@@ -8,6 +8,9 @@ no step ever pairs every decision with every reward.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +21,17 @@ from voltaic.session import stage_table
 EP = [RUN, "episode_id"]
 
 
-def build_transitions(actions: DataFrame, rewards: DataFrame) -> DataFrame:
+def build_transitions(actions: DataFrame, rewards: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """(obs, action, summed reward, next_obs, done) per tariff decision.
 
     Decisions repeated at one (run, episode, timeslot) count once (lowest seq).
     A decision's reward sums reward rows of its episode from its timeslot up to,
-    not including, the next decision's.
+    not including, the next decision's. ``keep`` names columns of the action log
+    to return with each decision, and as ``next_<name>`` from the next one.
     """
-    feats = tariff_features(actions)
-    dec = feats.groupBy(*EP, "timeslot").agg(F.min_by(F.struct("seq", "features", "action"), "seq").alias("d"))
-    dec = dec.select(*EP, "timeslot", "d.seq", F.col("d.features").alias("obs"), "d.action")
+    feats = tariff_features(actions, keep)
+    dec = feats.groupBy(*EP, "timeslot").agg(F.min_by(F.struct("seq", "features", "action", *keep), "seq").alias("d"))
+    dec = dec.select(*EP, "timeslot", "d.seq", F.col("d.features").alias("obs"), "d.action", *[f"d.{c}" for c in keep])
     dec = ordinal(dec, EP, "timeslot", "step")
     # Each reward row takes the step of the latest decision at or before it.
     marks = dec.select(*EP, "timeslot", F.lit(0).alias("__kind"), "seq", "step", F.lit(None).cast("double").alias("reward"))
@@ -36,7 +40,8 @@ def build_transitions(actions: DataFrame, rewards: DataFrame) -> DataFrame:
     got = both.filter((F.col("__kind") == 1) & F.col("step").isNotNull()).groupBy(*EP, "step").agg(
         F.sum("reward").alias("r"), F.count(F.lit(1)).alias("n_rewards")
     )
-    nxt = dec.select(*EP, (F.col("step") - 1).alias("step"), F.col("obs").alias("next_obs"), F.lit(True).alias("__has_next"))
+    nxt = dec.select(*EP, (F.col("step") - 1).alias("step"), F.col("obs").alias("next_obs"),
+                     F.lit(True).alias("__has_next"), *[F.col(c).alias(f"next_{c}") for c in keep])
     out = dec.join(got, [*EP, "step"], "left").join(nxt, [*EP, "step"], "left")
     return out.select(
         *EP,
@@ -46,9 +51,51 @@ def build_transitions(actions: DataFrame, rewards: DataFrame) -> DataFrame:
         F.coalesce(F.col("n_rewards"), F.lit(0)).cast("long").alias("n_rewards"),
         "next_obs",
         F.col("__has_next").isNull().alias("done"),
+        *keep, *[f"next_{c}" for c in keep],
     )
 
 
+def action_values(transitions: DataFrame, gamma: float = 0.99) -> DataFrame:
+    """What each action is worth in the long run at each market position.
+
+    Spark adds up the transitions by position, action and next position. A value
+    is the pair's mean reward plus ``gamma`` times the mean worth of where its
+    transitions lead; a position is worth its best action, the end of an episode
+    nothing. Policy iteration solves this exactly: it takes the best known action
+    of every position, solves the linear equations for these, and goes on until no
+    action does better. Only the sums come to one place: one row for each action
+    at a position and each position that follows.
+    """
+    grouped = transitions.groupBy(
+        F.col("marketPosition").alias("position"), "action", F.when(~F.col("done"), F.struct("next_marketPosition")).alias("next")
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("reward").alias("total")).collect()
+    pairs = sorted({(r.position, r.action) for r in grouped}, key=lambda p: (p[0] is not None, p))
+    positions = list(dict.fromkeys(position for position, _ in pairs))
+    pair_at, position_at = ({x: i for i, x in enumerate(xs)} for xs in (pairs, positions))
+    n, reward, leads = np.zeros(len(pairs)), np.zeros(len(pairs)), np.zeros((len(pairs), len(positions)))
+    for r in grouped:
+        i = pair_at[r.position, r.action]
+        n[i] += r.n
+        reward[i] += r.total
+        if r.next is not None:
+            leads[i, position_at[r.next[0]]] += r.n
+    reward, leads = reward / np.maximum(n, 1), leads / np.maximum(n, 1)[:, None]
+    own = np.array([position_at[position] for position, _ in pairs], int)
+    best = np.array([int(np.flatnonzero(own == k)[0]) for k in range(len(positions))], int)
+    while True:
+        worth = np.linalg.solve(np.eye(len(positions)) - gamma * leads[best], reward[best])
+        value = reward + gamma * leads @ worth
+        better = value > worth[own] + 1e-12 * (1 + np.abs(worth[own]))  # beyond what rounding does
+        if not better.any():
+            break
+        for k in set(own[better]):
+            best[k] = max(np.flatnonzero(own == k), key=lambda i: value[i])
+    for k in range(len(positions)):  # the lowest action on a tie; pairs are in the order of actions
+        best[k] = np.flatnonzero((own == k) & (value >= worth[k] - 1e-12 * (1 + abs(worth[k]))))[0]
+    rows = [(*pair, int(n[i]), float(reward[i]), float(value[i]), bool(best[own[i]] == i)) for i, pair in enumerate(pairs)]
+    return transitions.sparkSession.createDataFrame(rows, "position int, action int, n bigint, mean_reward double, value double, best boolean")
+
+
 def n_step_returns(transitions: DataFrame, n: int = 12, gamma: float = 0.99) -> DataFrame:
     """ret = sum of gamma^k * reward[i+k] for k < n within the episode; obs_n is
     the observation n steps on, NULL (and done_n true) past the episode's end."""

@@ -8,6 +8,7 @@ or a game goes through the blocked helpers in ``voltaic.functions.ordered``.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,13 +48,6 @@ def number_games(steps: DataFrame) -> DataFrame:
     return number_segments(staged, [RUN], "seq", "timeslot", "game_no").drop("fall", "falls")
 
 
-def games_of(log: DataFrame) -> DataFrame:
-    """(run_id, seq, game_no) for every parsed log row: a narrow table that wide
-    frames join to on their key instead of being windowed themselves."""
-    steps = parsed_log(log.select(RUN, "seq", "observation")).filter("parsed").select(RUN, "seq", "timeslot")
-    return number_games(steps).select(RUN, "seq", "game_no")
-
-
 def lagged_within_game(steps: DataFrame, value: str, lag: int, out: str) -> DataFrame:
     """Adds ``out``, the value ``lag`` rows earlier in the same run and game, and
     ``__has_prev`` (false when there is no such row)."""
@@ -282,20 +276,22 @@ def vector_lengths_ok(obs: Column) -> Column:
 def ingest_rows(log: DataFrame) -> DataFrame:
     """The log parsed, migrated and checked, with games numbered.
 
-    Games are numbered on a narrow (run_id, seq, timeslot) projection and joined
-    back on the row key, so the wide rows pass through one shuffle only.
+    The parsed rows are written once. Games are numbered on their narrow columns
+    (run_id, seq, timeslot) and joined back on the row key, so the wide rows pass
+    through one shuffle only.
     """
-    d = with_observation(log)
+    d = with_observation(log).drop("observation")
     migrated, filled = migrate_observation("obs")
     d = d.withColumns({"obs": migrated, "migrated": F.col("parsed") & filled})
     valid = F.col("parsed") & vector_lengths_ok(F.col("obs"))
-    n_bids = F.coalesce(F.size(F.filter(F.split("last_action", ";"), lambda t: F.trim(t) != "")), F.lit(0))
+    n_bids = F.coalesce(F.size(F.filter(F.split("last_action", ";"), lambda t: F.trim(t).try_cast("double").isNotNull())), F.lit(0))
     d = d.withColumns({
         "gameId": F.col("obs.gameId"),
         "timeslot": F.col("obs.timeslot"),
         "valid": valid,
         "n_bids": n_bids.cast("int"),
     })
+    d = stage_table(d, "parsed-log")
     games = number_games(d.select(RUN, "seq", "timeslot")).select(RUN, "seq", "game_no")
     return d.join(games, [RUN, "seq"], "left")
 
@@ -303,17 +299,19 @@ def ingest_rows(log: DataFrame) -> DataFrame:
 def analysis_table(log: DataFrame) -> DataFrame:
     """One wide row per log step: game number and key, rewards, the 24 bids as
     energy_1..24 and price_1..24, and every observation vector flattened to
-    ``<name>_<i>`` columns next to the scalars.
+    ``<name>_<i>`` columns next to the scalars. ``complete`` is false where a
+    vector has missing or surplus elements, so that its columns are not all of it.
 
-    Games are numbered on a narrow projection and joined back on the row key;
-    the flattening is the last step, so nothing upstream carries 500 columns.
+    The parsed rows are written once. Games are numbered on their narrow columns
+    and joined back on the row key; the flattening is the last step, so nothing
+    upstream carries 500 columns.
     """
     from voltaic.operators.bids import HORIZONS, bid_numbers
 
-    d = with_observation(log)
+    d = with_observation(log).drop("observation")
     migrated, _ = migrate_observation("obs")
-    d = d.withColumn("obs", migrated).filter("parsed")
-    games = games_of(log)
+    d = stage_table(d.withColumn("obs", migrated).filter("parsed"), "parsed-log")
+    games = number_games(d.select(RUN, "seq", F.col("obs.timeslot").alias("timeslot"))).select(RUN, "seq", "game_no")
     d = d.join(games, [RUN, "seq"])
     falls = games.groupBy(RUN).agg(F.max("game_no").alias("__last_game"))
     d = d.join(falls, RUN)
@@ -328,7 +326,8 @@ def analysis_table(log: DataFrame) -> DataFrame:
     obs_cols = [F.col(f"obs.{n}").alias(n) for n in OBS_SCALARS]
     for n, k in lengths.items():
         obs_cols += [F.get(F.col(f"obs.{n}"), F.lit(i)).alias(f"{n}_{i}") for i in range(k)]
+    complete = functools.reduce(Column.__and__, [F.coalesce(F.size(f"obs.{n}") == k, F.lit(False)) for n, k in lengths.items()])
     return d.select(
-        RUN, "seq", "episode_id", "game_no", key.alias("game_key"), F.col("obs.timeslot").alias("timeslot"),
+        RUN, "seq", "episode_id", "game_no", key.alias("game_key"), F.col("obs.timeslot").alias("timeslot"), complete.alias("complete"),
         *REWARD_MEASURES, *bid_cols, *obs_cols,
     )

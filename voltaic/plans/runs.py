@@ -98,20 +98,18 @@ def chronological_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tariff_log_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Checks both logs, writes clean rows and a quarantine of rejected rows, and
-    returns one status row per log row read back from what was written."""
+    """Checks both logs and writes each once, clean rows below ``valid=true`` and
+    rejected ones with their reasons below ``valid=false``. Returns one status row
+    per log row, read back from what was written."""
     path = out or fresh_dir(spark, "tariff_log_ingest")
     parts = []
     for kind, log in (("action", tariff_action_log(spark, root)), ("reward", tariff_reward_log(spark, root))):
         checked = runs.check_tariff_rows(runs.segment_games(log).withColumn("log", F.lit(kind)), kind)
-        checked.filter("valid").drop("reasons", "valid").write.mode("overwrite").parquet(f"{path}/{kind}_clean")
-        checked.filter(~F.col("valid")).write.mode("overwrite").parquet(f"{path}/{kind}_quarantine")
-        clean = spark.read.parquet(f"{path}/{kind}_clean").select(
-            "log", "run_id", "seq", "game_no", F.lit(True).alias("valid"), F.array().cast("array<string>").alias("reasons")
-        )
-        bad = spark.read.parquet(f"{path}/{kind}_quarantine").select("log", "run_id", "seq", "game_no", "valid", "reasons")
-        parts += [clean, bad]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+        checked.write.mode("overwrite").partitionBy("valid").parquet(f"{path}/{kind}")
+        written = spark.read.schema(checked.schema).parquet(f"{path}/{kind}")
+        reasons = F.coalesce("reasons", F.array().cast("array<string>")).alias("reasons")
+        parts.append(written.select("log", "run_id", "seq", "game_no", "valid", reasons))
+    return parts[0].unionByName(parts[1])
 
 
 def build_transitions(spark: SparkSession, root: str) -> DataFrame:
@@ -122,6 +120,12 @@ def n_step_returns(spark: SparkSession, root: str, n: int = 12, gamma: float = 0
     return transitions.n_step_returns(build_transitions(spark, root), n, gamma)
 
 
+def tariff_action_values(spark: SparkSession, root: str, gamma: float = 0.99) -> DataFrame:
+    """Long-run value of every tariff action at every market position, over all runs' decisions."""
+    steps = transitions.build_transitions(tariff_action_log(spark, root), tariff_reward_log(spark, root), keep=["marketPosition"])
+    return transitions.action_values(steps, gamma)
+
+
 def replay_sample(
     spark: SparkSession, root: str, capacity: int = 100_000, alpha: float = 0.8, beta: float = 0.4, eps: float = 1e-6,
     k: int = 1024, seed: int = 0, out: str | None = None,

@@ -110,28 +110,20 @@ def analysis_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def wholesale_log_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Parses, migrates and checks the log; writes valid rows as a typed table
-    (observation fields as columns, vectors as arrays) and invalid rows to a
-    quarantine, and returns one status row per log row read back from both."""
+    """Parses, migrates and checks the log and writes it once as a typed table
+    (observation fields as columns, vectors as arrays): valid rows below
+    ``valid=true``, the others below ``valid=false``. Returns one status row per
+    log row, read back from what was written."""
     path = out or fresh_dir(spark, "wholesale_log_ingest")
-    rows = wholesale.ingest_rows(wholesale_log(spark, root)).drop("observation")
-    clean = rows.filter("valid").select(
-        "run_id", "seq", "episode_id", "game_no", "migrated", "n_bids", "reward", "balancing_reward",
+    rows = wholesale.ingest_rows(wholesale_log(spark, root)).select(
+        "run_id", "seq", "episode_id", "game_no", "migrated", "parsed", "valid", "n_bids", "reward", "balancing_reward",
         "wholesale_reward", "tariff_reward", "shaped_return", "sum_mWh", "last_action", "raw_action",
         *[F.col(f"obs.{f}") for f in OBS_FIELDS],
     )
-    clean.write.mode("overwrite").parquet(f"{path}/clean")
-    rows.filter(~F.col("valid")).select(
-        "run_id", "seq", "episode_id", "gameId", "timeslot", "game_no", "migrated", "parsed", "n_bids",
-    ).write.mode("overwrite").parquet(f"{path}/quarantine")
-    cols = ["run_id", "seq", "gameId", "timeslot", "game_no", "migrated", "valid", "n_bids"]
-    good = spark.read.parquet(f"{path}/clean").select(
-        "run_id", "seq", "gameId", "timeslot", "game_no", "migrated", F.lit(True).alias("valid"), "n_bids"
+    rows.write.mode("overwrite").partitionBy("valid").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(
+        "run_id", "seq", "gameId", "timeslot", "game_no", "migrated", "valid", "n_bids"
     )
-    bad = spark.read.parquet(f"{path}/quarantine").select(
-        "run_id", "seq", "gameId", "timeslot", "game_no", "migrated", F.lit(False).alias("valid"), "n_bids"
-    )
-    return good.unionByName(bad).select(*cols)
 
 
 # The observation with NaN tokens read as null, and its parsed fields.

@@ -2,10 +2,11 @@
 
 - ``message_stream``: the message table read as a file stream with its declared
   schema (new files are new micro-batches).
-- ``dedupe``: flags redelivered messages. Messages are grouped by a hash of
-  their content; a state store entry per content remembers that it was seen,
-  so a copy in a later micro-batch is still recognised. Within a micro-batch
-  the lowest ``msg_id`` of a content is the original.
+- ``stateful``: a job step per key whose state is made of named maps. Only the
+  entries that a message touches are read and written, whatever the state holds.
+- ``dedupe``: flags redelivered messages. A state entry for each content
+  remembers that it was seen, so a copy in a later micro-batch is still
+  recognised. Within a micro-batch the lowest ``msg_id`` of a content is the original.
 - ``BatchSink``: a ``foreachBatch`` writer that puts every micro-batch's output
   in its own ``batch=<id>`` folder, overwriting on a replay. With the
   checkpoint this makes every output exactly-once across a stop and restart.
@@ -14,6 +15,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
@@ -21,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from voltaic.functions.schemas import TABLES
 from voltaic.session import numbered_folders
@@ -65,26 +67,78 @@ def content_key(cols: Sequence[str]) -> Column:
     return F.sha2(F.concat_ws("\u0001", *parts), 256)
 
 
+class StoredMap:
+    """A map from texts to JSON values in the state of the current key."""
+
+    def __init__(self, handle: StatefulProcessorHandle, name: str) -> None:
+        self.state = handle.getMapState(name, "key string", "value string")
+
+    def __contains__(self, key: object) -> bool:
+        return self.state.containsKey((str(key),))
+
+    def get(self, key: object, default: object = None) -> object:
+        found = self.state.getValue((str(key),))
+        return default if found is None else json.loads(found[0])
+
+    def __setitem__(self, key: object, value: object) -> None:
+        self.state.updateValue((str(key),), (json.dumps(value),))
+
+    def __delitem__(self, key: object) -> None:
+        self.state.removeKey((str(key),))
+
+    def items(self) -> list[tuple[str, object]]:
+        return [(key[0], json.loads(value[0])) for key, value in self.state.iterator()]
+
+
+Step = Callable[[tuple, pd.DataFrame, dict[str, StoredMap]], pd.DataFrame]
+
+
+class MapProcessor(StatefulProcessor):
+    """Hands a key's new rows, in msg_id order, and its maps to a step and returns the step's rows."""
+
+    def __init__(self, maps: Sequence[str], step: Step) -> None:
+        self.names, self.step = maps, step
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.maps = {name: StoredMap(handle, name) for name in self.names}
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        found = pd.concat(list(rows), ignore_index=True).sort_values("msg_id", kind="stable")
+        found = found.astype({c: object for c, kind in found.dtypes.items() if pd.api.types.is_string_dtype(kind)})  # plain texts
+        made = self.step(key, found, self.maps)
+        yield made.astype({c: object for c in made if made[c].isna().all()})  # nulls of any type
+
+    def close(self) -> None:
+        pass
+
+
+def stateful(stream: DataFrame, keys: Sequence[str], maps: Sequence[str], step: Step, schema: T.StructType | str) -> DataFrame:
+    """Runs ``step`` for every key with new rows; ``maps`` names the key's maps that outlive the micro-batch."""
+    return stream.groupBy(*keys).transformWithStateInPandas(MapProcessor(maps, step), schema, "Append", "None")
+
+
+#: Groups of contents that are checked together. Fixed, since the state is kept by group.
+CONTENT_GROUPS = 1024
+
+
 def dedupe(stream: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Adds ``duplicate``: true for every message whose ``cols`` equal those of
     a message with a lower msg_id, in this or an earlier micro-batch."""
-    keyed = stream.withColumn("__ck", content_key(cols))
-    out_schema = T.StructType(keyed.schema.fields + [T.StructField("duplicate", T.BooleanType(), False)])
-    names = keyed.columns
+    keyed = stream.withColumn("content", content_key(cols))
+    keyed = keyed.withColumn("content_group", F.pmod(F.hash("content"), F.lit(CONTENT_GROUPS)))
+    schema = T.StructType(stream.schema.fields + [T.StructField("duplicate", T.BooleanType(), False)])
+    names = schema.fieldNames()
 
-    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(frames), ignore_index=True).sort_values("msg_id", kind="stable")
-        dup = [True] * len(pdf)
-        if not state.exists:
-            dup[0] = False
-            state.update((int(pdf["msg_id"].iloc[0]),))
-        pdf = pdf[names].copy()
-        pdf["duplicate"] = dup
-        yield pdf
+    def flag(key: tuple, rows: pd.DataFrame, maps: dict[str, StoredMap]) -> pd.DataFrame:
+        seen, again = maps["seen"], rows["content"].duplicated().tolist()
+        for i, content in enumerate(rows["content"]):
+            if not again[i]:
+                again[i] = content in seen
+                if not again[i]:
+                    seen[content] = 1
+        return rows.assign(duplicate=again)[names]
 
-    return keyed.groupBy("__ck").applyInPandasWithState(
-        step, out_schema, "first_msg_id long", "append", GroupStateTimeout.NoTimeout
-    ).drop("__ck")
+    return stateful(keyed, ["content_group"], ["seen"], flag, schema)
 
 
 class BatchSink:
@@ -146,9 +200,21 @@ class BatchSink:
         return spark.read.parquet(f"{path}/batch={max(ids)}")
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
 def run_available(writer, checkpoint: str, name: str) -> None:
-    """Starts the query with an available-now trigger and waits for it to finish."""
-    q = writer.option("checkpointLocation", checkpoint).queryName(name).trigger(availableNow=True).start()
+    """Starts the query with an available-now trigger and waits for it to finish.
+
+    Maps in the state need Spark's RocksDB store; the query takes the setting over when it starts.
+    """
+    spark = SparkSession.active()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        q = writer.option("checkpointLocation", checkpoint).queryName(name).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

@@ -2,25 +2,19 @@
 
 A session is an ``episode_id``: it opens at its first ``tariff_action`` and
 closes at its first ``tariff_end``. Actions and rewards outside an open session
-are rejected to a side table. Redelivered copies are recognised by a hash of
-(kind, episode_id, payload) kept in the session's state. When a session closes,
-its counters are emitted and its state shrinks to a closed marker (with the
-copy hashes, so later copies stay ignored and later messages are rejected). No
-message is too late and no marker expires, so the result is the same however the
-messages fall into micro-batches.
+are rejected to a side table. Two stateful steps follow one another: the first
+removes redelivered copies, the second keeps a session's counters and whether it
+is open or closed, and nothing else. No message is too late, so the result is the
+same however the messages fall into micro-batches.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from voltaic.streaming.common import BatchSink, content_key, latest_per_key, message_stream, run_available
+from voltaic.streaming.common import BatchSink, StoredMap, dedupe, latest_per_key, message_stream, run_available, stateful
 
 KINDS = ["tariff_action", "tariff_reward", "tariff_end"]
 OUT = ("row_type string, episode_id string, game_id string, n_actions bigint, n_rewards bigint, reward_sum double, "
@@ -28,69 +22,42 @@ OUT = ("row_type string, episode_id string, game_id string, n_actions bigint, n_
 OUT_NAMES = [p.strip().split(" ")[0] for p in OUT.split(",")]
 
 
-def _sessions():
-    """The session state machine."""
-    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        st = json.loads(state.get[0]) if state.exists else {
-            "game_id": None, "opened": False, "closed": False, "n_actions": 0, "n_rewards": 0,
-            "reward_sum": 0.0, "n_rejected": 0, "seen": [], "any": False,
-        }
-        seen = set(st["seen"])
-        out = []
-        pdf = pd.concat(list(frames), ignore_index=True).sort_values("msg_id", kind="stable")
-        for r in pdf.to_dict("records"):
-            if r["ck"] in seen:
-                continue
-            seen.add(r["ck"])
-            if not st["any"]:
-                st["any"], st["game_id"] = True, r["game_id"]
-            kind, reason = r["kind"], None
-            if kind == "tariff_action":
-                if st["closed"]:
-                    reason = "after close"
-                else:
-                    st["opened"] = True
-                    st["n_actions"] += 1
-            elif kind == "tariff_reward":
-                if st["closed"]:
-                    reason = "after close"
-                elif not st["opened"]:
-                    reason = "before open"
-                else:
-                    st["n_rewards"] += 1
-                    rw = r["reward"]
-                    st["reward_sum"] += 0.0 if rw is None or pd.isna(rw) else float(rw)
-            elif kind == "tariff_end" and not st["closed"]:
-                st["closed"] = True
-            if reason:
-                st["n_rejected"] += 1
-                out.append({"row_type": "rejected", "episode_id": key[0], "msg_id": r["msg_id"], "kind": kind,
-                            "reason": reason})
-        st["seen"] = sorted(seen)
-        out.append({"row_type": "session", "episode_id": key[0], "game_id": st["game_id"],
-                    "n_actions": st["n_actions"], "n_rewards": st["n_rewards"], "reward_sum": st["reward_sum"],
-                    "closed": st["closed"], "n_rejected": st["n_rejected"]})
-        state.update((json.dumps(st),))
-        yield pd.DataFrame(out, columns=OUT_NAMES)
-
-    return step
+def track_session(key: tuple, rows: pd.DataFrame, maps: dict[str, StoredMap]) -> pd.DataFrame:
+    """Counts a session's new messages; returns its counters and the messages it rejects."""
+    session = maps["session"].get("now") or {
+        "game_id": rows["game_id"].iloc[0], "opened": False, "closed": False, "n_actions": 0, "n_rewards": 0, "reward_sum": 0.0, "n_rejected": 0,
+    }
+    out = []
+    for kind, reward, msg_id in zip(rows["kind"], rows["reward"], rows["msg_id"]):
+        if kind == "tariff_end":
+            session["closed"] = True
+        elif session["closed"] or kind == "tariff_reward" and not session["opened"]:
+            session["n_rejected"] += 1
+            reason = "after close" if session["closed"] else "before open"
+            out.append({"row_type": "rejected", "episode_id": key[0], "msg_id": msg_id, "kind": kind, "reason": reason})
+        elif kind == "tariff_action":
+            session["opened"] = True
+            session["n_actions"] += 1
+        else:
+            session["n_rewards"] += 1
+            session["reward_sum"] += 0.0 if pd.isna(reward) else float(reward)
+    maps["session"]["now"] = session
+    out.append({"row_type": "session", "episode_id": key[0], **{k: v for k, v in session.items() if k != "opened"}})
+    return pd.DataFrame(out, columns=OUT_NAMES)
 
 
 def stream_tariff_sessions(spark: SparkSession, table: str, out: str, checkpoint: str,
                            max_files: int | None = None) -> BatchSink:
     """Per session: first game, accepted action and reward counts, reward sum,
-    whether it closed, and rejected messages (``sessions`` in update mode,
-    ``rejected`` appended)."""
+    whether it closed, and rejected messages (``sessions`` with a row for every
+    micro-batch that changed one, ``rejected`` appended)."""
     m = message_stream(spark, table, max_files).filter(F.col("kind").isin(*KINDS))
     ep = F.coalesce(F.col("episode_id"), F.get_json_object("payload", "$.episode_id"))
-    events = m.select(
-        ep.alias("episode_id"), "msg_id", "kind", "game_id",
-        F.get_json_object("payload", "$.reward").try_cast("double").alias("reward"),
-        content_key(["kind", "episode_id", "payload"]).alias("ck"),
+    fresh = dedupe(m, ["kind", "episode_id", "payload"]).filter(~F.col("duplicate"))
+    events = fresh.select(
+        ep.alias("episode_id"), "msg_id", "kind", "game_id", F.get_json_object("payload", "$.reward").try_cast("double").alias("reward"),
     ).filter(F.col("episode_id").isNotNull())
-    rows = events.groupBy("episode_id").applyInPandasWithState(
-        _sessions(), OUT, "data string", "update", GroupStateTimeout.NoTimeout
-    )
+    rows = stateful(events, ["episode_id"], ["session"], track_session, OUT)
 
     def build(b: DataFrame, i: int) -> dict[str, DataFrame]:
         return {
@@ -100,7 +67,7 @@ def stream_tariff_sessions(spark: SparkSession, table: str, out: str, checkpoint
         }
 
     sink = BatchSink(out, build)
-    run_available(rows.writeStream.outputMode("update").foreachBatch(sink), checkpoint, "stream_tariff_sessions")
+    run_available(rows.writeStream.foreachBatch(sink), checkpoint, "stream_tariff_sessions")
     return sink
 
 

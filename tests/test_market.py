@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from voltaic.operators import market
 from voltaic.plans import market as plans
+from voltaic.sources import game_files
 
 CASES = [
     ("tariff_market_position", plans.TARIFF_MARKET_POSITION_SQL),
@@ -53,6 +54,57 @@ def test_shares_fill(spark):
     assert out[6].consumptionShare == 0.0 and out[-1].report_timeslot == 372
 
 
+def files(spark, **lines):
+    """Raw lines of made-up game files, by kind with _ for the signs a name cannot have."""
+    kinds = {"imbalance": game_files.IMBALANCE, "accounting": game_files.ACCOUNTING, "clearing": game_files.CLEARING,
+             "prices": game_files.BROKER_PRICES, "publications": game_files.PUBLICATIONS}
+    rows = [(f"logs/{name.split('_')[1]}.{kinds[name.split('_')[0]]}", n, text) for name, own in lines.items() for n, text in enumerate(own, 1)]
+    return spark.createDataFrame(rows, "file_path string, line_no long, line string").repartition(3)
+
+
+ACCOUNTS = "broker,cash,ctx-c,ctx-d,mtx-c,mtx-d,btx-c,btx-d"
+GAME = {
+    "imbalance_g": ["timeslot,imbalance,Other,Ember", "360,5.5,1,-2", "361,6,1,", "362,7,1,-4"],
+    "accounting_g": [
+        "", "ts," + ACCOUNTS + "," + ",".join(f"{c}.1" for c in ACCOUNTS.split(",")),
+        "360,Other,9,9,9,9,9,9,9,Ember,100,1,-3,10,-40,0,0", "362,Other,9,9,9,9,9,9,9,Ember,200,0,-1,5,-6,0,0",
+    ],
+    "clearing_g": ["360,x,y,[1.00 20.0],[0.00 0.00],[2.00 40.0]", "362,x,y,[0.00 0.00]"],
+    "prices_g": ["ts, Other, Ember", "360,[1, 2],[3, -25.5]", "362,[1, 2],[4, 30]"],
+    "publications_g": ["game;timeslot;tariff-id;broker;type", "g;360, 7; Ember; CONSUMPTION", "g;362, 8; Other; CONSUMPTION"],
+    "accounting_empty": [" "], "accounting_plain": ["ts," + ACCOUNTS + "," + ACCOUNTS, "5,Ember,1,2,3,4,5,6,7,Other,8,8,8,8,8,8,8"],
+    "accounting_without": ["ts," + ACCOUNTS, "5,Other,1,2,3,4,5,6,7"], "prices_bad": ["ts, Ember", "360,[x, 2]", "361,oops"],
+}
+
+
+def test_accounting_and_own_prices_by_hand(spark):
+    lines = files(spark, **GAME)
+    accounts = {tuple(r) for r in game_files.broker_accounting(lines, "Ember").collect()}
+    assert accounts == {("g", 360, 100.0, -2.0, -30.0), ("g", 362, 200.0, -1.0, -1.0), ("plain", 5, 1.0, 5.0, 9.0)}
+    assert {tuple(r) for r in game_files.own_market_prices(lines, "Ember").collect()} == {("g", 360, 25.5), ("g", 362, 30.0)}
+
+
+def test_offline_dataset_by_hand(spark):
+    names = "game_id string, timeslot long, broker string, power_type string, "
+    tx = spark.createDataFrame(
+        [("g", t, b, "CONSUMPTION", charge, -100.0) for t in (360, 362) for b, charge in (("Ember", 12.0), ("Other", 10.0))],
+        names + "charge double, kwh double",
+    )
+    reports = spark.createDataFrame([("g", t, b, "CONSUMPTION", n) for t in (360, 363) for b, n in (("Ember", 30), ("Other", 10))], names + "subscriptions long")
+    balance = spark.createDataFrame(
+        [("g", 360, "Ember", 0.0, -4.0), ("g", 360, "Ember", 0.0, -5.0), ("g", 362, "Ember", 0.0, 1.0), ("g", 361, "Ember", 0.0, 1.0)],
+        "game_id string, timeslot long, broker string, kwh double, charge double",
+    )
+    got = market.offline_dataset(files(spark, **GAME), tx, reports, balance, "Ember").orderBy("timeslot", "balancing_costs").collect()
+    # marketPosition 1: the own rate of -0.12 is below the only other one, -0.1.
+    first = dict(game_id="g", timeslot=360, cashPosition=100.0, capacity_costs=-2.0, wholesale_costs=-30.0, ownImbalanceKwh=-2.0, gridImbalance=5.5,
+                 customerCount=30, consumptionShare=pytest.approx(0.75), productionShare=0.0, customerNetDemand=-100.0, marketPosition=1,
+                 consumption_profit=12.0, wholesalePrice=30.0, ownWholesalePrice=25.5, tariff_publication=True)
+    assert got[0].asDict() == first | dict(balancing_costs=-5.0, reward=-25.0) and got[1].asDict() == first | dict(balancing_costs=-4.0, reward=-24.0)
+    last = got[2]
+    assert len(got) == 3 and (last.timeslot, last.wholesalePrice, last.reward, last.tariff_publication) == (362, None, 11.0, False)
+
+
 def test_offline_dataset_written(spark, tiny):
     df = plans.offline_dataset(spark, tiny)
     assert df.count() > 0

@@ -128,20 +128,12 @@ def offline_dataset(
     settlements gives k rows. tariff_publication flags slots with an own
     consumption-tariff publication.
     """
-    acc = game_files.broker_accounting(lines, broker)
-    imb = game_files.imbalance_stats(lines, broker)
+    out = game_files.hourly_values(lines, broker)
     shares = market_shares(reports, broker).drop("report_timeslot")
     pos = tariff_market_position(tx, broker).select(*KEY, "customerNetDemand", "marketPosition", "consumption_profit")
-    clearing = game_files.market_clearing_prices(lines).select(*KEY, "wholesalePrice")
-    own_price = game_files.own_market_prices(lines, broker)
-    balancing = balancing_costs(bal, broker)
-    flags = game_files.tariff_publication_flags(lines, broker).select(*KEY, "tariff_publication")
-    out = acc
-    for part in (imb, shares, pos, clearing, own_price, balancing):
+    for part in (shares, pos, balancing_costs(bal, broker)):
         out = out.join(part, KEY, "inner")
-    out = compose_reward(out).join(flags, KEY, "left")
-    out = out.withColumn("tariff_publication", F.coalesce(F.col("tariff_publication"), F.lit(False)))
-    return out.select(*OFFLINE_COLUMNS)
+    return compose_reward(out).select(*OFFLINE_COLUMNS)
 
 
 def write_offline_dataset(df: DataFrame, path: str) -> None:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from voltaic.operators import policy
-from voltaic.operators.forecast import bank_drift, current_version, forest, model_input, next_version
+from voltaic.operators.forecast import at_horizon, bank_drift, current_version, forest, next_version
 from voltaic.plans import models
 from voltaic.session import fresh_dir
 
@@ -105,11 +105,13 @@ def test_drift_of_a_saved_bank(spark):
     """The second half of the games follows another demand, which the forest of the first game cannot know."""
     rows = [("r", game, t, 0, float(t % 5) + 3.0 * (game == 2), float(t % 5), [1.0], "train" if game == 0 and t < 60 else "test")
             for game in range(3) for t in range(80)]
-    data = model_input(spark.createDataFrame(
-        rows, "run_id string, game_no long, timeslot long, h int, label double, past_demand double, features array<double>, part string"))
+    data = spark.createDataFrame(
+        rows, "run_id string, game_no long, timeslot long, h int, label double, past_demand double, features array<double>, part string"
+    ).selectExpr("run_id", "game_no", "timeslot", "features", "array(struct(h, label, past_demand, part)) steps")
+    first = at_horizon(data, 0)
     bank = fresh_dir(spark, "test-drift")
     version = next_version(spark, bank)
-    model = forest(5).fit(data.filter("part = 'train'"))
+    model = forest(5).fit(first.filter("part = 'train'"))
     for h in range(24):
         model.write().save(f"{version}/h={h}")
     with pytest.raises(FileNotFoundError):
@@ -117,5 +119,23 @@ def test_drift_of_a_saved_bank(spark):
     spark.range(1).write.parquet(f"{version}/scores")
     found = {r.game_no: r for r in bank_drift(spark, data, bank).collect()}
     assert set(found) == {1, 2} and {r.n for r in found.values()} == {80} and found[2].mse > found[1].mse + 5
-    errors = [(r.prediction - r.label) ** 2 for r in model.transform(data.filter("game_no = 0 and part = 'test'")).collect()]
+    errors = [(r.prediction - r.label) ** 2 for r in model.transform(first.filter("game_no = 0 and part = 'test'")).collect()]
     assert found[1].holdout_mse == pytest.approx(np.mean(errors))
+
+
+def test_bank_history_keeps_every_version(spark, sf01, tmp_path):
+    rows = {(r.version, r.h): r for r in models.forecast_bank_history(spark, sf01, 2, str(tmp_path / "bank")).collect()}
+    steps = models.forecast_training_set(spark, sf01).select("run_id", "h").toPandas()
+    for (version, h), r in rows.items():
+        n_train = n_new = 0
+        for n in steps[steps["h"] == h].groupby("run_id").size():
+            known = n - math.ceil(n / 4)
+            arriving = math.ceil(known / 4)
+            batches = [1 + i * 2 // arriving for i in range(arriving)]
+            n_train += known - arriving + sum(b <= version for b in batches)
+            n_new += batches.count(version) if version else 0
+        assert (r.n_train, r.n_new) == (n_train, n_new)
+        before = rows.get((version - 1, h))
+        assert r.gain == (pytest.approx(before.mse - r.mse) if before else None)
+    assert {v for v, _ in rows} == {0, 1, 2}
+    assert sorted(p.name for p in (tmp_path / "bank").glob("version=*")) == ["version=0", "version=1", "version=2"]

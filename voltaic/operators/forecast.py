@@ -4,9 +4,10 @@ The training set pairs each logged step t and horizon h with the demand that
 followed (label y(t + h + 1)) and a demand value from a day before
 (y(t - 25 - h)), both found by equi-joins on computed slot keys. One forest per
 horizon is fitted with MLlib (distributed tree induction); the 24 fits are
-independent jobs submitted concurrently from a small thread pool. Inputs are
-written to the shared folder before fitting, so each fit rereads a short
-lineage instead of recomputing the joins.
+independent jobs submitted concurrently from a small thread pool. Their input is
+written to the shared folder once, with one row per logged slot: its feature
+vector and, for each horizon, the label and the past demand. A fit adds its own
+horizon's past demand to the vector as it reads.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.functions.ordered import ordinal
@@ -24,7 +25,7 @@ from voltaic.functions.schemas import OBS_SCALARS, OBS_VECTORS
 from voltaic.operators.features import HORIZONS, forecast_vector, log_observations
 from voltaic.operators.runs import chronological_split
 from voltaic.operators.wholesale import RUN, number_games, parsed_log
-from voltaic.session import fresh_dir, numbered_folders
+from voltaic.session import numbered_folders, stage_table
 
 GAME = [RUN, "game_no"]
 FIT_THREADS = 8
@@ -37,22 +38,32 @@ def demand_by_slot(obs: DataFrame, log: DataFrame) -> DataFrame:
     return g.select(*GAME, "timeslot", F.col("r.seq").alias("seq"), F.col("r.sum_mWh").alias("y"))
 
 
-def training_rows(log: DataFrame, obs: DataFrame | None = None) -> DataFrame:
-    """Every (run, game, slot row t, h) with label y(t + h + 1) (NULL when absent),
-    past_demand y(t - 25 - h) and the 338-value forecasting features of row t.
-    ``obs`` may pass in ``log_observations(log)`` already built."""
-    obs = obs if obs is not None else log_observations(log)
+def horizon_steps(log: DataFrame, obs: DataFrame) -> DataFrame:
+    """Every (run, game, slot row t, h) with label y(t + h + 1) (NULL when absent)
+    and past_demand y(t - 25 - h), without the features."""
     slots = demand_by_slot(obs, log)
     rows = slots.select(*GAME, "timeslot", "seq", F.explode(F.sequence(F.lit(0), F.lit(HORIZONS - 1))).alias("h"))
     y = slots.select(*GAME, F.col("timeslot").alias("__ts"), "y")
     lab = y.withColumnRenamed("__ts", "__lt").withColumnRenamed("y", "label")
     past = y.withColumnRenamed("__ts", "__pt").withColumnRenamed("y", "past_demand")
     rows = rows.withColumns({"__lt": F.col("timeslot") + F.col("h") + 1, "__pt": F.col("timeslot") - 25 - F.col("h")})
-    rows = rows.join(lab, [*GAME, "__lt"], "left").join(past, [*GAME, "__pt"], "left")
-    # Only these narrow rows are joined per horizon; the features join once per slot and are spread last.
-    steps = rows.groupBy(*GAME, "timeslot", "seq").agg(F.collect_list(F.struct("h", "label", "past_demand")).alias("__steps"))
-    feats = obs.select(RUN, "seq", forecast_vector().alias("features"))
-    return steps.join(feats, [RUN, "seq"]).select(*GAME, "timeslot", "features", F.inline("__steps")).select(
+    return rows.join(lab, [*GAME, "__lt"], "left").join(past, [*GAME, "__pt"], "left").drop("__lt", "__pt")
+
+
+def by_slot(steps: DataFrame, obs: DataFrame) -> DataFrame:
+    """One row per slot: its 338 forecasting features and ``steps``, the other columns of each horizon, NULL where it has none."""
+    values = [c for c in steps.columns if c not in (*GAME, "timeslot", "seq", "h")]
+    found = [F.max(F.when(F.col("h") == h, F.struct("h", *values))) for h in range(HORIZONS)]
+    slots = steps.groupBy(*GAME, "timeslot", "seq").agg(F.array(*found).alias("steps"))
+    return slots.join(obs.select(RUN, "seq", forecast_vector().alias("features")), [RUN, "seq"]).drop("seq")
+
+
+def training_rows(log: DataFrame, obs: DataFrame | None = None) -> DataFrame:
+    """Every (run, game, slot row t, h) with label y(t + h + 1) (NULL when absent),
+    past_demand y(t - 25 - h) and the 338-value forecasting features of row t.
+    ``obs`` may pass in ``log_observations(log)`` already built."""
+    obs = obs if obs is not None else log_observations(log)
+    return by_slot(horizon_steps(log, obs), obs).select(*GAME, "timeslot", "features", F.inline("steps")).select(
         *GAME, "timeslot", "h", "label", "past_demand", "features"
     )
 
@@ -68,11 +79,17 @@ def with_split(rows: DataFrame) -> DataFrame:
     return chronological_split(rows.withColumn("__order", key), [RUN], "__order").drop("__order")
 
 
-def model_input(rows: DataFrame) -> DataFrame:
-    """Adds the MLlib feature vector: the features (NULL as 0) then past_demand (NULL as 0)."""
-    vals = F.concat(F.transform("features", lambda x: F.coalesce(x, F.lit(0.0))),
-                    F.array(F.coalesce(F.col("past_demand"), F.lit(0.0))))
-    return rows.withColumn("vec", array_to_vector(vals))
+def at_horizon(data: DataFrame, h: int) -> DataFrame:
+    """One horizon's rows of the slot table with their model vector: the features, then past_demand (NULLs as 0)."""
+    step = F.get("steps", F.lit(h))
+    return data.withColumn("vec", model_vector(h)).select(*GAME, "timeslot", "vec", step.alias("step")).select(
+        *GAME, "timeslot", "vec", "step.*"
+    )
+
+
+def model_vector(h: int) -> Column:
+    past = F.coalesce(F.get("steps", F.lit(h))["past_demand"], F.lit(0.0))
+    return array_to_vector(F.concat(F.transform("features", lambda x: F.coalesce(x, F.lit(0.0))), F.array(past)))
 
 
 def forest(num_trees: int = 20, seed: int = 7, weight: str | None = None) -> RandomForestRegressor:
@@ -83,33 +100,13 @@ def forest(num_trees: int = 20, seed: int = 7, weight: str | None = None) -> Ran
     return rf
 
 
-def stage(spark: SparkSession, df: DataFrame, name: str, by_horizon: bool = False) -> DataFrame:
-    """Writes ``df`` to a fresh folder under the shared folder and reads it back.
-
-    With ``by_horizon`` the files are partitioned by ``h``, so a filter on one
-    horizon reads only that horizon's files.
-    """
-    path = fresh_dir(spark, name)
-    writer = df.write.mode("overwrite")
-    if by_horizon:
-        writer = writer.partitionBy("h")
-    writer.parquet(path)
-    return spark.read.parquet(path)
-
-
-def _mse(pred: DataFrame) -> float | None:
-    return pred.agg(F.avg(F.pow(F.col("prediction") - F.col("label"), 2))).first()[0]
-
-
-def prepare(spark: SparkSession, log: DataFrame) -> DataFrame:
-    """Every training row (labelled or not) with its model vector, computed once
-    and staged partitioned by horizon; fitting, refitting and prediction read it."""
-    return stage(spark, model_input(training_rows(log)), "forecast-rows", by_horizon=True)
-
-
-def split_rows(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """The labelled prepared rows with their chronological part, staged by horizon."""
-    return stage(spark, with_split(rows.filter(F.col("label").isNotNull())), "forecast-split", by_horizon=True)
+def prepare(log: DataFrame) -> DataFrame:
+    """The slot table of all logged rows, labelled or not, written once. Labelled
+    steps also have their chronological ``part``, over a run's rows of all horizons."""
+    obs = log_observations(log)
+    steps = stage_table(horizon_steps(log, obs), "forecast-steps")
+    parts = with_split(steps.filter(F.col("label").isNotNull())).select(*GAME, "timeslot", "h", "part")
+    return stage_table(by_slot(steps.join(parts, [*GAME, "timeslot", "h"], "left"), obs), "forecast-slots")
 
 
 def next_version(spark: SparkSession, bank: str) -> str:
@@ -125,68 +122,76 @@ def current_version(spark: SparkSession, bank: str) -> str:
     return f"{bank}/version={complete[-1]}"
 
 
-def train_bank(spark: SparkSession, data: DataFrame, bank: str, num_trees: int = 20) -> DataFrame:
-    """Fits, saves and reloads one forest per horizon on the train part of the
-    split rows; scores the held-out rows (validation and test) with the reloaded
-    models. The forests become the bank's current version."""
-    path = next_version(spark, bank)
+def fit_bank(data: DataFrame, path: str, used: Column, new: Column, held: Column, weight_new: float = 10.0,
+             num_trees: int = 20, seed: int = 0) -> list[Row]:
+    """Fits one forest per horizon on the ``used`` steps, of which ``new`` ones
+    weigh more, saves them at ``path`` and scores the ``held`` steps with the
+    reloaded ones. Returns counts and errors by horizon; one without used steps
+    has no forest and no errors."""
+    weight = F.when(new, F.lit(weight_new)).otherwise(F.lit(1.0))
 
-    def fit(h: int) -> tuple:
-        part = data.filter(F.col("h") == h)
-        train = part.filter(F.col("part") == "train")
-        is_train = F.col("part") == "train"
+    def fit(h: int) -> Row:
+        part = at_horizon(data, h).filter(F.col("label").isNotNull())
         # One pass for the sizes and the training mean.
-        n_train, n_hold, mean = part.agg(
-            F.count(F.when(is_train, F.lit(1))), F.count(F.when(~is_train, F.lit(1))),
-            F.avg(F.when(is_train, F.col("label"))),
+        n_used, n_new, n_held, mean = part.agg(
+            F.count(F.when(used, 1)), F.count(F.when(used & new, 1)), F.count(F.when(held, 1)), F.avg(F.when(used, F.col("label")))
         ).first()
-        if n_train == 0:
-            return (h, 0, n_hold, None, None)
-        forest(num_trees, seed=h).fit(train).write().overwrite().save(f"{path}/h={h}")
-        model = RandomForestRegressionModel.load(f"{path}/h={h}")
-        if not n_hold:
-            return (h, n_train, 0, None, None)
-        err = F.col("prediction") - F.col("label")
-        mse, mse_mean = model.transform(part.filter(~is_train)).agg(
-            F.avg(err * err), F.avg(F.pow(F.col("label") - F.lit(mean), 2))
-        ).first()
-        return (h, n_train, n_hold, mse, mse_mean)
+        mse = mse_mean = None
+        if n_used:
+            forest(num_trees, seed + h, "w").fit(part.filter(used).withColumn("w", weight)).write().overwrite().save(f"{path}/h={h}")
+        if n_used and n_held:
+            scored = RandomForestRegressionModel.load(f"{path}/h={h}").transform(part.filter(held))
+            mse, mse_mean = scored.agg(*[F.avg(F.pow(guess - F.col("label"), 2)) for guess in (F.col("prediction"), F.lit(mean))]).first()
+        return Row(h=h, n_used=n_used, n_new=n_new, n_held=n_held, mse=mse, mse_mean=mse_mean)
 
     with ThreadPoolExecutor(FIT_THREADS) as pool:
-        rows = list(pool.map(fit, range(HORIZONS)))
-    scores = spark.createDataFrame(rows, "h int, n_train bigint, n_holdout bigint, mse double, mse_mean double")
+        return list(pool.map(fit, range(HORIZONS)))
+
+
+def save_scores(spark: SparkSession, rows: list[tuple], schema: str, path: str) -> DataFrame:
+    """Writes a version's scores, which completes it."""
+    scores = spark.createDataFrame(rows, schema)
     scores.write.parquet(f"{path}/scores")
     return scores
 
 
-def predict(spark: SparkSession, rows: DataFrame, bank: str, *keep: str) -> DataFrame:
-    """Every prepared row (labelled or not) scored by its horizon's forest in the
-    bank's current version (NULL for a horizon that had no training rows, hence
-    no forest); ``keep`` names further columns to return."""
+def train_bank(spark: SparkSession, data: DataFrame, bank: str, num_trees: int = 20) -> DataFrame:
+    """Fits, saves and reloads one forest per horizon on the train part of the
+    slot table; scores the held-out steps (validation and test) with the reloaded
+    models. The forests become the bank's current version."""
+    path, train = next_version(spark, bank), F.col("part") == "train"
+    rows = [(r.h, r.n_used, r.n_held, r.mse, r.mse_mean) for r in fit_bank(data, path, train, F.lit(False), ~train, num_trees=num_trees)]
+    return save_scores(spark, rows, "h int, n_train bigint, n_holdout bigint, mse double, mse_mean double", path)
+
+
+def predict(spark: SparkSession, data: DataFrame, bank: str, *keep: str) -> DataFrame:
+    """Every step of the slot table (labelled or not) scored by its horizon's
+    forest in the bank's current version (NULL for a horizon that had no training
+    rows, hence no forest); ``keep`` names further values of the steps to return.
+    All forests score a slot as its row is read."""
     path = current_version(spark, bank)
-    parts = []
+    found = []
     for h in range(HORIZONS):
-        model = load_model(f"{path}/h={h}")
-        part = rows.filter(F.col("h") == h)
-        # A horizon with no training rows has no model and no prediction.
-        parts.append(model.transform(part) if model else part.withColumn("prediction", F.lit(None).cast("double")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*GAME, "timeslot", "h", "prediction", *keep)
+        prediction = F.lit(None).cast("double")
+        if model := load_model(f"{path}/h={h}"):
+            data = model.setPredictionCol(f"prediction_{h}").transform(data.withColumn("vec", model_vector(h))).drop("vec")
+            prediction = F.col(f"prediction_{h}")
+        step = F.get("steps", F.lit(h))
+        found.append(F.struct(F.lit(h).alias("h"), prediction.alias("prediction"), *[step[c].alias(c) for c in keep]))
+    return data.select(*GAME, "timeslot", F.inline(F.array(*found)))
 
 
 def bank_drift(spark: SparkSession, data: DataFrame, bank: str) -> DataFrame:
     """Each forest's mean squared error on every later game, compared with its
     holdout error: a ratio well above 1 says that the bank needs a refresh.
 
-    ``data`` are the split rows that the bank was trained on. A game is later when
+    ``data`` is the slot table that the bank was trained on. A game is later when
     it follows, in its run, the last game with training rows; the holdout error
     is that over the held-out rows of games which also have training rows.
     """
-    trained = data.filter("part = 'train'").groupBy(*GAME).agg(F.lit(True).alias("__trained"))
+    trained = data.filter(F.exists("steps", lambda s: s["part"] == "train")).groupBy(*GAME).agg(F.lit(True).alias("__trained"))
     last = trained.groupBy(RUN).agg(F.max("game_no").alias("__last"))
-    held = predict(spark, data.filter("part != 'train'"), bank, "label").join(last, RUN).join(trained, GAME, "left")
+    held = predict(spark, data, bank, "label", "part").filter("part != 'train'").join(last, RUN).join(trained, GAME, "left")
     error = F.avg(F.pow(F.col("prediction") - F.col("label"), 2))
     usual = held.filter("__trained").groupBy("h").agg(error.alias("holdout_mse"))
     later = held.filter("game_no > __last").groupBy("h", *GAME).agg(F.count(F.lit(1)).alias("n"), error.alias("mse"))
@@ -205,34 +210,46 @@ def load_model(path: str) -> RandomForestRegressionModel | None:
         raise
 
 
-def refresh_bank(spark: SparkSession, rows: DataFrame, bank: str, weight_new: float = 10.0,
-                 num_trees: int = 20) -> DataFrame:
+def refresh_bank(spark: SparkSession, data: DataFrame, bank: str, weight_new: float = 10.0, num_trees: int = 20) -> DataFrame:
     """Refits each horizon's forest from scratch on the train (weight 1) and
-    validation (weight ``weight_new``) parts of the prepared rows and scores the
+    validation (weight ``weight_new``) parts of the slot table and scores the
     test part. The refitted forests take the place of the bank's old ones."""
-    path = next_version(spark, bank)
-    data = split_rows(spark, rows).withColumn(
-        "w", F.when(F.col("part") == "validation", F.lit(weight_new)).otherwise(F.lit(1.0))
-    )
+    path, test, new = next_version(spark, bank), F.col("part") == "test", F.col("part") == "validation"
+    found = fit_bank(data, path, ~test, new, test, weight_new, num_trees, seed=100)
+    rows = [(r.h, r.n_used - r.n_new, r.n_new, r.n_used + (weight_new - 1) * r.n_new, r.mse) for r in found]
+    return save_scores(spark, rows, "h int, n_old bigint, n_new bigint, total_weight double, mse double", path)
 
-    def fit(h: int) -> tuple:
-        part = data.filter(F.col("h") == h)
-        n_old, n_new, n_test = part.agg(
-            *[F.count(F.when(F.col("part") == p, F.lit(1))) for p in ("train", "validation", "test")]
-        ).first()
-        if n_old + n_new == 0:
-            return (h, n_old, n_new, float(n_old + weight_new * n_new), None)
-        fit_rows = part.filter(F.col("part") != "test")
-        forest(num_trees, seed=100 + h, weight="w").fit(fit_rows).write().overwrite().save(f"{path}/h={h}")
-        model = RandomForestRegressionModel.load(f"{path}/h={h}")
-        mse = _mse(model.transform(part.filter(F.col("part") == "test"))) if n_test else None
-        return (h, n_old, n_new, float(n_old + weight_new * n_new), mse)
 
-    with ThreadPoolExecutor(FIT_THREADS) as pool:
-        rows = list(pool.map(fit, range(HORIZONS)))
-    scores = spark.createDataFrame(rows, "h int, n_old bigint, n_new bigint, total_weight double, mse double")
-    scores.write.parquet(f"{path}/scores")
-    return scores
+def bank_history(spark: SparkSession, log: DataFrame, bank: str, refreshes: int = 2, num_trees: int = 20) -> DataFrame:
+    """What each of several refreshes brings: size and error of every version of a bank.
+
+    Each run's steps of a horizon are split in order of time. Version 0 is fitted
+    on the train parts. The validation parts arrive in ``refreshes`` batches; each
+    gives a version fitted from scratch on all steps so far, the latest batch
+    weighing ten times. All versions stay in the bank, and each is scored on the
+    test parts as reloaded. ``gain`` is how much lower the error is than before.
+    """
+    obs = log_observations(log)
+    steps = stage_table(horizon_steps(log, obs), "forecast-steps").filter(F.col("label").isNotNull())
+    steps = steps.withColumn("__order", F.col("game_no") * F.lit(1_000_000) + F.col("timeslot"))
+    steps = stage_table(chronological_split(steps, [RUN, "h"], "__order"), "forecast-parts")
+    arriving = ordinal(steps.filter("part = 'validation'"), [RUN, "h"], "__order", "__i")
+    sizes = arriving.groupBy(RUN, "h").agg(F.count(F.lit(1)).alias("__m"))
+    batch = (F.lit(1) + F.floor(F.col("__i") * refreshes / F.col("__m"))).cast("int")
+    arriving = arriving.join(sizes, [RUN, "h"]).select(*GAME, "timeslot", "h", batch.alias("batch"))
+    steps = steps.join(arriving, [*GAME, "timeslot", "h"], "left").withColumn("batch", F.when(F.col("part") == "train", 0).otherwise(F.col("batch")))
+    data = stage_table(by_slot(steps.select(*GAME, "timeslot", "seq", "h", "label", "past_demand", "part", "batch"), obs), "forecast-slots")
+    before: dict[int, float | None] = {}
+    rows = []
+    for version in range(refreshes + 1):
+        path, batch = next_version(spark, bank), F.col("batch")
+        new = (batch == version) if version else F.lit(False)
+        found = [r for r in fit_bank(data, path, batch <= version, new, F.col("part") == "test", num_trees=num_trees) if r.n_used]
+        own = [(version, r.h, r.n_used, r.n_new, r.mse, before[r.h] - r.mse if before.get(r.h) is not None and r.mse is not None else None) for r in found]
+        save_scores(spark, own, "version int, h int, n_train bigint, n_new bigint, mse double, gain double", path)
+        before = {r.h: r.mse for r in found}
+        rows += own
+    return spark.createDataFrame(rows, "version int, h int, n_train bigint, n_new bigint, mse double, gain double")
 
 
 def forecast_errors(spark: SparkSession, log: DataFrame, error_log: str) -> DataFrame:
@@ -249,7 +266,7 @@ def forecast_errors(spark: SparkSession, log: DataFrame, error_log: str) -> Data
         *GAME, "timeslot", F.col("h").cast("int").alias("h"), (-F.col("v") / F.lit(1000.0)).alias("prediction")
     )
     pairs = pred.join(truth, [*GAME, "timeslot", "h"]).filter(F.col("prediction").isNotNull())
-    pairs = stage(spark, pairs, "forecast-errors")
+    pairs = stage_table(pairs, "forecast-errors")
     pairs.select("run_id", "game_no", "timeslot", "h", "prediction", "truth").write.mode("append").parquet(error_log)
     err = F.abs(F.col("prediction") - F.col("truth"))
     return pairs.groupBy("h").agg(F.count(F.lit(1)).alias("n"), F.avg(err).alias("mae"), F.max(err).alias("max_error"))
@@ -275,7 +292,7 @@ def evaluate_forecaster(spark: SparkSession, log: DataFrame, lead: int = 10, num
     cells += [F.col(n) for n in OBS_SCALARS] + [F.col("sum_mWh")]
     vec = array_to_vector(F.array(*[F.coalesce(c.cast("double"), F.lit(0.0)) for c in cells]))
     d = chronological_split(d.select(RUN, "seq", "label", vec.alias("vec")), [RUN], "seq")
-    d = stage(spark, d, "evaluate-forecaster")
+    d = stage_table(d, "evaluate-forecaster")
     train = d.filter(F.col("part") != "test")
     test = d.filter(F.col("part") == "test")
     model = forest(num_trees, seed=11).fit(train)

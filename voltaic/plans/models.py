@@ -27,23 +27,22 @@ def forecast_training_set(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_forecasters(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    rows = forecast.prepare(spark, wholesale_log(spark, root))
-    return forecast.train_bank(spark, forecast.split_rows(spark, rows), path or bank_path(spark))
+    return forecast.train_bank(spark, forecast.prepare(wholesale_log(spark, root)), path or bank_path(spark))
 
 
 def predict_demand(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Scores every (run, game, row, horizon) with the saved bank at ``path``;
     without a path the bank is first trained on these tables."""
-    rows = forecast.prepare(spark, wholesale_log(spark, root))
+    data = forecast.prepare(wholesale_log(spark, root))
     if path is None:
         path = bank_path(spark)
-        forecast.train_bank(spark, forecast.split_rows(spark, rows), path)
-    return forecast.predict(spark, rows, path)
+        forecast.train_bank(spark, data, path)
+    return forecast.predict(spark, data, path)
 
 
 def forecast_bank_drift(spark: SparkSession, root: str) -> DataFrame:
     """Trains the bank and compares its error on each later game with its holdout error."""
-    data = forecast.split_rows(spark, forecast.prepare(spark, wholesale_log(spark, root)))
+    data = forecast.prepare(wholesale_log(spark, root))
     forecast.train_bank(spark, data, bank_path(spark))
     return forecast.bank_drift(spark, data, bank_path(spark))
 
@@ -51,8 +50,12 @@ def forecast_bank_drift(spark: SparkSession, root: str) -> DataFrame:
 def refresh_forecasters(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Refits the bank with the newer rows weighted and saves it in place of the
     bank at ``path``, or of that in the shared folder."""
-    rows = forecast.prepare(spark, wholesale_log(spark, root))
-    return forecast.refresh_bank(spark, rows, path or bank_path(spark))
+    return forecast.refresh_bank(spark, forecast.prepare(wholesale_log(spark, root)), path or bank_path(spark))
+
+
+def forecast_bank_history(spark: SparkSession, root: str, refreshes: int = 2, path: str | None = None) -> DataFrame:
+    """Training size and error of every version of a bank that is refreshed as its log grows."""
+    return forecast.bank_history(spark, wholesale_log(spark, root), path or fresh_dir(spark, "forecaster-history"), refreshes)
 
 
 def forecast_errors(spark: SparkSession, root: str, error_log: str | None = None) -> DataFrame:

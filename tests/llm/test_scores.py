@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
@@ -80,3 +81,12 @@ def test_small_language_keeps_its_model(documents):
     texts = [row.tobytes().decode("utf-32-le") for row in letters]  # over four million different letter n-grams
     models = fit_models(documents([*texts, "few words"], lang=["aa"] * 84 + ["zz"]))
     assert set(models) == {"aa", "zz"} and len(models["aa"].keys[-1]) > 4_000_000 and len(models["zz"].keys[-1]) == 10
+
+
+def test_perplexity_rejects_poor_texts_and_keeps_good_ones(spark):
+    """Labels play no part in the rules, so all of them are held out."""
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("documents", "labels"))
+    judged = apply_quality_rules(docs).where("NOT base_failed").join(labels.where("quality IS NOT NULL"), "doc_id")
+    kept = {r.quality: r.share for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[1] >= 0.99 and kept[0] < 0.35

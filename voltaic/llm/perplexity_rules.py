@@ -4,7 +4,9 @@ The language model gives each word a probability, letter by letter, from the
 letters before it (interpolated modified Kneser-Ney). Spark counts the corpus's
 words and their letter n-grams; the model is one sorted array of n-gram keys per
 order with probabilities beside it. Texts whose perplexity is far below or above
-what is usual in their language are rejected.
+what is usual in their language are rejected. It is taken per letter and per word,
+as junk may hide in one of them: signs after every word are easy to foresee and
+only make words dearer, and signs between words are words of a usual price.
 """
 
 from __future__ import annotations
@@ -61,7 +63,8 @@ def repeated_words(words: Sequence[str], window: int = 3) -> int:
 def letter_keys(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The key of each letter with the ``ORDER`` - 1 letters before it, and the number of keys of each word."""
     text = "".join(chr(BEGIN) * (ORDER - 1) + word + chr(END) for word in words)
-    codes = (np.frombuffer(text.encode("utf-32-le"), "<u4") & 0xFFFF).astype(np.uint64)
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    codes = np.where(codes > 0xFFFF, 0xD800 + codes % 2048, codes).astype(np.uint64)  # codes that no letter has
     keys = np.zeros(max(0, len(codes) - ORDER + 1), np.uint64)
     for k in range(ORDER):
         keys = keys << LETTER | codes[k : k + len(keys)]
@@ -175,7 +178,7 @@ def fit_models(docs: DataFrame) -> dict[str, LetterModel]:
     }
 
 
-MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double"
+MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double, log_word_perplexity double"
 
 
 def measure(docs: DataFrame, models: dict[str, LetterModel]) -> DataFrame:
@@ -203,9 +206,9 @@ def measure(docs: DataFrame, models: dict[str, LetterModel]) -> DataFrame:
                     total = sum(map(known[lang].__getitem__, words))
                     rows.append((
                         len(words), chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(words),
-                        -total / (chars + len(words)) if words else None,
+                        -total / (chars + len(words)) if words else None, -total / len(words) if words else None,
                     ))
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 5 + [pa.float64()])]
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 5 + [pa.float64()] * 2)]
                 names = [c.split()[0] for c in MEASURES.split(", ")]
                 yield pa.record_batch([batch.column(0), batch.column(1), *columns], names=["doc_id", "lang", *names])
 
@@ -213,31 +216,48 @@ def measure(docs: DataFrame, models: dict[str, LetterModel]) -> DataFrame:
     return texts.mapInArrow(each, f"doc_id long, lang string, {MEASURES}")
 
 
-def apply_quality_rules(docs: DataFrame, least_words: int = 50, repeat_percent: int = 50, reach: float = 8.0) -> DataFrame:
+#: Log perplexities, and how far from the median a long text may always be.
+BANDS = {"log_perplexity": 0.02, "log_word_perplexity": 0.2}
+
+
+def with_bands(judged: DataFrame, reach: float) -> DataFrame:
+    """Adds ``usual``: whether both perplexities are within the bands of the text's language.
+
+    The mean of n words strays from the language's median by about 1 / sqrt(n). So
+    deviations times sqrt(n) are compared, over all documents that pass the base
+    rules; those beyond ``reach`` times their quartiles are unusual.
+    """
+    good = judged.where(~F.col("base_failed"))
+    middles = good.groupBy("lang").agg(*[F.percentile_approx(c, 0.5, 10_000).alias(f"middle_{c}") for c in BANDS])
+    middles = F.broadcast(middles)  # one row for each language, of which the models hold as many
+    size = F.sqrt("n_words")
+    stray = {c: (F.col(c) - F.col(f"middle_{c}")) * size for c in BANDS}
+    quarters = good.join(middles, "lang").groupBy("lang").agg(
+        *[F.percentile_approx(stray[c], [0.25, 0.75], 10_000).alias(f"quarters_{c}") for c in BANDS]
+    )
+    usual = F.lit(True)
+    for c, slack in BANDS.items():
+        low, high = (F.col(f"quarters_{c}")[i] * reach for i in (0, 1))
+        usual &= F.coalesce(stray[c].between(low - slack * size, high + slack * size), F.lit(True))
+    return judged.join(middles, "lang", "left").join(F.broadcast(quarters), "lang", "left").withColumn("usual", usual)
+
+
+def apply_quality_rules(docs: DataFrame, least_words: int = 50, repeat_percent: int = 50, reach: float = 6.0) -> DataFrame:
     """Judges every document's whole text by the rules.
 
     ``base_failed`` is true with fewer than ``least_words`` words or when more
     than ``repeat_percent`` of the words repeat. Of the rest, those are kept whose
-    log perplexity lies within ``reach`` quartile distances of the median of
-    their language (null counts as a language of its own), measured over all
-    documents that pass the base rules.
+    perplexity is usual in their language (see ``with_bands``; null counts as a
+    language of its own).
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``word_chars``,
-    ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``kept``
-    and ``log_perplexity``. Null and empty texts have no words and fail.
+    ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``kept``,
+    ``log_perplexity`` (per letter) and ``log_word_perplexity``. Null and empty
+    texts have no words and fail.
     """
     measured = stage_table(measure(docs, fit_models(docs)), "text-measures")
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > repeat_percent * F.col("n_words"))
-    judged = measured.withColumn("base_failed", failed)
-    quarters = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000)
-    bands = judged.where(~failed).groupBy("lang").agg(quarters.alias("q")).select(
-        "lang",
-        (F.col("q")[1] - reach * (F.col("q")[1] - F.col("q")[0]) - 0.02).alias("lowest"),
-        (F.col("q")[1] + reach * (F.col("q")[2] - F.col("q")[1]) + 0.02).alias("highest"),
-    )
-    inside = F.col("log_perplexity").between(F.col("lowest"), F.col("highest"))
-    bands = F.broadcast(bands)  # one row for each language, of which the models hold as many
-    return judged.join(bands, "lang", "left").select(
+    return with_bands(measured.withColumn("base_failed", failed), reach).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"), "log_perplexity",
+        (~F.col("base_failed") & F.col("usual")).alias("kept"), *BANDS,
     )

@@ -8,6 +8,7 @@ import os
 import duckdb
 
 TABLES = [
+    "bid_clearings",
     "tariff_transactions", "market_share_reports", "balancing_transactions", "game_file_lines",
     "tariff_action_log", "tariff_reward_log", "wholesale_log", "broker_messages",
 ]

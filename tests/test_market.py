@@ -18,6 +18,8 @@ CASES = [
     ("market_clearing_prices", plans.MARKET_CLEARING_PRICES_SQL),
     ("tariff_publication_flags", plans.TARIFF_PUBLICATION_FLAGS_SQL),
     ("game_file_inventory", plans.GAME_FILE_INVENTORY_SQL),
+    ("hourly_margin", plans.HOURLY_MARGIN_SQL),
+    ("publication_effects", plans.PUBLICATION_EFFECTS_SQL),
 ]
 
 
@@ -110,3 +112,20 @@ def test_offline_dataset_written(spark, tiny):
     assert df.count() > 0
     assert df.columns == market.OFFLINE_COLUMNS
     assert df.filter(F.col("tariff_publication").isNull()).count() == 0
+
+
+def test_gaps_add_up(spark, sf01):
+    gaps = plans.offline_dataset_gaps(spark, sf01).collect()
+    whole = {r.game_id: r.n for r in plans.offline_dataset(spark, sf01).groupBy("game_id").agg(F.count_distinct("timeslot").alias("n")).collect()}
+    for game in {r.game_id for r in gaps}:
+        own = [r for r in gaps if r.game_id == game]
+        assert len(own) == 7 and len({r.slots + r.missing for r in own}) == 1 and all(r.only_missing <= r.missing for r in own)
+        assert {r.dataset_slots for r in own} == {whole.get(game, 0)}
+
+
+def test_gaps_by_hand(spark):
+    def keys(*slots):
+        return spark.createDataFrame([("g", t) for t in slots], "game_id string, timeslot long")
+
+    got = {tuple(r) for r in market.dataset_gaps({"a": keys(1, 2, 3, 3), "b": keys(2, 3), "c": keys(3, 4, None)}).collect()}
+    assert got == {("g", "a", 3, 1, 0, 1), ("g", "b", 2, 2, 0, 1), ("g", "c", 2, 2, 1, 1)}

@@ -8,7 +8,10 @@ joins run without further exchanges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import functools
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.sources import game_files
@@ -141,6 +144,77 @@ def write_offline_dataset(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def dataset_gaps(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """How many timeslots each of the dataset's sources has and lacks, per game.
+
+    Every source gives its (game_id, timeslot) keys one bit. ``missing`` timeslots
+    are in another source, ``only_missing`` ones in all others; ``dataset_slots``
+    are in all of them.
+    """
+    parts = [df.select(*KEY, F.lit(1 << k).alias("has")) for k, df in enumerate(sources.values())]
+    slots = functools.reduce(DataFrame.unionByName, parts).groupBy(*KEY).agg(F.bit_or("has").alias("has"))
+    every = (1 << len(parts)) - 1
+
+    def count(condition: Column) -> Column:
+        return F.count(F.when(condition & F.col("timeslot").isNotNull(), 1))
+
+    rows = []
+    for k, name in enumerate(sources):
+        here = F.col("has").bitwiseAND(1 << k) != 0
+        rows.append(F.struct(
+            F.lit(name).alias("source"), count(here).alias("slots"), count(~here).alias("missing"),
+            count(F.col("has") == every - (1 << k)).alias("only_missing"), count(F.col("has") == every).alias("dataset_slots"),
+        ))
+    return slots.groupBy("game_id").agg(F.array(*rows).alias("rows")).select("game_id", F.inline("rows"))
+
+
+def hourly_margin(tx: DataFrame, trades: DataFrame, bal: DataFrame, broker: str) -> DataFrame:
+    """What each timeslot earned the broker once its energy and its balancing are paid.
+
+    A trade counts in the slot of its delivery, however early it was made, and
+    once even if it was reported twice. Only games with trades count. All three
+    tables become rows of the same columns, so one aggregation adds them up.
+    """
+    sold = tx.filter(F.col("broker") == broker).select(*KEY, F.col("kwh").alias("retail_kwh"), F.col("charge").alias("retail_cash"))
+    once = trades.dropDuplicates(["trade_id"])
+    bought = once.select(
+        "game_id", F.col("delivery").alias("timeslot"), F.col("mwh").alias("traded_mwh"), (F.abs("mwh") * F.col("price")).alias("wholesale_cash")
+    )
+    settled = bal.filter(F.col("broker") == broker).select(*KEY, F.col("charge").alias("balancing_cash"))
+    rows = sold.unionByName(bought, True).unionByName(settled, True)
+    names = [c for c in rows.columns if c not in KEY]
+    sums = rows.groupBy(*KEY).agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in names])
+    margin = F.col("retail_cash") + F.col("wholesale_cash") + F.col("balancing_cash")
+    return sums.join(trades.select("game_id").distinct(), "game_id", "left_semi").withColumn("margin", margin)
+
+
+def publication_effects(published: DataFrame, tx: DataFrame, shares: DataFrame, broker: str) -> DataFrame:
+    """Profit per hour and customers from each tariff publication until the next.
+
+    ``published`` has the (game_id, timeslot) of publications, ``shares`` the
+    customer counts. A game's last period ends with its transactions. Games have
+    at most some thousand timeslots, so a period is spread over its slots and
+    meets the slots' profits in a plain join.
+    """
+    game = Window.partitionBy("game_id").orderBy("timeslot")
+    ends = tx.groupBy("game_id").agg(F.max("timeslot").alias("last"))
+    periods = published.select(*KEY).join(ends, "game_id", "left").select(
+        *KEY, F.coalesce(F.lead("timeslot").over(game) - 1, F.greatest("last", "timeslot")).alias("end")
+    )
+    own = tx.filter((F.col("broker") == broker) & (F.col("power_type") == "CONSUMPTION"))
+    hourly = own.groupBy("game_id", F.col("timeslot").alias("slot")).agg(F.sum("charge").alias("charge"))
+    spread = periods.select("*", F.explode(F.sequence("timeslot", "end")).alias("slot")).join(hourly, ["game_id", "slot"], "left")
+    profit = F.coalesce(F.sum("charge"), F.lit(0.0)) / F.count(F.lit(1))
+    found = spread.groupBy(*KEY, "end").agg(F.count(F.lit(1)).alias("n_slots"), profit.alias("profit_per_slot"))
+    for place, name in (("timeslot", "customers_start"), ("end", "customers_end")):
+        counts = shares.select("game_id", F.col("timeslot").alias(place), F.col("customerCount").alias(name))
+        found = found.join(counts, ["game_id", place], "left")
+    return found.select(
+        *KEY, "n_slots", "profit_per_slot", (F.col("profit_per_slot") - F.lag("profit_per_slot").over(game)).alias("profit_change"),
+        "customers_start", "customers_end", (F.col("customers_end") - F.col("customers_start")).alias("customer_change"),
+    )
+
+
 def season_standings(finals: DataFrame) -> DataFrame:
     """Ranks brokers by their mean final cash over all games (``game_id``, ``broker``, ``cash``).
 

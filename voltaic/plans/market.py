@@ -79,6 +79,32 @@ def offline_dataset(
     return spark.read.parquet(path)
 
 
+def offline_dataset_gaps(spark: SparkSession, root: str, broker: str = OWN_BROKER) -> DataFrame:
+    """Per game and source of the offline dataset, how many timeslots the source has and lacks."""
+    return market.dataset_gaps({
+        "broker_accounting": broker_accounting(spark, root, broker),
+        "imbalance_stats": imbalance_stats(spark, root, broker),
+        "market_shares": market_shares(spark, root, broker),
+        "tariff_market_position": tariff_market_position(spark, root, broker),
+        "market_clearing_prices": market_clearing_prices(spark, root),
+        "own_market_prices": own_market_prices(spark, root, broker),
+        "balancing_costs": balancing_costs(spark, root, broker),
+    })
+
+
+def hourly_margin(spark: SparkSession, root: str, broker: str = OWN_BROKER) -> DataFrame:
+    """The broker's margin per game and timeslot after energy bought ahead and balancing."""
+    tables = [read_table(spark, root, t) for t in ("tariff_transactions", "bid_clearings", "balancing_transactions")]
+    return market.hourly_margin(*tables, broker)
+
+
+def publication_effects(spark: SparkSession, root: str, broker: str = OWN_BROKER) -> DataFrame:
+    """Profit and customers from each of the broker's tariff publications until the next."""
+    return market.publication_effects(
+        tariff_publication_flags(spark, root, broker), read_table(spark, root, "tariff_transactions"), market_shares(spark, root, broker), broker
+    )
+
+
 TARIFF_MARKET_POSITION_SQL = """
 WITH d AS (
   SELECT game_id, timeslot, broker = 'Ember' AS own,
@@ -194,3 +220,32 @@ SELECT file_path, split_part(file_name, '.', 1) AS game_id,
   n_lines - n_blank = 0 AS is_empty
 FROM f
 """
+
+HOURLY_MARGIN_SQL = """
+WITH r AS (
+  SELECT game_id, timeslot, kwh AS k, charge AS c, NULL AS m, NULL AS w, NULL AS b FROM tariff_transactions WHERE broker = 'Ember'
+  UNION ALL
+  SELECT game_id, delivery, NULL, NULL, mwh, abs(mwh) * price, NULL
+  FROM (SELECT DISTINCT trade_id, game_id, delivery, mwh, price FROM bid_clearings)
+  UNION ALL
+  SELECT game_id, timeslot, NULL, NULL, NULL, NULL, charge FROM balancing_transactions WHERE broker = 'Ember')
+SELECT game_id, timeslot, coalesce(sum(k), 0) AS retail_kwh, coalesce(sum(c), 0) AS retail_cash, coalesce(sum(m), 0) AS traded_mwh,
+  coalesce(sum(w), 0) AS wholesale_cash, coalesce(sum(b), 0) AS balancing_cash,
+  coalesce(sum(c), 0) + coalesce(sum(w), 0) + coalesce(sum(b), 0) AS margin
+FROM r WHERE game_id IN (SELECT game_id FROM bid_clearings) GROUP BY game_id, timeslot
+"""
+
+PUBLICATION_EFFECTS_SQL = f"""
+WITH p AS (SELECT game_id, timeslot, lead(timeslot) OVER (PARTITION BY game_id ORDER BY timeslot) AS following
+           FROM ({TARIFF_PUBLICATION_FLAGS_SQL}) f),
+l AS (SELECT game_id, max(timeslot) AS final FROM tariff_transactions GROUP BY game_id),
+e AS (SELECT p.game_id, p.timeslot, coalesce(following - 1, greatest(p.timeslot, final)) AS until FROM p LEFT JOIN l USING (game_id)),
+s AS (SELECT * FROM ({MARKET_SHARES_SQL}) m),
+g AS (SELECT e.game_id, e.timeslot, until, until - e.timeslot + 1 AS n_slots, coalesce(sum(t.charge), 0) / (until - e.timeslot + 1) AS profit
+      FROM e LEFT JOIN (SELECT * FROM tariff_transactions WHERE broker = 'Ember' AND power_type = 'CONSUMPTION') t
+        ON t.game_id = e.game_id AND t.timeslot BETWEEN e.timeslot AND until
+      GROUP BY e.game_id, e.timeslot, until)
+SELECT g.game_id, g.timeslot, n_slots, profit, profit - lag(profit) OVER (PARTITION BY g.game_id ORDER BY g.timeslot) AS profit_change,
+  a.customerCount AS customers_start, b.customerCount AS customers_end, b.customerCount - a.customerCount AS customer_change
+FROM g LEFT JOIN s a ON a.game_id = g.game_id AND a.timeslot = g.timeslot LEFT JOIN s b ON b.game_id = g.game_id AND b.timeslot = g.until
+"""

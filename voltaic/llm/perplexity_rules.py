@@ -29,8 +29,10 @@ LETTER = np.uint64(16)
 BEGIN, END = 2, 3
 BREAKS = "\t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
-#: Distinct words that one Python worker remembers at a time.
-WORDS_KEPT = 400_000
+#: Distinct words of a language that one Python worker counts before it passes them on.
+WORDS_COUNTED = 400_000
+#: Words of a language whose probability one Python worker remembers. Workers stay alive between jobs and keep their memory.
+WORDS_KEPT = 100_000
 
 
 def split_words(text: str) -> list[str]:
@@ -144,7 +146,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found.setdefault(lang, Counter()).update(split_words(text.as_py() or ""))
-                if len(found[lang]) > WORDS_KEPT:
+                if len(found[lang]) > WORDS_COUNTED:
                     yield from rows()
         yield from rows()
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from voltaic.operators import policy
-from voltaic.operators.forecast import at_horizon, bank_drift, current_version, forest, next_version
+from voltaic.operators.forecast import Version, at_horizon, bank_drift, current_version, fit_bank, forest, next_version
 from voltaic.plans import models
 from voltaic.session import fresh_dir
 
@@ -139,3 +139,23 @@ def test_bank_history_keeps_every_version(spark, sf01, tmp_path):
         assert r.gain == (pytest.approx(before.mse - r.mse) if before else None)
     assert {v for v, _ in rows} == {0, 1, 2}
     assert sorted(p.name for p in (tmp_path / "bank").glob("version=*")) == ["version=0", "version=1", "version=2"]
+
+
+def test_vectors_are_built_once_for_all_versions(spark):
+    """Counts how often the features of made-up slots are made while three versions are fitted."""
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def features(t):
+        made.add(1)
+        return [float(t % 5)]
+
+    rows = [("r", 0, t, float(t % 5), t // 20) for t in range(80)]
+    data = spark.createDataFrame(rows, "run_id string, game_no long, timeslot long, label double, batch int").select(
+        "run_id", "game_no", "timeslot", features("timeslot").alias("features"), F.expr("array(struct(label, 0D past_demand, batch)) steps"))
+    bank, batch = fresh_dir(spark, "test-versions"), F.col("batch")
+    versions = [Version(next_version(spark, bank, k), batch <= k, batch == k) for k in range(3)]
+    fitted = fit_bank(data, versions, batch == 3, num_trees=2)
+    assert [(r[0].n_used, r[0].n_new, r[0].n_held) for r in fitted] == [(20, 20, 20), (40, 20, 20), (60, 20, 20)]
+    assert all(r[0].mse < r[0].mse_mean and r[1].mse is None for r in fitted)
+    assert made.value == len(rows)

@@ -6,13 +6,15 @@ followed (label y(t + h + 1)) and a demand value from a day before
 horizon is fitted with MLlib (distributed tree induction); the 24 fits are
 independent jobs submitted concurrently from a small thread pool. Their input is
 written to the shared folder once, with one row per logged slot: its feature
-vector and, for each horizon, the label and the past demand. A fit adds its own
-horizon's past demand to the vector as it reads.
+vector and, for each horizon, the label and the past demand. A horizon's
+vectors, with its own past demand, are built once for all forests fitted to them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -109,9 +111,9 @@ def prepare(log: DataFrame) -> DataFrame:
     return stage_table(by_slot(steps.join(parts, [*GAME, "timeslot", "h"], "left"), obs), "forecast-slots")
 
 
-def next_version(spark: SparkSession, bank: str) -> str:
-    """Folder for a new version of the bank. It takes the old one's place once its scores are written."""
-    return f"{bank}/version={max(numbered_folders(spark, bank, 'version='), default=-1) + 1}"
+def next_version(spark: SparkSession, bank: str, ahead: int = 0) -> str:
+    """Folder for a new version of the bank, or for one ``ahead`` of it. It takes the old one's place once its scores are written."""
+    return f"{bank}/version={max(numbered_folders(spark, bank, 'version='), default=-1) + 1 + ahead}"
 
 
 def current_version(spark: SparkSession, bank: str) -> str:
@@ -122,30 +124,46 @@ def current_version(spark: SparkSession, bank: str) -> str:
     return f"{bank}/version={complete[-1]}"
 
 
-def fit_bank(data: DataFrame, path: str, used: Column, new: Column, held: Column, weight_new: float = 10.0,
-             num_trees: int = 20, seed: int = 0) -> list[Row]:
-    """Fits one forest per horizon on the ``used`` steps, of which ``new`` ones
-    weigh more, saves them at ``path`` and scores the ``held`` steps with the
-    reloaded ones. Returns counts and errors by horizon; one without used steps
-    has no forest and no errors."""
-    weight = F.when(new, F.lit(weight_new)).otherwise(F.lit(1.0))
-
-    def fit(h: int) -> Row:
-        part = at_horizon(data, h).filter(F.col("label").isNotNull())
-        # One pass for the sizes and the training mean.
-        n_used, n_new, n_held, mean = part.agg(
-            F.count(F.when(used, 1)), F.count(F.when(used & new, 1)), F.count(F.when(held, 1)), F.avg(F.when(used, F.col("label")))
-        ).first()
-        mse = mse_mean = None
-        if n_used:
-            forest(num_trees, seed + h, "w").fit(part.filter(used).withColumn("w", weight)).write().overwrite().save(f"{path}/h={h}")
-        if n_used and n_held:
-            scored = RandomForestRegressionModel.load(f"{path}/h={h}").transform(part.filter(held))
-            mse, mse_mean = scored.agg(*[F.avg(F.pow(guess - F.col("label"), 2)) for guess in (F.col("prediction"), F.lit(mean))]).first()
-        return Row(h=h, n_used=n_used, n_new=n_new, n_held=n_held, mse=mse, mse_mean=mse_mean)
+class Version(NamedTuple):
+    """A version of the bank to fit: its folder, the steps it is fitted on and which of them are new."""
+
+    path: str
+    used: Column
+    new: Column
+
+
+def fit_bank(data: DataFrame, versions: Sequence[Version], held: Column, weight_new: float = 10.0,
+             num_trees: int = 20, seed: int = 0) -> list[list[Row]]:
+    """Fits one forest per version and horizon on the version's ``used`` steps, of
+    which ``new`` ones weigh more, saves them below its path and scores the
+    ``held`` steps with the reloaded ones. Returns each version's counts and
+    errors by horizon; one without used steps has no forest and no errors."""
+
+    def fit(part: DataFrame, h: int, version: Version, sizes: Row, n_held: int) -> Row:
+        path, mse, mse_mean = f"{version.path}/h={h}", None, None
+        if sizes.n_used:
+            weight = F.when(version.new, F.lit(weight_new)).otherwise(F.lit(1.0))
+            forest(num_trees, seed + h, "w").fit(part.filter(version.used).withColumn("w", weight)).write().overwrite().save(path)
+        if sizes.n_used and n_held:
+            scored = RandomForestRegressionModel.load(path).transform(part.filter(held))
+            mse, mse_mean = scored.agg(*[F.avg(F.pow(guess - F.col("label"), 2)) for guess in (F.col("prediction"), F.lit(sizes.mean))]).first()
+        return Row(h=h, n_used=sizes.n_used, n_new=sizes.n_new, n_held=n_held, mse=mse, mse_mean=mse_mean)
+
+    def fit_horizon(h: int) -> list[Row]:
+        # A fit reads its rows several times, so the vectors are kept until all versions are fitted.
+        part = at_horizon(data, h).filter(F.col("label").isNotNull()).persist()
+        try:
+            sizes = [F.struct(
+                F.count(F.when(v.used, 1)).alias("n_used"), F.count(F.when(v.used & v.new, 1)).alias("n_new"),
+                F.avg(F.when(v.used, F.col("label"))).alias("mean"),
+            ) for v in versions]
+            n_held, *sizes = part.agg(F.count(F.when(held, 1)), *sizes).first()
+            return [fit(part, h, version, size, n_held) for version, size in zip(versions, sizes)]
+        finally:
+            part.unpersist()
 
     with ThreadPoolExecutor(FIT_THREADS) as pool:
-        return list(pool.map(fit, range(HORIZONS)))
+        return [list(rows) for rows in zip(*pool.map(fit_horizon, range(HORIZONS)))]
 
 
 def save_scores(spark: SparkSession, rows: list[tuple], schema: str, path: str) -> DataFrame:
@@ -160,7 +178,8 @@ def train_bank(spark: SparkSession, data: DataFrame, bank: str, num_trees: int =
     slot table; scores the held-out steps (validation and test) with the reloaded
     models. The forests become the bank's current version."""
     path, train = next_version(spark, bank), F.col("part") == "train"
-    rows = [(r.h, r.n_used, r.n_held, r.mse, r.mse_mean) for r in fit_bank(data, path, train, F.lit(False), ~train, num_trees=num_trees)]
+    [found] = fit_bank(data, [Version(path, train, F.lit(False))], ~train, num_trees=num_trees)
+    rows = [(r.h, r.n_used, r.n_held, r.mse, r.mse_mean) for r in found]
     return save_scores(spark, rows, "h int, n_train bigint, n_holdout bigint, mse double, mse_mean double", path)
 
 
@@ -215,7 +234,7 @@ def refresh_bank(spark: SparkSession, data: DataFrame, bank: str, weight_new: fl
     validation (weight ``weight_new``) parts of the slot table and scores the
     test part. The refitted forests take the place of the bank's old ones."""
     path, test, new = next_version(spark, bank), F.col("part") == "test", F.col("part") == "validation"
-    found = fit_bank(data, path, ~test, new, test, weight_new, num_trees, seed=100)
+    [found] = fit_bank(data, [Version(path, ~test, new)], test, weight_new, num_trees, seed=100)
     rows = [(r.h, r.n_used - r.n_new, r.n_new, r.n_used + (weight_new - 1) * r.n_new, r.mse) for r in found]
     return save_scores(spark, rows, "h int, n_old bigint, n_new bigint, total_weight double, mse double", path)
 
@@ -239,14 +258,14 @@ def bank_history(spark: SparkSession, log: DataFrame, bank: str, refreshes: int
     arriving = arriving.join(sizes, [RUN, "h"]).select(*GAME, "timeslot", "h", batch.alias("batch"))
     steps = steps.join(arriving, [*GAME, "timeslot", "h"], "left").withColumn("batch", F.when(F.col("part") == "train", 0).otherwise(F.col("batch")))
     data = stage_table(by_slot(steps.select(*GAME, "timeslot", "seq", "h", "label", "past_demand", "part", "batch"), obs), "forecast-slots")
+    batch = F.col("batch")
+    versions = [Version(next_version(spark, bank, k), batch <= k, (batch == k) if k else F.lit(False)) for k in range(refreshes + 1)]
     before: dict[int, float | None] = {}
     rows = []
-    for version in range(refreshes + 1):
-        path, batch = next_version(spark, bank), F.col("batch")
-        new = (batch == version) if version else F.lit(False)
-        found = [r for r in fit_bank(data, path, batch <= version, new, F.col("part") == "test", num_trees=num_trees) if r.n_used]
+    for version, fitted in enumerate(fit_bank(data, versions, F.col("part") == "test", num_trees=num_trees)):
+        found = [r for r in fitted if r.n_used]
         own = [(version, r.h, r.n_used, r.n_new, r.mse, before[r.h] - r.mse if before.get(r.h) is not None and r.mse is not None else None) for r in found]
-        save_scores(spark, own, "version int, h int, n_train bigint, n_new bigint, mse double, gain double", path)
+        save_scores(spark, own, "version int, h int, n_train bigint, n_new bigint, mse double, gain double", versions[version].path)
         before = {r.h: r.mse for r in found}
         rows += own
     return spark.createDataFrame(rows, "version int, h int, n_train bigint, n_new bigint, mse double, gain double")
